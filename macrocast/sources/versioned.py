@@ -1,0 +1,59 @@
+"""An append-only sequence of table snapshots on shared storage.
+
+Spark cannot overwrite a path it is reading from, so a table that is merged
+with new batches is kept as numbered snapshot folders ``v000001``, ... . A
+snapshot becomes visible once its ``_SUCCESS`` marker exists, so a job lost
+mid-write leaves the previous snapshot current. Readers take the highest
+complete snapshot.
+"""
+
+from __future__ import annotations
+
+import os
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+
+_VERSION = re.compile(r"^v(\d{6})$")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf), p, jvm
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def versions(self) -> list[int]:
+        fs, p, jvm = _fs(self.spark, self.root)
+        if not fs.exists(p):
+            return []
+        out = []
+        for st in fs.listStatus(p):
+            m = _VERSION.match(st.getPath().getName())
+            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                out.append(int(m.group(1)))
+        return sorted(out)
+
+    def path(self, version: int) -> str:
+        return os.path.join(self.root, f"v{version:06d}")
+
+    def read(self) -> DataFrame | None:
+        vs = self.versions()
+        if not vs:
+            return None
+        return self.spark.read.parquet(self.path(vs[-1]))
+
+    def write(self, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        vs = self.versions()
+        target = self.path((vs[-1] if vs else 0) + 1)
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(target)
+        return self.spark.read.parquet(target)
