@@ -47,3 +47,25 @@ def resample_last(
     return span.join(monthly, [*keys, "period"], "left").select(
         *keys, "period", "value", F.coalesce("n_obs", F.lit(0)).cast("bigint").alias("n_obs")
     )
+
+
+# DuckDB reference SQL: the observation store resampled to months (value at the
+# latest stamp with a non-null value; empty months inside the span are nulls).
+RESAMPLE_LAST_SQL = """
+WITH cur AS (
+  SELECT entity_code, series_code, stamp, value, obs_id FROM (
+    SELECT entity_code, series_code, CAST(stamp AS TIMESTAMP) AS stamp, obs_id,
+           CASE WHEN isnan(value) THEN NULL ELSE value END AS value,
+           row_number() OVER (PARTITION BY entity_code, series_code, stamp
+                              ORDER BY revision DESC, published_at DESC, obs_id DESC) AS rk
+    FROM observations) WHERE rk = 1),
+m AS (
+  SELECT entity_code, series_code, CAST(date_trunc('month', stamp) AS DATE) AS period,
+         arg_max(value, CASE WHEN value IS NOT NULL THEN stamp END) AS value, count(*) AS n_obs
+  FROM cur GROUP BY ALL),
+span AS (
+  SELECT entity_code, series_code, CAST(unnest(generate_series(min(period), max(period), INTERVAL 1 MONTH)) AS DATE) AS period
+  FROM m GROUP BY entity_code, series_code)
+SELECT s.entity_code, s.series_code, s.period, m.value, coalesce(m.n_obs, 0) AS n_obs
+FROM span s LEFT JOIN m USING (entity_code, series_code, period)
+"""

@@ -51,3 +51,17 @@ def read_forecasts(forecasts: DataFrame) -> DataFrame:
             "r.split",
         )
     )
+
+
+# DuckDB reference SQL: the typed prediction table.
+READ_FORECAST_FILES_SQL = """
+SELECT run_id, entity_code, target, model, period, actual, predicted, split FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id, model, period ORDER BY forecast_id) AS rk FROM (
+    SELECT forecast_id, run_id, entity_code, target, lower(trim(model, E' \\t\\r\\n')) AS model,
+           coalesce(CAST(try_strptime(trim(period_label), '%Y-%m-%d') AS DATE),
+                    CAST(try_strptime(trim(period_label), '%m/%d/%Y') AS DATE)) AS period,
+           actual, predicted, split
+    FROM forecasts
+    WHERE period_label IS NOT NULL OR actual IS NOT NULL OR predicted IS NOT NULL))
+WHERE rk = 1
+"""

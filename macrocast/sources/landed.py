@@ -104,3 +104,57 @@ def ingest_landed_series(files: DataFrame) -> DataFrame:
         .select(*keys, F.last_day("period").alias("date"), "value", F.lit(True).alias("resampled"))
     )
     return monthly.unionByName(resampled)
+
+
+# DuckDB reference SQL for landed files.
+LANDED_LINES_SQL = r"""
+WITH l AS (
+  SELECT DISTINCT ON (file_path, line_no) file_path, line_no,
+         regexp_extract(file_path, '^landing/([^/]+)/([^/]+)\.csv$', 1) AS entity_code,
+         regexp_extract(file_path, '^landing/([^/]+)/([^/]+)\.csv$', 2) AS stem,
+         regexp_replace(line, '^\s+|\s+$', '', 'g') AS text
+  FROM landed_files),
+d AS (
+  SELECT *, CASE WHEN stem LIKE '%\_new' ESCAPE '\' THEN left(stem, length(stem) - 4) ELSE stem END AS series,
+         CAST(stem LIKE '%\_new' ESCAPE '\' AS INTEGER) AS is_new
+  FROM l WHERE stem <> '' AND NOT starts_with(stem, 'transformed_data') AND text <> ''),
+h AS (SELECT file_path, min(line_no) AS h FROM d GROUP BY file_path),
+p AS (SELECT entity_code, series, max(is_new) AS is_new FROM d GROUP BY ALL)
+SELECT d.entity_code, d.series, d.stem, d.line_no,
+       coalesce(CAST(try_strptime(trim(split_part(text, ',', 1)), '%Y-%m-%d') AS DATE),
+                CAST(try_strptime(trim(split_part(text, ',', 1)), '%m/%d/%Y') AS DATE),
+                CAST(try_strptime(trim(split_part(text, ',', 1)), '%Y-%m') AS DATE)) AS date,
+       CASE WHEN trim(regexp_extract(text, '^[^,]*,(.*)$', 1)) IN ('', '.') THEN NULL
+            ELSE TRY_CAST(trim(regexp_extract(text, '^[^,]*,(.*)$', 1)) AS DOUBLE) END AS value
+FROM d JOIN h USING (file_path) JOIN p USING (entity_code, series, is_new)
+WHERE d.line_no > h.h
+"""
+
+DETECT_MONTHLY_SERIES_SQL = f"""
+WITH x AS ({LANDED_LINES_SQL}),
+r AS (SELECT entity_code, series, date, row_number() OVER (PARTITION BY entity_code, series ORDER BY date) AS rn
+      FROM x WHERE date IS NOT NULL)
+SELECT entity_code, series, count(*) AS n_rows, min(date) AS first_date,
+       CAST(datediff('day', max(CASE WHEN rn = 1 THEN date END), max(CASE WHEN rn = 2 THEN date END)) AS INTEGER) AS first_gap_days,
+       coalesce(datediff('day', max(CASE WHEN rn = 1 THEN date END), max(CASE WHEN rn = 2 THEN date END)) BETWEEN 28 AND 31, false) AS is_monthly
+FROM x LEFT JOIN r USING (entity_code, series, date)
+GROUP BY entity_code, series
+"""
+
+INGEST_LANDED_SERIES_SQL = f"""
+WITH x AS ({LANDED_LINES_SQL}),
+o AS (SELECT entity_code, series, date, row_number() OVER (PARTITION BY entity_code, series ORDER BY date) AS rn
+      FROM x WHERE date IS NOT NULL),
+v AS (SELECT entity_code, series,
+             coalesce(datediff('day', max(CASE WHEN rn = 1 THEN date END), max(CASE WHEN rn = 2 THEN date END)) BETWEEN 28 AND 31, false) AS is_monthly
+      FROM o GROUP BY ALL),
+mo AS (SELECT entity_code, series, CAST(date_trunc('month', date) AS DATE) AS period,
+              arg_max(value, CASE WHEN value IS NOT NULL THEN date + line_no * INTERVAL 1 MICROSECOND END) AS value
+       FROM x JOIN v USING (entity_code, series) WHERE NOT is_monthly AND date IS NOT NULL GROUP BY ALL),
+sp AS (SELECT entity_code, series, CAST(unnest(generate_series(min(period), max(period), INTERVAL 1 MONTH)) AS DATE) AS period
+       FROM mo GROUP BY ALL)
+SELECT entity_code, series, date, value, false AS resampled FROM x JOIN v USING (entity_code, series) WHERE is_monthly
+UNION ALL
+SELECT sp.entity_code, sp.series, CAST(last_day(sp.period) AS DATE) AS date, mo.value, true AS resampled
+FROM sp LEFT JOIN mo USING (entity_code, series, period)
+"""

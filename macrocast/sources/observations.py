@@ -84,3 +84,26 @@ __all__ = [
     "to_period",
     "read_current",
 ]
+
+
+# DuckDB reference SQL over the raw tables (registered as views by name).
+CURRENT_OBSERVATIONS_SQL = """
+SELECT entity_code, series_code, stamp, value, revision, published_at, obs_id FROM (
+  SELECT entity_code, series_code, CAST(stamp AS TIMESTAMP) AS stamp,
+         CASE WHEN isnan(value) THEN NULL ELSE value END AS value, revision, published_at, obs_id,
+         row_number() OVER (PARTITION BY entity_code, series_code, stamp
+                            ORDER BY revision DESC, published_at DESC, obs_id DESC) AS rk
+  FROM observations) WHERE rk = 1
+"""
+
+SERIES_COVERAGE_SQL = f"""
+SELECT entity_code, series_code, count(*) AS n_rows, count(value) AS n_values,
+       min(stamp) AS first_stamp, max(stamp) AS last_stamp
+FROM ({CURRENT_OBSERVATIONS_SQL}) GROUP BY entity_code, series_code
+"""
+
+TO_PERIOD_SQL = """
+SELECT obs_id, CAST(date_trunc('month', stamp) AS DATE) AS period,
+       CAST(last_day(stamp) AS DATE) AS month_end, strftime(stamp, '%Y-%m') AS label
+FROM observations
+"""

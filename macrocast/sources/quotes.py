@@ -116,3 +116,30 @@ def quote_status(quotes: DataFrame, instruments: DataFrame) -> DataFrame:
             .alias("status"),
         )
     )
+
+
+# DuckDB reference SQL for the quote feed.
+DEDUPE_QUOTES_SQL = """
+SELECT quote_id, ticker, CAST(ts AS TIMESTAMP) AS ts, close, volume, venue, received_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker, ts ORDER BY quote_id DESC) AS rk FROM quotes) WHERE rk = 1
+"""
+
+INGEST_QUOTE_SERIES_SQL = f"""
+WITH d AS ({DEDUPE_QUOTES_SQL}),
+m AS (SELECT ticker, CAST(date_trunc('month', ts) AS DATE) AS period,
+             arg_max(close, CASE WHEN close IS NOT NULL THEN ts END) AS close FROM d GROUP BY ALL),
+s AS (SELECT ticker, CAST(unnest(generate_series(min(period), max(period), INTERVAL 1 MONTH)) AS DATE) AS period
+      FROM m GROUP BY ticker),
+f AS (SELECT s.ticker, s.period, m.close, count(*) OVER (PARTITION BY s.ticker) AS n
+      FROM s LEFT JOIN m USING (ticker, period))
+SELECT f.ticker, i.entity_code, coalesce(i.series_code, f.ticker) AS series, f.period,
+       CAST(last_day(f.period) AS DATE) AS month_end, f.close
+FROM f LEFT JOIN instruments i USING (ticker) WHERE f.n >= 12
+"""
+
+QUOTE_HISTORY_SQL = """
+SELECT 'quote' AS source, ticker AS source_key, n_rows,
+       CASE WHEN n_rows = 0 THEN 'empty' WHEN n_rows < 12 THEN 'short' ELSE 'ok' END AS verdict
+FROM (SELECT ticker, CAST(datediff('month', min(date_trunc('month', ts)), max(date_trunc('month', ts))) + 1 AS BIGINT) AS n_rows
+      FROM quotes GROUP BY ticker)
+"""
