@@ -152,7 +152,7 @@ mo AS (SELECT entity_code, series, CAST(date_trunc('month', date) AS DATE) AS pe
               arg_max(value, CASE WHEN value IS NOT NULL THEN date + line_no * INTERVAL 1 MICROSECOND END) AS value
        FROM x JOIN v USING (entity_code, series) WHERE NOT is_monthly AND date IS NOT NULL GROUP BY ALL),
 sp AS (SELECT entity_code, series, CAST(unnest(generate_series(min(period), max(period), INTERVAL 1 MONTH)) AS DATE) AS period
-       FROM mo GROUP BY ALL)
+       FROM mo GROUP BY entity_code, series)
 SELECT entity_code, series, date, value, false AS resampled FROM x JOIN v USING (entity_code, series) WHERE is_monthly
 UNION ALL
 SELECT sp.entity_code, sp.series, CAST(last_day(sp.period) AS DATE) AS date, mo.value, true AS resampled
