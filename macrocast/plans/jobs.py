@@ -253,7 +253,7 @@ def ingest_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
     path = output_dir(spark, "series_collection", out_dir)
     coll.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("series_code").parquet(path)
-    return spark.read.parquet(path).select(*coll.columns)
+    return spark.read.schema(coll.schema).parquet(path).select(*coll.columns)
 
 
 # --- stored predictions --------------------------------------------------------
@@ -327,3 +327,76 @@ def market_report(spark: SparkSession, data_dir: str, start: str | None = None,
     """Overview table of the report: one row per market, target and model within the date range."""
     preds = report.date_range(read_forecast_files(spark, data_dir), start, end)
     return report.market_overview(preds)
+
+
+# --- linear models --------------------------------------------------------------
+
+from macrocast.models import linear as _linear  # noqa: E402
+from macrocast.models import persistence as _persist  # noqa: E402
+from macrocast.models import scaling as _scaling  # noqa: E402
+from macrocast.models.design import make_design  # noqa: E402
+
+INDEX_TARGET = "EQ_INDEX"
+FX_TARGET = "FX_RATE"
+
+
+def index_design(spark: SparkSession, data_dir: str, test_share: float = 0.2):
+    return make_design(macro_features_inner(spark, data_dir, write=False), INDEX_TARGET, test_share)
+
+
+def fx_design(spark: SparkSession, data_dir: str, test_share: float = 0.2):
+    return make_design(macro_features_outer(spark, data_dir, write=False), FX_TARGET, test_share)
+
+
+def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _scaling.standard_scale_long(index_design(spark, data_dir))
+
+
+def ols_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = index_design(spark, data_dir)
+    pred = _linear.predict(d, _linear.fit_ols(d))
+    return pred.where(F.col("split") == "test").select("entity_code", "period", "actual", "predicted")
+
+
+def ridge_fit(spark: SparkSession, data_dir: str, alpha: float = 1.0) -> DataFrame:
+    d = index_design(spark, data_dir)
+    coefs = _linear.coefficient_rows(d, _linear.fit_ridge(d, alpha))
+    return coefs.select("entity_code", "feature", "coef")
+
+
+def lasso_fit(spark: SparkSession, data_dir: str, alpha: float = 0.1) -> DataFrame:
+    d = index_design(spark, data_dir)
+    return _linear.fit_lasso(d, alpha).select("entity_code", "n_train", "objective")
+
+
+def score_history(spark: SparkSession, data_dir: str, alpha: float = 0.1, out_dir: str | None = None) -> DataFrame:
+    """Every feature month scored by the alpha-0.1 lasso fitted on training months; written in full."""
+    d = index_design(spark, data_dir)
+    pred = _linear.predict(d, _linear.fit_lasso(d, alpha)).drop("alpha")
+    return sinks.write_parquet(pred, output_dir(spark, "lasso_full_predictions", out_dir), ["entity_code"])
+
+
+def lasso_cv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cross-validated lasso per market; the fitted coefficients are kept for later scoring."""
+    d = index_design(spark, data_dir)
+    models = _linear.fit_lasso_cv(d).persist()
+    _persist.save_models(d, models, output_dir(spark, "lasso_cv_model", out_dir))
+    return _linear.predict(d, models)
+
+
+def lasso_select(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Lasso feature ranking per market; the selected feature list is written per market."""
+    d = index_design(spark, data_dir)
+    ranked = _linear.rank_features(d, _linear.fit_lasso_select(d))
+    written = sinks.write_parquet(ranked, output_dir(spark, "selected_features", out_dir), ["entity_code"])
+    return written
+
+
+def model_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ridge models saved with their feature lists, reloaded from storage and used on the test months."""
+    d = index_design(spark, data_dir)
+    path = output_dir(spark, "ridge_models", out_dir)
+    _persist.save_models(d, _linear.fit_ridge(d, 1.0), path)
+    saved = _persist.load_models(spark, path)
+    test = d.rows.where(F.col("split") == "test")
+    return _persist.score_saved(test, d.features, saved)

@@ -16,6 +16,10 @@ from macrocast.sources.versioned import VersionedTable
 
 OBS_KEY = ["entity_code", "series_code", "stamp"]
 CURRENT_COLUMNS = ["entity_code", "series_code", "stamp", "value", "revision", "published_at", "obs_id"]
+CURRENT_SCHEMA = (
+    "entity_code string, series_code string, stamp timestamp_ntz, value double, revision int, "
+    "published_at timestamp, obs_id bigint"
+)
 
 
 def nan_to_null(c: str):
@@ -48,7 +52,7 @@ def upsert_current(spark: SparkSession, batch: DataFrame, table_root: str) -> Da
     """
     table = VersionedTable(spark, table_root)
     merged = current_observations(batch)
-    existing = table.read()
+    existing = table.read(CURRENT_SCHEMA)
     if existing is not None:
         merged = current_observations(existing.unionByName(merged.select(*CURRENT_COLUMNS)))
     return table.write(merged.select(*CURRENT_COLUMNS), partition_by=["series_code"]).select(*CURRENT_COLUMNS)
@@ -73,7 +77,7 @@ def to_period(observations: DataFrame) -> DataFrame:
 
 
 def read_current(spark: SparkSession, table_root: str) -> DataFrame | None:
-    df = VersionedTable(spark, table_root).read()
+    df = VersionedTable(spark, table_root).read(CURRENT_SCHEMA)
     return None if df is None else df.select(*CURRENT_COLUMNS)
 
 

@@ -43,11 +43,12 @@ class VersionedTable:
     def path(self, version: int) -> str:
         return os.path.join(self.root, f"v{version:06d}")
 
-    def read(self) -> DataFrame | None:
+    def read(self, schema=None) -> DataFrame | None:
         vs = self.versions()
         if not vs:
             return None
-        return self.spark.read.parquet(self.path(vs[-1]))
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.path(vs[-1]))
 
     def write(self, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         vs = self.versions()
@@ -56,4 +57,4 @@ class VersionedTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
-        return self.spark.read.parquet(target)
+        return self.spark.read.schema(df.schema).parquet(target)
