@@ -28,14 +28,20 @@ def standard_scale_long(design: Design) -> DataFrame:
 
 
 def scaled_design(design: Design) -> Design:
-    """The same design with every feature standardised on its market's training rows (wide form)."""
-    params = scaler_params(design)
-    wide = params.groupBy(*KEYS).agg(
-        *[F.max(F.when(F.col("feature") == c, F.struct("mean", "scale"))).alias(f"_s_{i}")
-          for i, c in enumerate(design.features)]
-    )
-    rows = design.rows.join(wide, KEYS).select(
-        *[c for c in design.rows.columns if c not in design.features],
-        *[((F.col(c) - F.col(f"_s_{i}.mean")) / F.col(f"_s_{i}.scale")).alias(c) for i, c in enumerate(design.features)],
+    """The same design with every feature standardised on its market's training rows (wide form).
+
+    One grouped aggregation computes every feature's mean and population std;
+    it is joined back on the market key (one row per market).
+    """
+    aggs = []
+    for i, c in enumerate(design.features):
+        aggs += [F.avg(c).alias(f"_m{i}"), F.stddev_pop(c).alias(f"_s{i}")]
+    params = design.rows.where(F.col("split") == "train").groupBy(*KEYS).agg(*aggs)
+    scaled = []
+    for i, c in enumerate(design.features):
+        scale = F.when(F.col(f"_s{i}") > 0, F.col(f"_s{i}")).otherwise(F.lit(1.0))
+        scaled.append(((F.col(c) - F.col(f"_m{i}")) / scale).alias(c))
+    rows = design.rows.join(params, KEYS).select(
+        *[c for c in design.rows.columns if c not in design.features], *scaled
     )
     return Design(rows.select(*design.rows.columns), design.features, design.target)

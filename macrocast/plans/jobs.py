@@ -340,12 +340,19 @@ INDEX_TARGET = "EQ_INDEX"
 FX_TARGET = "FX_RATE"
 
 
+def _persisted(design):
+    """Keep a design's rows in memory: every model pass re-reads them, and they are one row per market-month."""
+    from macrocast.models.design import Design
+
+    return Design(design.rows.persist(), design.features, design.target)
+
+
 def index_design(spark: SparkSession, data_dir: str, test_share: float = 0.2):
-    return make_design(macro_features_inner(spark, data_dir, write=False), INDEX_TARGET, test_share)
+    return _persisted(make_design(macro_features_inner(spark, data_dir, write=False), INDEX_TARGET, test_share))
 
 
 def fx_design(spark: SparkSession, data_dir: str, test_share: float = 0.2):
-    return make_design(macro_features_outer(spark, data_dir, write=False), FX_TARGET, test_share)
+    return _persisted(make_design(macro_features_outer(spark, data_dir, write=False), FX_TARGET, test_share))
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -400,3 +407,22 @@ def model_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = No
     saved = _persist.load_models(spark, path)
     test = d.rows.where(F.col("split") == "test")
     return _persist.score_saved(test, d.features, saved)
+
+
+# --- support vector regression ----------------------------------------------------
+
+from macrocast.models import svr as _svr  # noqa: E402
+
+
+def linear_svr(spark: SparkSession, data_dir: str, C: float = 0.1, eps: float = 0.01) -> DataFrame:
+    """Linear SVR per market on standardised features (target unscaled): objective and |w|."""
+    d = _scaling.scaled_design(index_design(spark, data_dir))
+    train = d.rows.where(F.col("split") == "train")
+    settings = train.select("entity_code").distinct().select(
+        "entity_code", F.lit(C).alias("C"), F.lit(eps).alias("eps")
+    )
+    models = _svr.fit_linear_svr(train, ["entity_code"], d.features, d.target, settings)
+    return models.select(
+        "entity_code", F.col("n").alias("n_train"), "objective",
+        F.sqrt(F.aggregate("w", F.lit(0.0), lambda acc, x: acc + x * x)).alias("w_norm"),
+    )
