@@ -426,3 +426,42 @@ def linear_svr(spark: SparkSession, data_dir: str, C: float = 0.1, eps: float =
         "entity_code", F.col("n").alias("n_train"), "objective",
         F.sqrt(F.aggregate("w", F.lit(0.0), lambda acc, x: acc + x * x)).alias("w_norm"),
     )
+
+
+# --- trees, stacking and searches ------------------------------------------------
+
+from macrocast.models import ensemble as _ensemble  # noqa: E402
+from macrocast.models import trees as _trees  # noqa: E402
+from macrocast.models import tuning as _tuning  # noqa: E402
+
+
+def _tree_test_predictions(d, make) -> DataFrame:
+    rows = d.rows.withColumn("grp", F.col("entity_code"))
+    out = _trees.fit_predict_groups(
+        rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test"), "grp",
+        d.features, d.target, lambda _g: make(), keep=["entity_code", "period", d.target],
+    )
+    return out.select("entity_code", "period", F.col(d.target).alias("actual"), "predicted")
+
+
+def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random forest per market (50 trees, depth 10, 4 rows per leaf, seed 42): test predictions."""
+    return _tree_test_predictions(index_design(spark, data_dir), lambda: _trees.random_forest(50, 10, 4))
+
+
+def gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gradient boosting per market (100 stages, depth 3, rate 0.1, squared loss, seed 42): test predictions."""
+    return _tree_test_predictions(index_design(spark, data_dir), lambda: _trees.gradient_boosting(100, 3, 0.1))
+
+
+def stacked_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stack of lasso, ridge, forest and boosting over blocked folds: every feature row scored."""
+    return _ensemble.stacked_ensemble(index_design(spark, data_dir))
+
+
+def grid_search_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _tuning.grid_search_forest(spark, index_design(spark, data_dir))
+
+
+def grid_search_svr(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _tuning.grid_search_svr(spark, _scaling.scaled_design(index_design(spark, data_dir)))
