@@ -465,3 +465,54 @@ def grid_search_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_search_svr(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tuning.grid_search_svr(spark, _scaling.scaled_design(index_design(spark, data_dir)))
+
+
+# --- end-to-end forecasts ----------------------------------------------------------
+
+from macrocast.plans import forecast as _forecast  # noqa: E402
+
+
+def forecast_lasso_and_stack(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Scheduled equity-index forecast per market: metrics of the lasso and the stack (tables written)."""
+    return _forecast.forecast(index_design(spark, data_dir), output_dir(spark, "index_forecast", out_dir))
+
+
+def forecast_fx_lasso_and_stack(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Scheduled exchange-rate forecast per market over the outer panel with gap flags."""
+    return _forecast.forecast(fx_design(spark, data_dir), output_dir(spark, "fx_forecast", out_dir))
+
+
+def generic_design(spark: SparkSession, data_dir: str, target: str = "CPI_INDEX", test_share: float = 0.2):
+    """Cleaned landed-series features with a monthly target series from the observation store."""
+    table = clean_feature_table(spark, data_dir)
+    target_rows = resample_last(spark, data_dir).where(F.col("series_code") == target).select(
+        "entity_code", "period", F.col("value").alias(target)
+    )
+    joined = table.drop("Month").join(target_rows, ["entity_code", "period"]).where(F.col(target).isNotNull())
+    return _persisted(make_design(joined, target, test_share))
+
+
+def compare_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Generic model comparison per market on landed-series features with CPI as target."""
+    return _forecast.compare_models(spark, generic_design(spark, data_dir), output_dir(spark, "model_comparison", out_dir))
+
+
+# --- data-quality side tables ------------------------------------------------------
+
+
+def payload_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per statistical payload: usable observations, verdict and the reason it cannot be used."""
+    return sdmx.payload_verdicts(read_table(spark, data_dir, "sdmx_payloads"))
+
+
+def rejected_quote_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickers whose monthly close series is too short to use, with their month count."""
+    _, rejected = quotes.ingest_quote_series(
+        read_table(spark, data_dir, "quotes"), read_table(spark, data_dir, "instruments")
+    )
+    return rejected
+
+
+def split_left_out(spark: SparkSession, data_dir: str, test_share: float = 0.2) -> DataFrame:
+    """Markets without a train or a test side under the chronological split."""
+    return splits.split_report(macro_features_inner(spark, data_dir, write=False), ["entity_code"], test_share)
