@@ -158,3 +158,19 @@ UNION ALL
 SELECT sp.entity_code, sp.series, CAST(last_day(sp.period) AS DATE) AS date, mo.value, true AS resampled
 FROM sp LEFT JOIN mo USING (entity_code, series, period)
 """
+
+
+def read_landed_dir(spark, root: str) -> DataFrame:
+    """Read ``<root>/landing/<entity>/<STEM>.csv`` files into ``(file_path, line_no, line)`` rows.
+
+    Each file is read whole (``wholetext``) so lines keep their position; the
+    path is made relative to ``root`` to match the landed-lines layout. The
+    result feeds :func:`landed_lines` and :func:`ingest_landed_series`.
+    """
+    import os
+
+    text = spark.read.text(os.path.join(root, "landing", "*", "*.csv"), wholetext=True)
+    rel = F.regexp_extract(F.col("_metadata.file_path"), r"(landing/[^/]+/[^/]+\.csv)$", 1)
+    lines = text.select(rel.alias("file_path"), F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"))
+    # A final newline yields one empty trailing element; it is an empty line, which readers skip anyway.
+    return lines.select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
