@@ -24,6 +24,15 @@ from macrocast.sources.observations import series_coverage as _coverage
 from macrocast.sources.observations import to_period as _to_period
 from macrocast.sources.observations import upsert_current
 from macrocast.sources.tables import read_table
+from macrocast.models import ensemble as _ensemble
+from macrocast.models import linear as _linear
+from macrocast.models import persistence as _persist
+from macrocast.models import scaling as _scaling
+from macrocast.models import svr as _svr
+from macrocast.models import trees as _trees
+from macrocast.models import tuning as _tuning
+from macrocast.models.design import make_design
+from macrocast.plans import forecast as _forecast
 
 SERIES_KEYS = ["entity_code", "series_code"]
 
@@ -331,10 +340,6 @@ def market_report(spark: SparkSession, data_dir: str, start: str | None = None,
 
 # --- linear models --------------------------------------------------------------
 
-from macrocast.models import linear as _linear  # noqa: E402
-from macrocast.models import persistence as _persist  # noqa: E402
-from macrocast.models import scaling as _scaling  # noqa: E402
-from macrocast.models.design import make_design  # noqa: E402
 
 INDEX_TARGET = "EQ_INDEX"
 FX_TARGET = "FX_RATE"
@@ -411,7 +416,6 @@ def model_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 # --- support vector regression ----------------------------------------------------
 
-from macrocast.models import svr as _svr  # noqa: E402
 
 
 def linear_svr(spark: SparkSession, data_dir: str, C: float = 0.1, eps: float = 0.01) -> DataFrame:
@@ -430,9 +434,6 @@ def linear_svr(spark: SparkSession, data_dir: str, C: float = 0.1, eps: float =
 
 # --- trees, stacking and searches ------------------------------------------------
 
-from macrocast.models import ensemble as _ensemble  # noqa: E402
-from macrocast.models import trees as _trees  # noqa: E402
-from macrocast.models import tuning as _tuning  # noqa: E402
 
 
 def _tree_test_predictions(d, make) -> DataFrame:
@@ -469,7 +470,6 @@ def grid_search_svr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- end-to-end forecasts ----------------------------------------------------------
 
-from macrocast.plans import forecast as _forecast  # noqa: E402
 
 
 def forecast_lasso_and_stack(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -90,7 +90,8 @@ def detect_monthly(lines: DataFrame) -> DataFrame:
 def ingest_landed_series(files: DataFrame) -> DataFrame:
     """Dated series per market: monthly series pass through, others become month-end last values."""
     keys = ["entity_code", "series"]
-    lines = landed_lines(files)
+    # The parsed lines feed four aggregations and two joins; keep them instead of re-parsing each time.
+    lines = landed_lines(files).persist()
     verdicts = detect_monthly(lines).select(*keys, "is_monthly")
     tagged = lines.join(verdicts, keys)
     monthly = tagged.where(F.col("is_monthly")).select(*keys, "date", "value", F.lit(False).alias("resampled"))
