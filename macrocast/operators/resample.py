@@ -8,13 +8,25 @@ from pyspark.sql import functions as F
 from macrocast.functions.dates import period_of
 
 
-def month_span(df: DataFrame, keys: list[str], period: str = "period") -> DataFrame:
-    """One row per key and month from the key's first to its last month."""
-    return (
-        df.groupBy(*keys)
-        .agg(F.min(period).alias("_lo"), F.max(period).alias("_hi"))
-        .select(*keys, F.explode(F.sequence("_lo", "_hi", F.expr("interval 1 month"))).alias(period))
+def fill_month_span(monthly: DataFrame, keys: list[str], value_cols: list[str], period: str = "period") -> DataFrame:
+    """Every month of each key's span, with the aggregated values of months that have them.
+
+    One grouped aggregation packs a key's monthly rows into a map keyed by
+    month (at most one entry per calendar month, so the map is bounded by the
+    span's length, not by the raw data) together with the span's ends; the
+    span is then generated and looked up. The monthly table is consumed once,
+    so nothing upstream of it is computed twice.
+    """
+    packed = monthly.groupBy(*keys).agg(
+        F.min(period).alias("_lo"),
+        F.max(period).alias("_hi"),
+        F.map_from_entries(F.collect_list(F.struct(F.col(period), F.struct(*value_cols)))).alias("_m"),
+    )
+    months = packed.select(
+        *keys, "_m", F.explode(F.sequence("_lo", "_hi", F.expr("interval 1 month"))).alias(period)
     )
+    hit = F.element_at(F.col("_m"), F.col(period))
+    return months.select(*keys, period, *[hit[c].alias(c) for c in value_cols])
 
 
 def resample_last(
@@ -43,8 +55,7 @@ def resample_last(
     )
     if not fill_span:
         return monthly
-    span = month_span(monthly, keys)
-    return span.join(monthly, [*keys, "period"], "left").select(
+    return fill_month_span(monthly, keys, ["value", "n_obs"]).select(
         *keys, "period", "value", F.coalesce("n_obs", F.lit(0)).cast("bigint").alias("n_obs")
     )
 

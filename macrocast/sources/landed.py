@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macrocast.functions.dates import parse_date
-from macrocast.operators.resample import month_span
+from macrocast.operators.resample import fill_month_span
 
 PATH_PATTERN = r"^landing/([^/]+)/([^/]+)\.csv$"
 
@@ -99,10 +99,8 @@ def ingest_landed_series(files: DataFrame) -> DataFrame:
     last = other.groupBy(*keys, "period").agg(
         F.max_by("value", F.when(F.col("value").isNotNull(), F.struct("date", "line_no"))).alias("value")
     )
-    resampled = (
-        month_span(last, keys)
-        .join(last, [*keys, "period"], "left")
-        .select(*keys, F.last_day("period").alias("date"), "value", F.lit(True).alias("resampled"))
+    resampled = fill_month_span(last, keys, ["value"]).select(
+        *keys, F.last_day("period").alias("date"), "value", F.lit(True).alias("resampled")
     )
     return monthly.unionByName(resampled)
 

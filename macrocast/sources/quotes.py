@@ -8,11 +8,11 @@ window ever sorts a ticker's raw history in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macrocast.functions.dates import month_end, period_of
-from macrocast.operators.resample import month_span
+from macrocast.operators.resample import fill_month_span
 
 QUOTE_COLUMNS = ["quote_id", "ticker", "ts", "close", "volume", "venue", "received_at"]
 
@@ -30,15 +30,27 @@ def dedupe_quotes(quotes: DataFrame, start: str | None = None) -> DataFrame:
     )
 
 
-def monthly_closes(deduped: DataFrame) -> DataFrame:
+def current_closes(quotes: DataFrame, start: str | None = None) -> DataFrame:
+    """``(ticker, ts, close)`` of the delivery with the largest ``quote_id`` per (ticker, ts).
+
+    Same rule as :func:`dedupe_quotes` but carrying only the close, so the
+    aggregation keeps fixed-width buffers (hash aggregation) and the scan
+    reads four columns.
+    """
+    q = quotes.select("ticker", F.col("ts").cast("timestamp_ntz").alias("ts"), "close", "quote_id")
+    if start is not None:
+        q = q.where(F.col("ts") >= F.lit(start).cast("timestamp_ntz"))
+    return q.groupBy("ticker", "ts").agg(F.max_by("close", F.col("quote_id")).alias("close"))
+
+
+def monthly_closes(closes: DataFrame) -> DataFrame:
     """Per ticker and month: close of the latest-``ts`` quote with a non-null close; every month of the span."""
     monthly = (
-        deduped.withColumn("period", period_of("ts"))
+        closes.withColumn("period", period_of("ts"))
         .groupBy("ticker", "period")
         .agg(F.max_by("close", F.when(F.col("close").isNotNull(), F.col("ts"))).alias("close"))
     )
-    span = month_span(monthly, ["ticker"])
-    return span.join(monthly, ["ticker", "period"], "left")
+    return fill_month_span(monthly, ["ticker"], ["close"])
 
 
 def month_counts(quotes: DataFrame) -> DataFrame:
@@ -60,12 +72,12 @@ def ingest_quote_series(quotes: DataFrame, instruments: DataFrame, start: str |
     their own name and a null market. The instrument join is left to AQE, which
     broadcasts the dimension table only when its measured size allows.
     """
-    deduped = dedupe_quotes(quotes, start)
-    monthly = monthly_closes(deduped)
-    counts = monthly.groupBy("ticker").agg(F.count(F.lit(1)).alias("n_months"))
+    monthly = monthly_closes(current_closes(quotes, start)).withColumn(
+        "n_months", F.count(F.lit(1)).over(Window.partitionBy("ticker"))
+    )
     inst = instruments.select("ticker", "entity_code", F.col("series_code").alias("_series"))
     kept = (
-        monthly.join(counts.where(F.col("n_months") >= min_months), "ticker", "left_semi")
+        monthly.where(F.col("n_months") >= min_months)
         .join(inst, "ticker", "left")
         .select(
             "ticker",
@@ -76,7 +88,7 @@ def ingest_quote_series(quotes: DataFrame, instruments: DataFrame, start: str |
             "close",
         )
     )
-    rejected = counts.where(F.col("n_months") < min_months)
+    rejected = monthly.where(F.col("n_months") < min_months).select("ticker", F.col("n_months").cast("bigint")).distinct()
     return kept, rejected
 
 
