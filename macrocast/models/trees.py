@@ -65,7 +65,7 @@ def fit_predict_groups(
     target: str,
     estimator_for,
     keep: list[str],
-    max_parallel: int = 8,
+    max_parallel: int | None = None,
 ) -> DataFrame:
     """Fit ``estimator_for(group_value)`` on each group's training rows and score that group's rows.
 
@@ -73,6 +73,8 @@ def fit_predict_groups(
     ``score`` rows' ``keep`` columns with ``group`` and ``predicted``.
     """
     spark = train.sparkSession
+    # Small per-group fits are bound by job latency, not cores: keep more jobs in flight than cores.
+    max_parallel = max_parallel or max(8, 2 * spark.sparkContext.defaultParallelism)
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="error")
     tr = assembler.transform(train.select(group, *features, F.col(target).cast("double").alias("label"))).select(
         group, "features", "label"
