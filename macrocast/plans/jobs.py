@@ -8,6 +8,7 @@ folder named by ``spark.checkpoint.dir``) and replace their earlier output.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,9 +38,17 @@ from macrocast.plans import forecast as _forecast
 SERIES_KEYS = ["entity_code", "series_code"]
 
 
-def output_dir(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
-    base = out_dir or os.path.join(checkpoint_root(spark), "macrocast-out")
-    return os.path.join(base, name)
+def output_dir(spark: SparkSession, name: str, out_dir: str | None = None, data_dir: str | None = None) -> str:
+    """Folder of one job's output: ``<out_dir>/<name>``.
+
+    Without ``out_dir`` the default lies under the checkpoint root and is kept
+    apart per input folder, so tables merged across runs (the current-value
+    table) never mix data of different sources.
+    """
+    if out_dir:
+        return os.path.join(out_dir, name)
+    source = hashlib.sha1(os.path.abspath(data_dir or "").encode()).hexdigest()[:10]
+    return os.path.join(checkpoint_root(spark), "macrocast-out", source, name)
 
 
 # --- observation store -------------------------------------------------------
@@ -48,7 +57,7 @@ def output_dir(spark: SparkSession, name: str, out_dir: str | None = None) -> st
 def current_observations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Current value per (entity_code, series_code, stamp), upserted into a current-value table."""
     obs = read_table(spark, data_dir, "observations")
-    return upsert_current(spark, obs, output_dir(spark, "current_observations", out_dir))
+    return upsert_current(spark, obs, output_dir(spark, "current_observations", out_dir, data_dir))
 
 
 def to_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +124,7 @@ def merge_monthly_panel(spark: SparkSession, data_dir: str, out_dir: str | None
     panel = features.monthly_panel(_monthly(spark, data_dir), "inner")
     if not write:
         return panel
-    return sinks.write_parquet(panel, output_dir(spark, "monthly_panel", out_dir), ["entity_code"])
+    return sinks.write_parquet(panel, output_dir(spark, "monthly_panel", out_dir, data_dir), ["entity_code"])
 
 
 def align_outer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,14 +143,14 @@ def macro_features_inner(spark: SparkSession, data_dir: str, out_dir: str | None
     feats = features.macro_features_inner(read_table(spark, data_dir, "observations"))
     if not write:
         return feats
-    return sinks.write_parquet(feats, output_dir(spark, "macro_features_inner", out_dir), ["entity_code"])
+    return sinks.write_parquet(feats, output_dir(spark, "macro_features_inner", out_dir, data_dir), ["entity_code"])
 
 
 def macro_features_outer(spark: SparkSession, data_dir: str, out_dir: str | None = None, write: bool = True) -> DataFrame:
     feats = features.macro_features_outer(read_table(spark, data_dir, "observations"))
     if not write:
         return feats
-    return sinks.write_parquet(feats, output_dir(spark, "macro_features_outer", out_dir), ["entity_code"])
+    return sinks.write_parquet(feats, output_dir(spark, "macro_features_outer", out_dir, data_dir), ["entity_code"])
 
 
 def chronological_split(spark: SparkSession, data_dir: str, test_share: float = 0.2,
@@ -149,7 +158,7 @@ def chronological_split(spark: SparkSession, data_dir: str, test_share: float =
     """Train / test labels per market; writes both sides and the list of markets left out."""
     feats = macro_features_inner(spark, data_dir, write=False)
     labelled = splits.chronological_split(feats, ["entity_code"], test_share)
-    base = output_dir(spark, "chronological_split", out_dir)
+    base = output_dir(spark, "chronological_split", out_dir, data_dir)
     written = sinks.write_parquet(labelled, os.path.join(base, "rows"), ["split"])
     sinks.write_parquet(splits.split_report(feats, ["entity_code"], test_share), os.path.join(base, "left_out"))
     return written.select("entity_code", "period", "row_no", "split")
@@ -176,7 +185,7 @@ def export_series_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = panel.select(
         "entity_code", F.last_day("period").alias("DATE"), *CORE_SERIES, "YEAR", "MONTH", "QUARTER"
     )
-    return sinks.write_csv(out, output_dir(spark, "monthly_panel_csv", out_dir))
+    return sinks.write_csv(out, output_dir(spark, "monthly_panel_csv", out_dir, data_dir))
 
 
 # --- quote feed --------------------------------------------------------------
@@ -192,7 +201,7 @@ def ingest_quote_series(spark: SparkSession, data_dir: str, start: str | None =
     series, rejected = quotes.ingest_quote_series(
         read_table(spark, data_dir, "quotes"), read_table(spark, data_dir, "instruments"), start
     )
-    base = output_dir(spark, "quote_series", out_dir)
+    base = output_dir(spark, "quote_series", out_dir, data_dir)
     sinks.write_parquet(rejected, os.path.join(base, "rejected"))
     return sinks.write_parquet(series, os.path.join(base, "series"), ["ticker"])
 
@@ -230,7 +239,7 @@ def approx_distinct_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_sdmx_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Observations of the latest usable payload; per-payload rejection reasons are written beside them."""
     payloads = read_table(spark, data_dir, "sdmx_payloads")
-    base = output_dir(spark, "sdmx_series", out_dir)
+    base = output_dir(spark, "sdmx_series", out_dir, data_dir)
     sinks.write_parquet(sdmx.payload_verdicts(payloads).where(F.col("verdict") != "ok"), os.path.join(base, "rejected"))
     obs = sdmx.ingest_sdmx_series(payloads, read_table(spark, data_dir, "series_catalog"))
     return sinks.write_parquet(obs, os.path.join(base, "observations"), ["indicator_id"])
@@ -238,7 +247,7 @@ def ingest_sdmx_series(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def ingest_landed_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     series = landed.ingest_landed_series(read_table(spark, data_dir, "landed_files"))
-    return sinks.write_parquet(series, output_dir(spark, "landed_series", out_dir), ["entity_code", "series"])
+    return sinks.write_parquet(series, output_dir(spark, "landed_series", out_dir, data_dir), ["entity_code", "series"])
 
 
 def detect_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,7 +257,7 @@ def detect_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     series = landed.ingest_landed_series(read_table(spark, data_dir, "landed_files"))
     table = features.clean_feature_table(series)
-    return sinks.write_parquet(table, output_dir(spark, "clean_feature_table", out_dir))
+    return sinks.write_parquet(table, output_dir(spark, "clean_feature_table", out_dir, data_dir))
 
 
 def ingest_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -260,7 +269,7 @@ def ingest_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         read_table(spark, data_dir, "sdmx_payloads"),
         read_table(spark, data_dir, "landed_files"),
     )
-    path = output_dir(spark, "series_collection", out_dir)
+    path = output_dir(spark, "series_collection", out_dir, data_dir)
     coll.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("series_code").parquet(path)
     return spark.read.schema(coll.schema).parquet(path).select(*coll.columns)
 
@@ -276,7 +285,7 @@ def regression_metrics(spark: SparkSession, data_dir: str, out_dir: str | None =
     metrics = report.regression_metrics(read_forecast_files(spark, data_dir))
     if not write:
         return metrics
-    return sinks.write_parquet(metrics, output_dir(spark, "regression_metrics", out_dir))
+    return sinks.write_parquet(metrics, output_dir(spark, "regression_metrics", out_dir, data_dir))
 
 
 def relative_mae(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,7 +338,7 @@ def persistence_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_model_comparison_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     metrics = regression_metrics(spark, data_dir, write=False)
-    return sinks.write_json_lines(metrics, output_dir(spark, "model_metrics_json", out_dir))
+    return sinks.write_json_lines(metrics, output_dir(spark, "model_metrics_json", out_dir, data_dir))
 
 
 def market_report(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
@@ -385,14 +394,14 @@ def score_history(spark: SparkSession, data_dir: str, alpha: float = 0.1, out_di
     """Every feature month scored by the alpha-0.1 lasso fitted on training months; written in full."""
     d = index_design(spark, data_dir)
     pred = _linear.predict(d, _linear.fit_lasso(d, alpha)).drop("alpha")
-    return sinks.write_parquet(pred, output_dir(spark, "lasso_full_predictions", out_dir), ["entity_code"])
+    return sinks.write_parquet(pred, output_dir(spark, "lasso_full_predictions", out_dir, data_dir), ["entity_code"])
 
 
 def lasso_cv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cross-validated lasso per market; the fitted coefficients are kept for later scoring."""
     d = index_design(spark, data_dir)
     models = _linear.fit_lasso_cv(d).persist()
-    _persist.save_models(d, models, output_dir(spark, "lasso_cv_model", out_dir))
+    _persist.save_models(d, models, output_dir(spark, "lasso_cv_model", out_dir, data_dir))
     return _linear.predict(d, models)
 
 
@@ -400,14 +409,14 @@ def lasso_select(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Lasso feature ranking per market; the selected feature list is written per market."""
     d = index_design(spark, data_dir)
     ranked = _linear.rank_features(d, _linear.fit_lasso_select(d))
-    written = sinks.write_parquet(ranked, output_dir(spark, "selected_features", out_dir), ["entity_code"])
+    written = sinks.write_parquet(ranked, output_dir(spark, "selected_features", out_dir, data_dir), ["entity_code"])
     return written
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ridge models saved with their feature lists, reloaded from storage and used on the test months."""
     d = index_design(spark, data_dir)
-    path = output_dir(spark, "ridge_models", out_dir)
+    path = output_dir(spark, "ridge_models", out_dir, data_dir)
     _persist.save_models(d, _linear.fit_ridge(d, 1.0), path)
     saved = _persist.load_models(spark, path)
     test = d.rows.where(F.col("split") == "test")
@@ -474,12 +483,12 @@ def grid_search_svr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_lasso_and_stack(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Scheduled equity-index forecast per market: metrics of the lasso and the stack (tables written)."""
-    return _forecast.forecast(index_design(spark, data_dir), output_dir(spark, "index_forecast", out_dir))
+    return _forecast.forecast(index_design(spark, data_dir), output_dir(spark, "index_forecast", out_dir, data_dir))
 
 
 def forecast_fx_lasso_and_stack(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Scheduled exchange-rate forecast per market over the outer panel with gap flags."""
-    return _forecast.forecast(fx_design(spark, data_dir), output_dir(spark, "fx_forecast", out_dir))
+    return _forecast.forecast(fx_design(spark, data_dir), output_dir(spark, "fx_forecast", out_dir, data_dir))
 
 
 def generic_design(spark: SparkSession, data_dir: str, target: str = "CPI_INDEX", test_share: float = 0.2):
@@ -494,7 +503,7 @@ def generic_design(spark: SparkSession, data_dir: str, target: str = "CPI_INDEX"
 
 def compare_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Generic model comparison per market on landed-series features with CPI as target."""
-    return _forecast.compare_models(spark, generic_design(spark, data_dir), output_dir(spark, "model_comparison", out_dir))
+    return _forecast.compare_models(spark, generic_design(spark, data_dir), output_dir(spark, "model_comparison", out_dir, data_dir))
 
 
 # --- data-quality side tables ------------------------------------------------------
