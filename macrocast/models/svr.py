@@ -158,9 +158,8 @@ def fit_linear_svr(
                 for i, t in enumerate(STEPS):
                     wt = w + t * dw
                     val = 0.5 * wt @ wt + blocks[i, 0]
-                    if val < best_val - 1e-15 * abs(best_val) or i == 0:
-                        if val < best_val:
-                            best, best_val = i, val
+                    if val < best_val:
+                        best, best_val = i, val
                 t = STEPS[best]
                 w, b = w + t * dw, b + t * db
                 blk = blocks[best]
