@@ -67,3 +67,56 @@ SELECT entity_code, CAST(fold AS INTEGER) AS fold, period,
 FROM (SELECT *, n // 6 AS t FROM ({_TRAIN})), range(0, 5) f(fold)
 WHERE t > 0 AND r <= n - (5 - fold - 1) * t
 """
+
+
+def _clean_feature_table_sql() -> str:
+    from macrocast.sources.landed import INGEST_LANDED_SERIES_SQL
+
+    series = ["POLICY_RATE", "M2", "FX_RESERVES"]
+    pivot = ", ".join(f"max(CASE WHEN series = '{s}' THEN value END) AS \"{s}\"" for s in series)
+    has = " AND ".join(f"count(CASE WHEN series = '{s}' THEN 1 END) > 0" for s in series)
+    w = "OVER (PARTITION BY entity_code ORDER BY period"
+    filled = ", ".join(
+        f'coalesce(last_value("{s}" IGNORE NULLS) {w} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), '
+        f'first_value("{s}" IGNORE NULLS) {w} ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS "{s}"'
+        for s in series
+    )
+    quart = ", ".join(
+        f'quantile_cont("{s}", 0.25) OVER (PARTITION BY entity_code) AS "q1_{s}", '
+        f'quantile_cont("{s}", 0.75) OVER (PARTITION BY entity_code) AS "q3_{s}"'
+        for s in series
+    )
+    clip = ", ".join(
+        f'CASE WHEN "{s}" < "q1_{s}" - 1.5 * ("q3_{s}" - "q1_{s}") THEN "q1_{s}" - 1.5 * ("q3_{s}" - "q1_{s}") '
+        f'WHEN "{s}" > "q3_{s}" + 1.5 * ("q3_{s}" - "q1_{s}") THEN "q3_{s}" + 1.5 * ("q3_{s}" - "q1_{s}") '
+        f'ELSE "{s}" END AS "{s}"'
+        for s in series
+    )
+    derived = []
+    for s in series:
+        derived.append(f'"{s}"')
+        derived += [f'lag("{s}", {k}) {w}) AS "{s}_lag_{k}"' for k in (1, 3, 6, 12)]
+        for n in (3, 6, 12):
+            frame = f"{w} ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+            derived.append(f'CASE WHEN count("{s}") {frame} = {n} THEN avg("{s}") {frame} END AS "{s}_rolling_mean_{n}"')
+            derived.append(f'CASE WHEN count("{s}") {frame} = {n} THEN stddev_samp("{s}") {frame} END AS "{s}_rolling_std_{n}"')
+    cols = []
+    for s in series:
+        cols.append(s)
+        cols += [f"{s}_lag_{k}" for k in (1, 3, 6, 12)]
+        cols += [f"{s}_rolling_{st}_{n}" for n in (3, 6, 12) for st in ("mean", "std")]
+    return f"""
+WITH l AS ({INGEST_LANDED_SERIES_SQL}),
+m AS (SELECT entity_code, series, CAST(date_trunc('month', date) AS DATE) AS period, arg_max(value, date) AS value
+      FROM l GROUP BY ALL),
+p AS (SELECT entity_code, period, {pivot} FROM m WHERE series IN ('POLICY_RATE', 'M2', 'FX_RESERVES')
+      GROUP BY entity_code, period HAVING {has}),
+f AS (SELECT entity_code, period, {filled} FROM p),
+q AS (SELECT *, {quart} FROM f),
+c AS (SELECT entity_code, period, {clip} FROM q),
+d AS (SELECT entity_code, period, strftime(period, '%Y-%m') AS "Month", {", ".join(derived)} FROM c)
+SELECT * FROM d WHERE {" AND ".join(f'"{c}" IS NOT NULL' for c in cols)}
+"""
+
+
+CLEAN_FEATURE_TABLE_SQL = _clean_feature_table_sql()

@@ -32,6 +32,7 @@ ORACLES: dict[str, str] = {
     "zero_fill_flags": w.ZERO_FILL_FLAGS_SQL,
     "macro_features_inner": f.MACRO_FEATURES_INNER_SQL,
     "macro_features_outer": f.MACRO_FEATURES_OUTER_SQL,
+    "clean_feature_table": f.CLEAN_FEATURE_TABLE_SQL,
     "chronological_split": f.CHRONOLOGICAL_SPLIT_SQL,
     "blocked_folds": f.BLOCKED_FOLDS_SQL,
     "expanding_folds": f.EXPANDING_FOLDS_SQL,
