@@ -48,6 +48,11 @@ def _fold_rows(design: Design, k: int) -> DataFrame:
     return roles.join(design.rows, [*KEYS, "period"])
 
 
+def _each_candidate(n: int):
+    """One copy of a row per candidate id (a fixed, small grid)."""
+    return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+
 def _pick_best(scores: DataFrame) -> DataFrame:
     w = Window.partitionBy(*KEYS).orderBy(F.col("cv_mse").asc_nulls_last(), F.col("cand"))
     return scores.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") == 1).drop("_rk")
@@ -59,7 +64,7 @@ def grid_search_forest(spark: SparkSession, design: Design, k: int = 5, grid=FOR
     cand_df = spark.createDataFrame([(c["cand"], c["trees"], c["depth"], c["leaf"]) for c in cands],
                                     "cand int, trees int, depth int, leaf int")
     by_id = {c["cand"]: c for c in cands}
-    rows = _fold_rows(design, k).crossJoin(F.broadcast(cand_df.select("cand")))
+    rows = _fold_rows(design, k).withColumn("cand", _each_candidate(len(cands)))
     grp = F.concat_ws("|", "entity_code", F.col("cand").cast("string"), F.col("fold").cast("string"))
     rows = rows.withColumn("grp", grp)
 
@@ -89,9 +94,9 @@ def grid_search_svr(spark: SparkSession, design: Design, k: int = 5, grid=SVR_GR
     """Best linear SVR per market by expanding-fold MSE on scaled features, refitted; test predictions."""
     cands = [(i, float(c), float(e)) for i, (c, e) in enumerate(itertools.product(grid["C"], grid["eps"]))]
     cand_df = spark.createDataFrame(cands, "cand int, C double, eps double")
-    rows = _fold_rows(design, k).crossJoin(F.broadcast(cand_df.select("cand")))
+    rows = _fold_rows(design, k).withColumn("cand", _each_candidate(len(cands)))
     keys = [*KEYS, "cand", "fold"]
-    settings = rows.select(*keys).distinct().join(F.broadcast(cand_df), "cand")
+    settings = rows.select(*keys).distinct().join(cand_df, "cand")
     models = svr.fit_linear_svr(rows.where(F.col("role") == "train"), keys, design.features, design.target, settings)
     scored = svr.svr_predict(rows.where(F.col("role") == "test"), models, keys, design.features)
     fold_mse = scored.groupBy(*keys).agg(F.avg((F.col(design.target) - F.col("predicted")) ** 2).alias("mse"))
