@@ -75,7 +75,7 @@ def fit_linear_svr(
     iterations: int = 60,
     shrink: float = 0.1,
     floor: float = 1e-10,
-    tol: float = 1e-13,
+    tol: float = 1e-11,
 ) -> DataFrame:
     """Fit one SVR per group of ``keys``.
 
