@@ -61,14 +61,17 @@ def current_observations(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def to_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month of every observation: first day, last day and yyyy-MM label."""
     return _to_period(read_table(spark, data_dir, "observations"))
 
 
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current rows, non-null values and stamp span per market and series."""
     return _coverage(_current(read_table(spark, data_dir, "observations")))
 
 
 def resample_last(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly last non-null value per market and series; empty months inside a span are null rows."""
     return features.monthly_series(read_table(spark, data_dir, "observations"))
 
 
@@ -77,39 +80,48 @@ def _monthly(spark, data_dir):
 
 
 def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly values with gaps carried forward from the last known value."""
     return fill.forward_fill(_monthly(spark, data_dir), SERIES_KEYS)
 
 
 def backward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forward-filled monthly values with each series' leading gap filled from its first value."""
     return fill.backward_fill(_monthly(spark, data_dir), SERIES_KEYS)
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly values 1, 3, 6 and 12 rows back."""
     return windows.lag_features(_monthly(spark, data_dir), SERIES_KEYS)
 
 
 def rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing mean and sample std over 3, 6 and 12 rows, null unless the window is full."""
     return windows.rolling_stats(_monthly(spark, data_dir), SERIES_KEYS)
 
 
 def prior_rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and sample std of the three rows before each month."""
     return windows.prior_rolling_stats(_monthly(spark, data_dir), SERIES_KEYS)
 
 
 def lagged_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Previous month's change: value one row back minus two rows back."""
     return windows.lagged_diff(_monthly(spark, data_dir), SERIES_KEYS)
 
 
 def iqr_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interpolated quartiles and 1.5 IQR fences per market and series."""
     return outliers.iqr_bounds(_monthly(spark, data_dir), SERIES_KEYS)
 
 
 def iqr_clip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly values clamped to their market and series fences, with a clipped flag."""
     m = _monthly(spark, data_dir).select(*SERIES_KEYS, "period", "value")
     return outliers.iqr_clip(m, SERIES_KEYS)
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar parts, cyclical month encoding and text labels per market month."""
     periods = _monthly(spark, data_dir).select("entity_code", "period").distinct()
     return periods.select(
         "entity_code", "period", *calendar_columns("period")
@@ -128,18 +140,22 @@ def merge_monthly_panel(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def align_outer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outer monthly panel: months held by any core series, one column per series."""
     return features.monthly_panel(_monthly(spark, data_dir), "outer")
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel months and missing months per market and core series."""
     return profile.null_profile(align_outer(spark, data_dir), ["entity_code"], CORE_SERIES)
 
 
 def zero_fill_flags(spark: SparkSession, data_dir: str, flag_zeros: bool = False) -> DataFrame:
+    """Outer panel read long, gaps set to zero and flagged."""
     return fill.zero_fill_long(align_outer(spark, data_dir), ["entity_code"], CORE_SERIES, flag_zeros)
 
 
 def macro_features_inner(spark: SparkSession, data_dir: str, out_dir: str | None = None, write: bool = True) -> DataFrame:
+    """Equity-index feature table over the inner panel; written per market."""
     feats = features.macro_features_inner(read_table(spark, data_dir, "observations"))
     if not write:
         return feats
@@ -147,6 +163,7 @@ def macro_features_inner(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def macro_features_outer(spark: SparkSession, data_dir: str, out_dir: str | None = None, write: bool = True) -> DataFrame:
+    """Exchange-rate feature table over the outer panel from 2005 with gap flags; written per market."""
     feats = features.macro_features_outer(read_table(spark, data_dir, "observations"))
     if not write:
         return feats
@@ -172,10 +189,12 @@ def _train_rows(spark, data_dir):
 
 
 def blocked_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Five contiguous blocks of each market's training rows."""
     return splits.blocked_folds(_train_rows(spark, data_dir), ["entity_code"], k)
 
 
 def expanding_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Expanding-window folds over each market's training rows."""
     return splits.expanding_folds(_train_rows(spark, data_dir), ["entity_code"], k)
 
 
@@ -192,6 +211,7 @@ def export_series_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def dedupe_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current quote per ticker and timestamp."""
     return quotes.dedupe_quotes(read_table(spark, data_dir, "quotes"))
 
 
@@ -225,11 +245,13 @@ def series_history_check(spark: SparkSession, data_dir: str, strict: bool = Fals
 
 
 def approx_iqr_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartile fences of closes per ticker over the whole feed, within a small rank error."""
     deduped = quotes.dedupe_quotes(read_table(spark, data_dir, "quotes"))
     return outliers.approx_iqr_bounds(deduped, ["ticker"], "close")
 
 
 def approx_distinct_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct quoted tickers per month."""
     return profile.approx_distinct_per_month(read_table(spark, data_dir, "quotes"), "ts", "ticker")
 
 
@@ -246,15 +268,18 @@ def ingest_sdmx_series(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def ingest_landed_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Dated series from landed CSV lines; written per market and series."""
     series = landed.ingest_landed_series(read_table(spark, data_dir, "landed_files"))
     return sinks.write_parquet(series, output_dir(spark, "landed_series", out_dir, data_dir), ["entity_code", "series"])
 
 
 def detect_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each landed series is already monthly, from its first date gap."""
     return landed.detect_monthly(landed.landed_lines(read_table(spark, data_dir, "landed_files")))
 
 
 def clean_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Generic cleaned feature table of the landed series; written, replacing earlier output."""
     series = landed.ingest_landed_series(read_table(spark, data_dir, "landed_files"))
     table = features.clean_feature_table(series)
     return sinks.write_parquet(table, output_dir(spark, "clean_feature_table", out_dir, data_dir))
@@ -278,10 +303,12 @@ def ingest_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def read_forecast_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored prediction files as a clean typed table."""
     return read_forecasts(read_table(spark, data_dir, "forecasts"))
 
 
 def regression_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None, write: bool = True) -> DataFrame:
+    """MSE, RMSE, MAE and R squared of stored test predictions per run and model; written."""
     metrics = report.regression_metrics(read_forecast_files(spark, data_dir))
     if not write:
         return metrics
@@ -289,54 +316,67 @@ def regression_metrics(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def relative_mae(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean absolute error as a percent of the mean actual per run and model."""
     return report.relative_mae(read_forecast_files(spark, data_dir))
 
 
 def describe_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, std, quartiles and range of actual and predicted values per run and model."""
     return report.describe_series(read_forecast_files(spark, data_dir))
 
 
 def forecast_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Residual and absolute residual of every stored prediction."""
     return report.residuals(read_forecast_files(spark, data_dir))
 
 
 def forecast_date_range(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Stored predictions within an inclusive date range (all rows unless both ends are given)."""
     return report.date_range(read_forecast_files(spark, data_dir), start, end)
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest actual, prediction and absolute error per run and model."""
     return report.latest_snapshot(read_forecast_files(spark, data_dir))
 
 
 def period_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percent change of the actual over the last 30 stored rows per run and model."""
     return report.period_change(read_forecast_files(spark, data_dir))
 
 
 def pair_predictions(spark: SparkSession, data_dir: str, model: str = "lasso_cv") -> DataFrame:
+    """A market's equity-index and exchange-rate predictions of one model, joined on month."""
     return report.pair_predictions(read_forecast_files(spark, data_dir), model)
 
 
 def series_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of a market's equity-index and exchange-rate actuals over shared months."""
     return report.series_correlation(pair_predictions(spark, data_dir))
 
 
 def report_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date span and actual range per market and target, for report axes."""
     return report.report_bounds(read_forecast_files(spark, data_dir))
 
 
 def predictions_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test predictions of all models side by side per run and month."""
     return report.predictions_wide(read_forecast_files(spark, data_dir))
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metric by model table per run."""
     return report.model_comparison(regression_metrics(spark, data_dir, write=False))
 
 
 def persistence_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of repeating the previous month's actual on each run's test months."""
     return report.persistence_baseline(read_forecast_files(spark, data_dir))
 
 
 def export_model_comparison_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per-run model metrics written as JSON lines and read back."""
     metrics = regression_metrics(spark, data_dir, write=False)
     return sinks.write_json_lines(metrics, output_dir(spark, "model_metrics_json", out_dir, data_dir))
 
@@ -362,30 +402,36 @@ def _persisted(design):
 
 
 def index_design(spark: SparkSession, data_dir: str, test_share: float = 0.2):
+    """Equity-index design: inner features labelled train / test, cached."""
     return _persisted(make_design(macro_features_inner(spark, data_dir, write=False), INDEX_TARGET, test_share))
 
 
 def fx_design(spark: SparkSession, data_dir: str, test_share: float = 0.2):
+    """Exchange-rate design: outer features labelled train / test, cached."""
     return _persisted(make_design(macro_features_outer(spark, data_dir, write=False), FX_TARGET, test_share))
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features standardised per market on training rows, one row per row and feature."""
     return _scaling.standard_scale_long(index_design(spark, data_dir))
 
 
 def ols_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least squares per market (minimum norm when singular): test-month predictions."""
     d = index_design(spark, data_dir)
     pred = _linear.predict(d, _linear.fit_ols(d))
     return pred.where(F.col("split") == "test").select("entity_code", "period", "actual", "predicted")
 
 
 def ridge_fit(spark: SparkSession, data_dir: str, alpha: float = 1.0) -> DataFrame:
+    """Ridge (alpha 1) coefficients per market and feature, with the intercept."""
     d = index_design(spark, data_dir)
     coefs = _linear.coefficient_rows(d, _linear.fit_ridge(d, alpha))
     return coefs.select("entity_code", "feature", "coef")
 
 
 def lasso_fit(spark: SparkSession, data_dir: str, alpha: float = 0.1) -> DataFrame:
+    """Lasso (alpha 0.1) per market: training rows and attained objective."""
     d = index_design(spark, data_dir)
     return _linear.fit_lasso(d, alpha).select("entity_code", "n_train", "objective")
 
@@ -470,10 +516,12 @@ def stacked_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grid_search_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest settings chosen per market over expanding folds, refitted: test predictions."""
     return _tuning.grid_search_forest(spark, index_design(spark, data_dir))
 
 
 def grid_search_svr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear SVR settings chosen per market over expanding folds, refitted: test predictions."""
     return _tuning.grid_search_svr(spark, _scaling.scaled_design(index_design(spark, data_dir)))
 
 
