@@ -74,7 +74,7 @@ def fit_linear_svr(
     settings: DataFrame,
     iterations: int = 60,
     shrink: float = 0.1,
-    floor: float = 1e-10,
+    floor: float = 1e-8,
     tol: float = 1e-11,
 ) -> DataFrame:
     """Fit one SVR per group of ``keys``.
