@@ -202,10 +202,126 @@ def fit_linear_svr(
         settled = settled + 1 if at_floor and (status["delta"] or 0.0) <= tol else 0
         if settled >= 2:
             break
+    params = _polish(spark, data, params, keys, features, store)
     data.unpersist()
     return params.select(*keys, "C", "eps", F.col("n").cast("bigint").alias("n"), "w", "b", "objective")
 
 
+def _polish(spark, data: DataFrame, params: DataFrame, keys: list[str], features: list[str], store) -> DataFrame:
+    """Exact finish: solve the optimality conditions for the rows on the tube edge.
+
+    At the optimum, rows outside the tube carry ``alpha = C sign(r)``, rows
+    inside carry 0, and rows on the edge (``|r| = eps``) carry a free
+    ``alpha`` with ``w = sum alpha x`` and ``sum alpha = 0``. The smoothed
+    solution identifies the three sets; one pass sums the outside rows' terms
+    and returns the few edge rows, a small linear system per model gives the
+    exact ``(w, b)``, and a second pass keeps it only where it lowers the
+    exact objective.
+    """
+    p = len(features)
+    q = p + 1
+    key_fields = [data.schema[k] for k in keys]
+    part_schema = T.StructType(
+        [*key_fields, T.StructField("kind", T.StringType()), T.StructField("v", T.ArrayType(T.DoubleType()))]
+    )
+
+    def classify(batches):
+        for pdf in batches:
+            out = []
+            for key, g in pdf.groupby(keys, sort=False, dropna=False):
+                key = key if isinstance(key, tuple) else (key,)
+                first = g.iloc[0]
+                x = g[features].to_numpy(float)
+                y = g["_y"].to_numpy(float)
+                w, b = np.asarray(first["w"], float), float(first["b"])
+                c, eps, tau = float(first["C"]), float(first["eps"]), 100.0 * float(first["mu_min"])
+                r = y - x @ w - b
+                a = np.abs(r) - eps
+                s = np.sign(r)
+                outside = a > tau
+                z = np.hstack([x, np.ones((len(y), 1))])
+                out.append((*key, "sum", (c * (s[outside, None] * z[outside]).sum(axis=0)).tolist()))
+                for i in np.flatnonzero(np.abs(a) <= tau):
+                    out.append((*key, "edge", [*x[i].tolist(), float(y[i]), float(s[i] if s[i] != 0 else 1.0)]))
+            yield pd.DataFrame(out, columns=[*keys, "kind", "v"])
+
+    parts = data.join(params, keys).mapInPandas(classify, part_schema)
+    sums = (
+        parts.where(F.col("kind") == "sum")
+        .groupBy(*keys)
+        .agg(vector_to_array(Summarizer.sum(array_to_vector("v"))).alias("v"))
+        .withColumn("kind", F.lit("sum"))
+    )
+    pieces = sums.unionByName(parts.where(F.col("kind") == "edge").select(*keys, "v", "kind"))
+    cand_schema = T.StructType(
+        [*key_fields, T.StructField("w2", T.ArrayType(T.DoubleType())), T.StructField("b2", T.DoubleType())]
+    )
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        row = pdf.iloc[0]
+        total = pdf[pdf["kind"] == "sum"]["v"]
+        g_out = np.asarray(total.iloc[0], float) if len(total) else np.zeros(q)
+        edge = np.array([np.asarray(v, float) for v in pdf[pdf["kind"] == "edge"]["v"]]).reshape(-1, q + 1)
+        m = len(edge)
+        xm, ym, sm = edge[:, :p], edge[:, p], edge[:, p + 1]
+        eps = float(pdf["eps"].iloc[0])
+        a = np.zeros((q + m, q + m))
+        rhs = np.zeros(q + m)
+        a[:p, :p] = np.eye(p)
+        a[:p, q:] = -xm.T
+        a[p, q:] = -1.0
+        rhs[:p] = g_out[:p]
+        rhs[p] = g_out[p]
+        a[q:, :p] = xm
+        a[q:, p] = 1.0
+        rhs[q:] = ym - sm * eps
+        try:
+            sol = np.linalg.lstsq(a, rhs, rcond=None)[0]
+        except np.linalg.LinAlgError:
+            return pd.DataFrame([], columns=[f.name for f in cand_schema.fields])
+        return pd.DataFrame([[*[row[k] for k in keys], sol[:p].tolist(), float(sol[p])]],
+                            columns=[f.name for f in cand_schema.fields])
+
+    with_eps = pieces.join(params.select(*keys, "eps"), keys)
+    candidates = with_eps.groupBy(*keys).applyInPandas(solve, cand_schema)
+
+    def exact(batches):
+        for pdf in batches:
+            out = []
+            for key, g in pdf.groupby(keys, sort=False, dropna=False):
+                key = key if isinstance(key, tuple) else (key,)
+                first = g.iloc[0]
+                x = g[features].to_numpy(float)
+                y = g["_y"].to_numpy(float)
+                w2 = np.asarray(first["w2"], float)
+                loss = np.maximum(np.abs(y - x @ w2 - float(first["b2"])) - float(first["eps"]), 0.0).sum()
+                out.append((*key, [float(first["C"]) * loss]))
+            yield pd.DataFrame(out, columns=[*keys, "v"])
+
+    sum_schema = T.StructType([*key_fields, T.StructField("v", T.ArrayType(T.DoubleType()))])
+    scored = (
+        data.join(params.select(*keys, "C", "eps"), keys)
+        .join(candidates, keys)
+        .mapInPandas(exact, sum_schema)
+        .groupBy(*keys)
+        .agg(F.sum(F.col("v")[0]).alias("_loss"))
+        .join(candidates, keys)
+    )
+    half_norm = F.aggregate("w2", F.lit(0.0), lambda acc, x: acc + x * x) * F.lit(0.5)
+    scored = scored.withColumn("_obj2", half_norm + F.col("_loss"))
+    better = F.col("_obj2").isNotNull() & (F.col("_obj2") < F.col("objective"))
+    merged = params.join(scored.select(*keys, "w2", "b2", "_obj2"), keys, "left").select(
+        *[
+            F.when(better, F.col("w2")).otherwise(F.col("w")).alias("w") if c == "w"
+            else F.when(better, F.col("b2")).otherwise(F.col("b")).alias("b") if c == "b"
+            else F.when(better, F.col("_obj2")).otherwise(F.col("objective")).alias("objective") if c == "objective"
+            else F.col(c)
+            for c in params.columns
+        ]
+    )
+    return store.save(merged)
+
+
 class _IterationStore:
     """Parameters of successive iterations as Parquet folders below one private scratch folder.
 
