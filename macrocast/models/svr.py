@@ -202,7 +202,9 @@ def fit_linear_svr(
         settled = settled + 1 if at_floor and (status["delta"] or 0.0) <= tol else 0
         if settled >= 2:
             break
-    params = _polish(spark, data, params, keys, features, store)
+    # Two exact finishes: the second starts from the first's solution, whose edge set is sharper.
+    for _ in range(2):
+        params = _polish(spark, data, params, keys, features, store)
     data.unpersist()
     return params.select(*keys, "C", "eps", F.col("n").cast("bigint").alias("n"), "w", "b", "objective")
 
