@@ -30,7 +30,9 @@ from pyspark.sql import types as T
 
 from macrocast.config import scratch_path, ship_package
 
-STEPS = np.array([0.0] + [2.0 ** -k for k in range(0, 11)])
+STEPS = np.array([0.0] + [2.0 ** -k for k in range(0, 40)])
+# Step lengths at which the Hessian is also summed; a step between them uses the nearest one.
+HESSIAN_STEPS = np.array([0.0, 0.25, 0.5, 1.0])
 
 
 def _loss_parts(r, eps, mu):
@@ -72,7 +74,7 @@ def fit_linear_svr(
     features: list[str],
     target: str,
     settings: DataFrame,
-    iterations: int = 60,
+    iterations: int = 80,
     shrink: float = 0.1,
     floor: float = 1e-8,
     tol: float = 1e-11,
@@ -116,7 +118,8 @@ def fit_linear_svr(
     key_fields = [data.schema[k] for k in keys]
     pschema = _params_schema(key_fields)
     sums_schema = T.StructType([*key_fields, T.StructField("v", T.ArrayType(T.DoubleType()))])
-    width = nt * (2 + q + q * q)
+    nh = len(HESSIAN_STEPS)
+    width = nt * (2 + q) + nh * q * q
 
     def partial(batches):
         for pdf in batches:
@@ -134,14 +137,16 @@ def fit_linear_svr(
                 r0 = y - x @ w - b
                 dr = x @ dw + db
                 vec = np.empty(width)
-                pos = 0
-                for t in STEPS:
-                    loss, d1, d2, exact = _loss_parts(r0 - t * dr, eps, mu)
-                    vec[pos] = c * loss.sum()
-                    vec[pos + 1] = c * exact.sum()
-                    vec[pos + 2 : pos + 2 + q] = -c * (z.T @ d1)
-                    vec[pos + 2 + q : pos + 2 + q + q * q] = (c * (z * d2[:, None]).T @ z).ravel()
-                    pos += 2 + q + q * q
+                for i, t in enumerate(STEPS):
+                    loss, d1, _d2, exact = _loss_parts(r0 - t * dr, eps, mu)
+                    base = i * (2 + q)
+                    vec[base] = c * loss.sum()
+                    vec[base + 1] = c * exact.sum()
+                    vec[base + 2 : base + 2 + q] = -c * (z.T @ d1)
+                for j, t in enumerate(HESSIAN_STEPS):
+                    _loss, _d1, d2, _exact = _loss_parts(r0 - t * dr, eps, mu)
+                    base = nt * (2 + q) + j * q * q
+                    vec[base : base + q * q] = (c * (z * d2[:, None]).T @ z).ravel()
                 key = key if isinstance(key, tuple) else (key,)
                 out.append((*key, vec.tolist()))
             yield pd.DataFrame(out, columns=[*keys, "v"])
@@ -153,20 +158,17 @@ def fit_linear_svr(
                 v = np.asarray(rec["v"], float)
                 w, dw = np.asarray(rec["w"], float), np.asarray(rec["dw"], float)
                 b, db = float(rec["b"]), float(rec["db"])
-                best, best_val = 0, np.inf
-                blocks = v.reshape(nt, 2 + q + q * q)
-                for i, t in enumerate(STEPS):
-                    wt = w + t * dw
-                    val = 0.5 * wt @ wt + blocks[i, 0]
-                    if val < best_val:
-                        best, best_val = i, val
+                head = v[: nt * (2 + q)].reshape(nt, 2 + q)
+                vals = np.array([0.5 * (w + t * dw) @ (w + t * dw) + head[i, 0] for i, t in enumerate(STEPS)])
+                best = int(np.argmin(vals))
                 t = STEPS[best]
                 w, b = w + t * dw, b + t * db
-                blk = blocks[best]
-                exact = 0.5 * w @ w + blk[1]
-                grad = blk[2 : 2 + q].copy()
+                exact = 0.5 * w @ w + head[best, 1]
+                grad = head[best, 2:].copy()
                 grad[:p] += w
-                hess = blk[2 + q :].reshape(q, q).copy()
+                near = int(np.argmin(np.abs(HESSIAN_STEPS - t)))
+                base = nt * (2 + q) + near * q * q
+                hess = v[base : base + q * q].reshape(q, q).copy()
                 hess[np.arange(p), np.arange(p)] += 1.0
                 if hess[p, p] <= 1e-12 * rec["C"] * rec["n"] / rec["mu"]:
                     hess[p, p] += rec["C"] * rec["n"] / rec["y_scale"]
@@ -176,9 +178,13 @@ def fit_linear_svr(
                     d = -np.linalg.lstsq(hess, grad, rcond=None)[0]
                 prev = rec["objective"]
                 delta = abs(prev - exact) / max(abs(exact), 1e-300) if prev is not None and prev == prev else None
+                # Path following: a smaller smoothing level once this one is solved (a near-full Newton
+                # step was accepted, or the smoothed objective stopped falling).
+                gain = (vals[0] - vals[best]) / max(abs(vals[0]), 1e-300)
+                mu = rec["mu"] * shrink if (t >= 0.5 or gain < 1e-12) else rec["mu"]
                 rec.update(
                     w=w.tolist(), b=float(b), dw=d[:p].tolist(), db=float(d[p]),
-                    mu=float(max(rec["mu"] * shrink, rec["mu_min"])), objective=float(exact), delta=delta,
+                    mu=float(max(mu, rec["mu_min"])), objective=float(exact), delta=delta,
                 )
                 rec.pop("v")
                 out.append(rec)
