@@ -91,8 +91,13 @@ def fit_linear_svr(
     p = len(features)
     q = p + 1
     nt = len(STEPS)
-    data = rows.select(*keys, *[F.col(c).cast("double").alias(c) for c in features],
-                       F.col(target).cast("double").alias("_y")).persist()
+    # Every pass re-reads the training rows: keep them, hash-partitioned by model so each model's rows
+    # (bounded by its months) sit together and a pass runs one task per core.
+    data = (
+        rows.select(*keys, *[F.col(c).cast("double").alias(c) for c in features], F.col(target).cast("double").alias("_y"))
+        .repartition(spark.sparkContext.defaultParallelism, *keys)
+        .persist()
+    )
     stats = data.groupBy(*keys).agg(
         F.count(F.lit(1)).cast("double").alias("n"),
         F.avg("_y").alias("_ybar"),
