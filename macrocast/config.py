@@ -79,3 +79,15 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(zip_path)
     _SHIPPED.add(ident)
+
+
+def materialize(df, name: str):
+    """Write ``df`` once to a new folder under the checkpoint root and return it read back.
+
+    Used for intermediates that several later steps read: the plan is cut
+    (no recomputation, no growing lineage), nothing stays cached in executor
+    memory after the job, and a lost executor does not lose the data.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

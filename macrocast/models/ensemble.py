@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from macrocast.config import materialize
 from macrocast.models import linear, trees
 from macrocast.models.design import KEYS, Design
 from macrocast.operators.splits import blocked_fold_column
@@ -47,12 +48,12 @@ def stacked_ensemble(
     forest = forest or (lambda: trees.random_forest(num_trees=100, max_depth=None, min_leaf=1))
     boosting = boosting or (lambda: trees.gradient_boosting(stages=100, max_depth=3, rate=0.1))
     block = F.when(F.col("split") == "train", blocked_fold_column("row_no", "n_train", k)).otherwise(F.lit(-1))
-    rows = design.rows.withColumn("block", block).persist()
+    rows = materialize(design.rows.withColumn("block", block), "stack-rows")
     d = Design(rows, design.features, design.target)
     preds = rows.select(*KEYS, "period", "split", "block", F.col(design.target).alias("actual"))
 
     for name, solve in (("lasso", linear.lasso(lasso_alpha)), ("ridge", linear.ridge(ridge_alpha))):
-        coefs = linear.fit_out_of_fold(d, F.col("block"), solve).persist()
+        coefs = materialize(linear.fit_out_of_fold(d, F.col("block"), solve), "stack-coefs")
         oof = linear.predict_out_of_fold(
             rows.where(F.col("split") == "train"), design.features, coefs, "block"
         ).select(*KEYS, "period", F.col("predicted").alias(f"{name}_oof"))
@@ -76,7 +77,7 @@ def stacked_ensemble(
         oof = out.where(F.col("fold") >= 0).select(*KEYS, "period", F.col("predicted").alias(f"{name}_oof"))
         full = out.where(F.col("fold") == -1).select(*KEYS, "period", F.col("predicted").alias(f"{name}_full"))
         preds = preds.join(oof, [*KEYS, "period"], "left").join(full, [*KEYS, "period"], "left")
-    preds = preds.persist()
+    preds = materialize(preds, "stack-base-predictions")
 
     meta_train = preds.where(F.col("split") == "train").select(
         *KEYS, "period", "split", *[F.col(f"{b}_oof").alias(b) for b in BASES], "actual"

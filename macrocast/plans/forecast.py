@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macrocast.config import materialize
 from macrocast.models import ensemble, linear, persistence, scaling, tuning
 from macrocast.models.design import KEYS, Design
 from macrocast.plans.report import metric_aggs, finish_metrics, predictions_wide
@@ -30,7 +31,7 @@ def model_metrics(preds: DataFrame) -> DataFrame:
 
 def forecast(design: Design, out_dir: str) -> DataFrame:
     """Cross-validated lasso and stacked ensemble for one target; writes model, predictions and metrics."""
-    lasso_models = linear.fit_lasso_cv(design).persist()
+    lasso_models = materialize(linear.fit_lasso_cv(design), "lasso-cv-models")
     persistence.save_models(design, lasso_models, os.path.join(out_dir, "lasso_cv_model"))
     lasso_pred = linear.predict(design, lasso_models).select(
         "entity_code", F.lit("lasso_cv").alias("model"), "period", "split", "actual", "predicted"
@@ -59,7 +60,7 @@ def mask_unselected(design: Design, selection: DataFrame) -> Design:
         *[F.when(F.coalesce(F.col(f"_sel_{i}"), F.lit(False)), F.col(c)).otherwise(F.lit(0.0)).alias(c)
           for i, c in enumerate(design.features)],
     )
-    return Design(rows.select(*design.rows.columns).persist(), design.features, design.target)
+    return Design(materialize(rows.select(*design.rows.columns), "selected-design"), design.features, design.target)
 
 
 def compare_models(spark: SparkSession, design: Design, out_dir: str, search_forest: bool = True) -> DataFrame:
@@ -72,7 +73,7 @@ def compare_models(spark: SparkSession, design: Design, out_dir: str, search_for
     sinks.write_parquet(ranked, os.path.join(out_dir, "selected_features"))
     selected = mask_unselected(design, ranked)
     scaled = scaling.scaled_design(selected)
-    scaled = Design(scaled.rows.persist(), scaled.features, scaled.target)
+    scaled = Design(materialize(scaled.rows, "scaled-design"), scaled.features, scaled.target)
     ols = linear.predict(scaled, linear.fit_ols(scaled)).where(F.col("split") == "test").select(
         "entity_code", F.lit("mlr").alias("model"), "period", "split", "actual", "predicted"
     )

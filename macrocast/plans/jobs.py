@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrocast.config import CORE_SERIES, checkpoint_root
+from macrocast.config import CORE_SERIES, checkpoint_root, materialize
 from macrocast.functions.dates import calendar_columns, cyclical_month, iso_date, month_label
 from macrocast.operators import fill, outliers, profile, splits, windows
 from macrocast.plans import features, report
@@ -395,10 +395,10 @@ FX_TARGET = "FX_RATE"
 
 
 def _persisted(design):
-    """Keep a design's rows in memory: every model pass re-reads them, and they are one row per market-month."""
+    """Write a design's rows once: every model pass re-reads them (one row per market-month)."""
     from macrocast.models.design import Design
 
-    return Design(design.rows.persist(), design.features, design.target)
+    return Design(materialize(design.rows, "design"), design.features, design.target)
 
 
 def index_design(spark: SparkSession, data_dir: str, test_share: float = 0.2):
@@ -446,7 +446,7 @@ def score_history(spark: SparkSession, data_dir: str, alpha: float = 0.1, out_di
 def lasso_cv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cross-validated lasso per market; the fitted coefficients are kept for later scoring."""
     d = index_design(spark, data_dir)
-    models = _linear.fit_lasso_cv(d).persist()
+    models = materialize(_linear.fit_lasso_cv(d), "lasso-cv-models")
     _persist.save_models(d, models, output_dir(spark, "lasso_cv_model", out_dir, data_dir))
     return _linear.predict(d, models)
 

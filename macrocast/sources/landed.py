@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from macrocast.config import materialize
 from macrocast.functions.dates import parse_date
 from macrocast.operators.resample import fill_month_span
 
@@ -90,8 +91,8 @@ def detect_monthly(lines: DataFrame) -> DataFrame:
 def ingest_landed_series(files: DataFrame) -> DataFrame:
     """Dated series per market: monthly series pass through, others become month-end last values."""
     keys = ["entity_code", "series"]
-    # The parsed lines feed four aggregations and two joins; keep them instead of re-parsing each time.
-    lines = landed_lines(files).persist()
+    # The parsed lines feed four aggregations and two joins; write them once instead of re-parsing each time.
+    lines = materialize(landed_lines(files), "landed-lines")
     verdicts = detect_monthly(lines).select(*keys, "is_monthly")
     tagged = lines.join(verdicts, keys)
     monthly = tagged.where(F.col("is_monthly")).select(*keys, "date", "value", F.lit(False).alias("resampled"))
