@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrocast.llm import bpe
+from macrocast.llm import bpe, pii, quality
 from macrocast.sources.tables import read_table
 
 # Documents of more tokens than this don't fit one training sequence.
@@ -34,3 +34,28 @@ def encode_decode(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length, repetition and prose-likeness of every document, and whether it is worth training on."""
+    docs = quality.judged(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", "quality.*")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data: counts by kind and the spans as ``kind:start:end``."""
+    docs = read_table(spark, data_dir, "documents")
+    found = docs.select("doc_id", pii.personal_data(docs).alias("found"))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def of(kind: str):
+        return F.size(F.filter("found", lambda s: s.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(of, pii.ALWAYS),
+        F.sha2(listed(F.filter("found", lambda s: s.kind.isin(pii.ALWAYS))), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
