@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrocast.llm import bpe, pii, quality
+from macrocast.config import scratch_path
+from macrocast.llm import bpe, decontamination, language, pii, quality, token_store, warc
 from macrocast.sources.tables import read_table
 
 # Documents of more tokens than this don't fit one training sequence.
@@ -59,3 +60,52 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(F.filter("found", lambda s: s.kind.isin(pii.ALWAYS))), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"),
     )
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document; a fifth of the documents is held out from training for evaluation."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
+    model = language.train(docs.filter(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.identify(docs, model).alias("found"))
+    return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
+
+
+def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as WARC files, storing equal payloads once, and list the captures read back from them."""
+    pages = read_table(spark, data_dir, "pages")
+    path = scratch_path(spark, "archives")
+    warc.write_archives(pages, path)
+    index = warc.read_index(pages, path)
+    key = pages.schema["page_id"].dataType
+    return index.select(
+        F.col("page_id").cast(key).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast(key).alias("refers_to"),
+        "url_key",
+        "captured_at",
+    )
+
+
+def token_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the token ids of all documents in order, compressed, and list each document's place and checksum."""
+    stored = token_store.store(read_table(spark, data_dir, "documents"))
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document are passages of benchmark items, and of which items."""
+    found = decontamination.contamination(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    )
+    names = F.array_join(F.sort_array(F.col("items").cast("array<string>")), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(names, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
