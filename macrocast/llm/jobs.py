@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrocast.config import scratch_path
-from macrocast.llm import bpe, decontamination, language, near_duplicates, pii, quality, token_store, warc
+from macrocast.llm import bpe, decontamination, language, line_templates, near_duplicates, pii, quality, token_store, warc
 from macrocast.sources.tables import read_table
 
 # Documents of more tokens than this don't fit one training sequence.
@@ -115,3 +115,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near-duplicates of every document, and whether it is the one of its group to keep."""
     found = near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"), size=2)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that recur across documents, and how many were dropped."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_templates.drop_boilerplate(docs, into="n_dropped").select("doc_id", "n_dropped", "text")
