@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from macrocast.config import materialize
 from macrocast.llm.texts import sized
 
 # Leading words that choose the leaf, besides the number of words.
@@ -39,7 +40,7 @@ def boilerplate(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     # Most leaves hold one text's line; only leaves that several texts reach are looked at word by word.
     shared = lines.groupBy("leaf", "text").agg(F.lit(1).alias("one")).groupBy("leaf").count()
     shared = sized(shared.filter(F.col("count") >= MIN_TEXTS).select("leaf"), "line-leaves")
-    lines = lines.join(shared, "leaf")
+    lines = materialize(lines.join(shared, "leaf"), "line-shared")
     frequent = lines.groupBy("leaf", "line").count().groupBy("leaf")
     frequent = sized(frequent.agg(F.max_by("line", F.struct("count", "line")).alias("common")), "line-templates")
     lines = lines.join(frequent, "leaf")
