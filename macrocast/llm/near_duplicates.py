@@ -31,6 +31,8 @@ NODE_SIZE = 48
 DEPTH = 3
 # Pairs whose sketches suggest a similarity this far below the threshold aren't confirmed (over 4 deviations).
 SLACK = 0.25
+# Above the threshold by this much, a pair is as good as linked.
+CERTAIN = 0.08
 
 _random = np.random.default_rng(11)
 _FACTORS = _random.integers(1, 1 << 32, MINWISE, np.uint64).astype("u4") | np.uint32(1)
@@ -112,14 +114,17 @@ def _branches(sets: DataFrame, depth: int) -> DataFrame:
 
 
 def _pairs_of(nodes: DataFrame, least: float) -> DataFrame:
-    """Pairs of each small node's documents whose sketches suggest a similarity of ``least`` or more."""
-    members = nodes.groupBy("node").agg(F.collect_list(F.struct("doc", "sketch1", "sketch2")).alias("members"))
+    """Pairs of each small node's documents whose sketches suggest a similarity of ``least`` or more.
+
+    Two documents that are both ``sure`` to be linked otherwise need no pair.
+    """
+    members = nodes.groupBy("node").agg(F.collect_list(F.struct("doc", "sketch1", "sketch2", "sure")).alias("members"))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column(0)
             ends = np.append(lists.offsets.to_numpy()[:-1], lists.offsets.to_numpy()[-1])
-            doc, *sketch = (column.to_numpy() for column in lists.values.flatten())
+            doc, *sketch, sure = (column.to_numpy(zero_copy_only=False) for column in lists.values.flatten())
             found = []
             for size in np.unique(np.diff(ends)):
                 start = ends[:-1][np.diff(ends) == size]
@@ -127,8 +132,8 @@ def _pairs_of(nodes: DataFrame, least: float) -> DataFrame:
                     a, b = start + i, start + j
                     differ = sum(np.bitwise_count((s[a] ^ s[b]).view("u8")).astype(int) for s in sketch)
                     alike = 1 - 2 * differ / MINWISE
-                    a, b, alike = a[alike >= least], b[alike >= least], alike[alike >= least]
-                    found.append((np.maximum(doc[a], doc[b]), np.minimum(doc[a], doc[b]), alike))
+                    kept = (alike >= least) & ~(sure[a] & sure[b])
+                    found.append((np.maximum(doc[a], doc[b])[kept], np.minimum(doc[a], doc[b])[kept], alike[kept]))
             if found:
                 columns = [pa.array(np.concatenate(column)) for column in zip(*found)]
                 yield pa.RecordBatch.from_arrays(columns, ["a", "b", "alike"])
@@ -136,28 +141,40 @@ def _pairs_of(nodes: DataFrame, least: float) -> DataFrame:
     return members.select("members").mapInArrow(compared, "a long, b long, alike double")
 
 
-def candidates(sets: DataFrame, least: float) -> DataFrame:
-    """Distinct candidate pairs (a > b) with their estimated similarity."""
+def _with_first(nodes: DataFrame, large: DataFrame) -> DataFrame:
+    """Members of large nodes with their estimated similarity to the node's first document."""
+    members = nodes.join(large, "node")
+    first = members.groupBy("node").agg(F.min(F.struct("doc", "sketch1", "sketch2")).alias("first"))
+    differ = F.expr("bit_count(sketch1 ^ first.sketch1) + bit_count(sketch2 ^ first.sketch2)")
+    alike = (1 - 2 * differ / MINWISE).alias("alike")
+    return members.join(sized(first, "near-first"), "node").select(*members.columns, F.col("first.doc").alias("b"), alike)
+
+
+def candidates(sets: DataFrame, least: float, sure: float) -> DataFrame:
+    """Distinct candidate pairs (a > b) with their estimated similarity.
+
+    A large node may be one group of similar documents, which no branching would part. Those similar to its first
+    document are paired with it. If that similarity is below ``sure``, they also meet other members in small random
+    blocks, anew in every tree. Only the rest of the node branches again.
+    """
     nodes, found = materialize(_branches(sets.select("doc", "minwise"), 0), "near-nodes"), []
     for depth in range(DEPTH + 1):
         sizes = nodes.groupBy("node").count().filter("count > 1")
         small = nodes.join(sizes.filter(F.col("count") <= NODE_SIZE).select("node"), "node")
-        found.append(materialize(_pairs_of(small, least), "near-pairs"))
+        found.append(materialize(_pairs_of(small.withColumn("sure", F.lit(False)), least), "near-pairs"))
         large = sized(sizes.filter(F.col("count") > NODE_SIZE), "near-large")
-        rest = nodes.join(large, "node")
         if large.isEmpty():
             break
+        members = materialize(_with_first(nodes, large), "near-members")
+        group = members if depth == DEPTH else members.filter(F.col("alike") >= least)
+        found.append(group.filter((F.col("alike") >= least) & (F.col("doc") > F.col("b"))).selectExpr("doc AS a", "b", "alike"))
+        block = F.pmod(F.xxhash64("node", "doc"), F.ceil(F.col("count") * 2 / NODE_SIZE))
+        blocks = group.withColumn("node", F.xxhash64("node", block)).withColumn("sure", F.col("alike") >= sure)
+        found.append(materialize(_pairs_of(blocks, least), "near-pairs"))
+        rest = members.filter(F.col("alike") < least).select("doc", "node")
         if depth < DEPTH:
-            rest = rest.select("doc", "node").join(sets.select("doc", "minwise"), "doc").select("doc", "minwise", "node")
+            rest = rest.join(sets.select("doc", "minwise"), "doc").select("doc", "minwise", "node")
             nodes = materialize(_branches(rest, depth + 1), "near-nodes")
-        else:
-            # Documents that no shingles tell apart: all meet the node's first one, and each other in blocks.
-            first = nodes.join(large, "node").groupBy("node").agg(F.min("doc").alias("b"))
-            found.append(rest.join(sized(first, "near-first"), "node").filter("doc > b").selectExpr(
-                "doc AS a", "b", "1D AS alike"
-            ))
-            block = F.pmod(F.xxhash64("node", "doc"), F.ceil(F.col("count") * 2 / NODE_SIZE))
-            found.append(_pairs_of(rest.withColumn("node", F.xxhash64("node", block)), least))
     pairs = found[0]
     for more in found[1:]:
         pairs = pairs.unionAll(more)
@@ -218,7 +235,7 @@ def near_duplicates(
         F.min("key").alias("doc"), F.any_value("minwise").alias("minwise")
     )
     alike = materialize(alike, "near-distinct")
-    pairs = materialize(candidates(alike, percent / 100 - SLACK), "near-candidates")
+    pairs = materialize(candidates(alike, percent / 100 - SLACK, percent / 100 + CERTAIN), "near-candidates")
     best = pairs.groupBy("a").agg(F.max_by("b", F.struct("alike", -F.col("b"))).alias("b"))
     links = materialize(confirmed(best, docs, key, text, size, percent), "near-best")
     known = components(links)
