@@ -27,7 +27,7 @@ from macrocast.llm.texts import prepare, vocabulary
 # Contractions, then letters, digits or other signs with the space before them, then white space.
 WORDS = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-KEPT_PIECES = 600_000
+KEPT_PIECES = 300_000
 LONGEST_KEPT = 64
 
 
@@ -77,8 +77,8 @@ class BytePairs:
         back = {letter: byte for byte, letter in letters.items()}
         self.strings = {i: bytes(back[letter] for letter in word) for word, i in ids.items()}
         self.strings |= {i: word.encode() for word, i in self.special.items()}
-        word_count = lru_cache(100_000)(lambda word: len(word.encode()) - self.merge(word)[1])
-        word_ids = lru_cache(100_000)(lambda word: np.array(self.merge(word)[0], "<i4").tobytes())
+        word_count = lru_cache(50_000)(lambda word: len(word.encode()) - self.merge(word)[1])
+        word_ids = lru_cache(50_000)(lambda word: np.array(self.merge(word)[0], "<i4").tobytes())
         self._counts = _Pieces(lambda piece: sum(map(word_count, WORDS.findall(piece))))
         self._ids = _Pieces(lambda piece: b"".join(map(word_ids, WORDS.findall(piece))))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from macrocast.config import materialize, ship_package
 
 # A batch of texts that goes to a Python worker holds at most this much, however long the texts are.
-BATCH_BYTES = "16m"
+BATCH_BYTES = "4m"
 
 # A table is sent whole to every executor only when it has been counted and holds no more rows than this.
 BROADCAST_ROWS = 200_000

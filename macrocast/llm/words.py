@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-GROUP_BYTES = 1 << 20
+GROUP_BYTES = 1 << 18
 
 SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 # Lower-case form of each byte: only A to Z change.
