@@ -183,7 +183,8 @@ def candidates(sets: DataFrame, least: float, sure: float) -> DataFrame:
 
 def confirmed(pairs: DataFrame, docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets have ``percent`` or more of their union in common."""
-    involved = sized(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "near-involved")
+    involved = pairs.select(F.col("a").alias("doc")).distinct().union(pairs.select("b").distinct()).distinct()
+    involved = sized(involved, "near-involved")
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
