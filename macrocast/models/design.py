@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macrocast.operators.splits import chronological_split
+from macrocast.operators.splits import chronological_split, train_rows
 
 KEYS = ["entity_code"]
 
@@ -31,9 +31,8 @@ def make_design(table: DataFrame, target: str, test_share: float = 0.2, exclude:
     """Label a feature table chronologically and cast every feature and the target to double."""
     feats = feature_names(table, target, exclude)
     labelled = chronological_split(table, KEYS, test_share)
-    n_train = F.floor(F.col("n").cast("double") * F.lit(1.0 - test_share)).cast("int")
     rows = labelled.select(
-        *KEYS, "period", "split", "row_no", "n", n_train.alias("n_train"),
+        *KEYS, "period", "split", "row_no", "n", train_rows("n", test_share).alias("n_train"),
         *[F.col(c).cast("double").alias(c) for c in feats],
         F.col(target).cast("double").alias(target),
     )

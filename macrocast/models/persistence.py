@@ -3,8 +3,8 @@
 A saved model is a Parquet table ``(entity_code, position, feature, coef)``
 whose position 0 is the intercept and whose other rows list the features in
 fitting order. Scoring a reloaded model is a distributed join of the long
-feature rows with the coefficients; a saved feature the table no longer has
-fails the job instead of being dropped.
+feature rows with the coefficients. A market without a saved model, or whose
+feature list differs from the table's, is an error.
 """
 
 from __future__ import annotations
@@ -26,24 +26,25 @@ def load_models(spark: SparkSession, path: str) -> DataFrame:
 
 def score_saved(rows: DataFrame, feature_cols: list[str], saved: DataFrame) -> DataFrame:
     """Score ``rows`` (``entity_code, period, <features>``) with saved coefficient tables."""
+    names = F.sort_array(F.collect_list("feature"))
+    lists = saved.where(F.col("feature") != INTERCEPT).groupBy(*KEYS).agg(names.alias("features"))
+    wanted = F.array(*map(F.lit, sorted(feature_cols)))
+    differing = rows.select(*KEYS).distinct().join(lists, KEYS, "left").where(~F.col("features").eqNullSafe(wanted)).take(5)
+    if differing:
+        markets = ", ".join(str(row[0]) for row in differing)
+        raise ValueError(f"no saved model with the table's features for {markets}")
     long = rows.unpivot([*KEYS, "period"], feature_cols, "feature", "value")
     coefs = saved.where(F.col("feature") != INTERCEPT)
-    expected = coefs.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("_expected"))
     intercept = saved.where(F.col("feature") == INTERCEPT).select(*KEYS, F.col("coef").alias("_b0"))
     terms = (
         long.join(coefs, [*KEYS, "feature"])
         .groupBy(*KEYS, "period")
-        .agg(F.sum(F.col("coef") * F.col("value")).alias("_dot"), F.count(F.lit(1)).alias("_matched"))
+        .agg(F.sum(F.col("coef") * F.col("value")).alias("_dot"))
     )
     scored = (
         rows.select(*KEYS, "period")
         .join(intercept, KEYS)
-        .join(expected, KEYS, "left")
         .join(terms, [*KEYS, "period"], "left")
-        .withColumn("_matched", F.coalesce("_matched", F.lit(0)))
-        .withColumn("_expected", F.coalesce("_expected", F.lit(0)))
     )
-    check = F.when(
-        F.col("_matched") == F.col("_expected"), F.col("_b0") + F.coalesce("_dot", F.lit(0.0))
-    ).otherwise(F.raise_error(F.concat(F.lit("saved feature list does not match the table for "), F.col("entity_code"))))
-    return scored.select(*KEYS, "period", check.cast("double").alias("predicted"))
+    predicted = F.col("_b0") + F.coalesce("_dot", F.lit(0.0))
+    return scored.select(*KEYS, "period", predicted.cast("double").alias("predicted"))

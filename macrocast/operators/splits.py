@@ -7,7 +7,9 @@ entity's row count, so no further sort is needed once rows are numbered.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -20,6 +22,11 @@ def number_rows(df: DataFrame, keys: list[str], order: str = "period") -> DataFr
     )
 
 
+def train_rows(n: str, test_share: float) -> Column:
+    """``floor((1 - test_share) n)`` in decimals, so that 90 rows at share 0.3 give 63."""
+    return F.floor(F.col(n) * F.lit(1 - Decimal(str(test_share)))).cast("int")
+
+
 def chronological_split(df: DataFrame, keys: list[str], test_share: float = 0.2) -> DataFrame:
     """Label rows ``train`` (the first ``floor((1 - test_share) n)``) or ``test``.
 
@@ -27,9 +34,8 @@ def chronological_split(df: DataFrame, keys: list[str], test_share: float = 0.2)
     :func:`split_report` for the list.
     """
     numbered = number_rows(df, keys)
-    n_train = F.floor(F.col("n").cast("double") * F.lit(1.0 - test_share)).cast("int")
     return (
-        numbered.withColumn("n_train", n_train)
+        numbered.withColumn("n_train", train_rows("n", test_share))
         .where((F.col("n_train") > 0) & (F.col("n_train") < F.col("n")))
         .withColumn("split", F.when(F.col("row_no") <= F.col("n_train"), "train").otherwise("test"))
         .drop("n_train")
@@ -38,11 +44,10 @@ def chronological_split(df: DataFrame, keys: list[str], test_share: float = 0.2)
 
 def split_report(df: DataFrame, keys: list[str], test_share: float = 0.2) -> DataFrame:
     """Keys whose train or test side would be empty, with their row counts."""
-    n_train = F.floor(F.col("n").cast("double") * F.lit(1.0 - test_share)).cast("int")
     return (
         df.groupBy(*keys)
         .agg(F.count(F.lit(1)).cast("int").alias("n"))
-        .withColumn("n_train", n_train)
+        .withColumn("n_train", train_rows("n", test_share))
         .withColumn("n_test", F.col("n") - F.col("n_train"))
         .where((F.col("n_train") == 0) | (F.col("n_test") == 0))
     )

@@ -229,18 +229,15 @@ def ingest_quote_series(spark: SparkSession, data_dir: str, start: str | None =
 def series_history_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """History verdict per quoted ticker and per statistical payload.
 
-    With ``strict`` the query fails at run time when any verdict is not ok.
+    With ``strict`` any verdict that is not ok raises an error before a result is returned.
     """
     out = quotes.quote_history_verdicts(read_table(spark, data_dir, "quotes")).unionByName(
         sdmx.sdmx_history_verdicts(read_table(spark, data_dir, "sdmx_payloads"))
     )
     if strict:
-        out = out.withColumn(
-            "verdict",
-            F.when(F.col("verdict") == "ok", F.col("verdict")).otherwise(
-                F.raise_error(F.concat(F.lit("history check failed for "), F.col("source_key")))
-            ),
-        )
+        failed = out.where("verdict != 'ok'").take(5)
+        if failed:
+            raise ValueError(f"history check failed for {', '.join(row.source_key for row in failed)}")
     return out
 
 

@@ -1,23 +1,25 @@
 """Writers of derived tables: Parquet for intermediates, CSV and JSON lines for export.
 
 Every writer replaces earlier output at its target (whole folder, or only the
-partitions present in the new data when ``partition_by`` is given and the
-session uses dynamic partition overwrite) and returns the written data read
-back with an explicit schema.
+partitions present in the new data when ``partition_by`` is given) and returns
+the rows just written with an explicit schema.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from macrocast.config import materialize
+
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    back = df.sparkSession.read.schema(df.schema).parquet(path)
-    return back.select(*df.columns)
+    """Replace the folder, or with ``partition_by`` only the keys that ``df`` holds; return the rows written."""
+    if not partition_by:
+        df.write.mode("overwrite").parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+    rows = materialize(df, "partitioned")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    return rows
 
 
 def write_csv(df: DataFrame, path: str, date_format: str = "yyyy-MM-dd") -> DataFrame:
