@@ -1,47 +1,60 @@
 """Streaming jobs over the quote feed: validation with quarantine, and month-end closes.
 
-The feed delivers quotes in arrival (``received_at``) order and repeats some
-deliveries. Repeats are removed with ``dropDuplicatesWithinWatermark`` on
-``quote_id`` (copies share their arrival time, so the watermark bounds the
-de-duplication state). Outputs go to file sinks, which commit each
-micro-batch exactly once together with the checkpoint.
+The feed repeats some deliveries; copies of a quote share their ``quote_id`` and arrival time. Every micro-batch
+drops the quotes that earlier batches stored for the same span of arrival, so no quote is lost however late or out
+of order files land. A batch writes to folders of its own number: after a stop it is written again, not twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from macrocast.config import ship_package
+from macrocast.config import materialize
 
 QUOTE_SCHEMA = (
     "quote_id bigint, ticker string, ts timestamp_ntz, close double, volume bigint, venue string, "
     "received_at timestamp"
 )
-STATUS_SCHEMA = "quote_id bigint, ticker string, ts timestamp_ntz, close double, status string"
-CLOSE_SCHEMA = "ticker string, period date, close double, n_quotes bigint"
-CLOSE_STATE_SCHEMA = "best_ts timestamp_ntz, best_id bigint, best_close double, n bigint, cutoff timestamp"
-LATE_SCHEMA = "quote_id bigint, ticker string, ts timestamp_ntz, close double, received_at timestamp, period date"
+STORED_SCHEMA = (
+    "quote_id bigint, ticker string, ts timestamp_ntz, close double, received_at timestamp, status string, batch bigint"
+)
+PARTIAL_SCHEMA = (
+    "ticker string, period date, best struct<ts:timestamp_ntz,quote_id:bigint,close:double>, n_quotes bigint, "
+    "n_late bigint, batch bigint"
+)
+CLOSE_SCHEMA = "ticker string, period date, close double, n_quotes bigint, batch bigint"
 
 
-def quote_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None,
-                 dedupe_delay: str = "1 hour") -> DataFrame:
-    reader = spark.readStream.schema(QUOTE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return (
-        reader.parquet(source_dir)
-        .withWatermark("received_at", dedupe_delay)
-        .dropDuplicatesWithinWatermark(["quote_id"])
-    )
+def _table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table with one folder for each batch; created empty when missing."""
+    columns = spark.createDataFrame([], schema).drop("batch")
+    columns.write.mode("ignore").parquet(f"{path}/batch=-1")
+    return spark.read.schema(schema).parquet(path)
+
+
+def _write(rows: DataFrame, path: str, batch: int) -> None:
+    rows.write.mode("overwrite").parquet(f"{path}/batch={batch}")
 
 
-def _run(query) -> None:
-    query.awaitTermination()
+def _fresh(quotes: DataFrame, batch: int, *stored: DataFrame) -> DataFrame:
+    """Distinct quotes of a batch that no other batch has stored."""
+    first, last = quotes.agg(F.min("received_at"), F.max("received_at")).first()
+    fresh = quotes.dropDuplicates(["quote_id"])
+    for table in stored:
+        before = table.where((F.col("batch") != batch) & F.col("received_at").between(F.lit(first), F.lit(last)))
+        fresh = fresh.join(before.select("quote_id"), "quote_id", "left_anti")
+    return materialize(fresh, "fresh-quotes")
+
+
+def _run(spark: SparkSession, source_dir: str, checkpoint_dir: str, files: int | None, step: Callable) -> None:
+    reader = spark.readStream.schema(QUOTE_SCHEMA)
+    if files:
+        reader = reader.option("maxFilesPerTrigger", files)
+    writer = reader.parquet(source_dir).writeStream.foreachBatch(step).trigger(availableNow=True)
+    writer.option("checkpointLocation", checkpoint_dir).start().awaitTermination()
 
 
 def stream_quote_quarantine(
@@ -57,74 +70,48 @@ def stream_quote_quarantine(
 
     Status is the first that applies of ``null_close``, ``bad_close`` (close <=
     0), ``unknown_ticker`` (exact ticker absent from ``instruments``), else
-    ``ok``. The instrument list is a static side of a stream-static join.
-    Returns the union of both tables.
+    ``ok``. Returns the union of both tables.
     """
     known = instruments.select("ticker").distinct().withColumn("_known", F.lit(True))
-    checked = (
-        quote_stream(spark, source_dir, max_files_per_trigger)
-        .join(known, "ticker", "left")
-        .select(
-            "quote_id", "ticker", "ts", "close",
-            F.when(F.col("close").isNull(), "null_close")
-            .when(F.col("close") <= 0, "bad_close")
-            .when(F.col("_known").isNull(), "unknown_ticker")
-            .otherwise("ok")
-            .alias("status"),
-        )
+    status = (
+        F.when(F.col("close").isNull(), "null_close")
+        .when(F.col("close") <= 0, "bad_close")
+        .when(F.col("_known").isNull(), "unknown_ticker")
+        .otherwise("ok")
     )
-    for name, cond, target in (
-        ("clean", F.col("status") == "ok", clean_dir),
-        ("quarantine", F.col("status") != "ok", quarantine_dir),
-    ):
-        q = (
-            checked.where(cond)
-            .writeStream.format("parquet")
-            .option("path", target)
-            .option("checkpointLocation", f"{checkpoint_dir}/{name}")
-            .trigger(availableNow=True)
-            .start()
-        )
-        _run(q)
-    clean = spark.read.schema(STATUS_SCHEMA).parquet(clean_dir)
-    quarantined = spark.read.schema(STATUS_SCHEMA).parquet(quarantine_dir)
-    return clean.unionByName(quarantined)
+
+    def tables() -> list[DataFrame]:
+        return [_table(spark, path, STORED_SCHEMA) for path in (clean_dir, quarantine_dir)]
+
+    def step(quotes: DataFrame, batch: int) -> None:
+        columns = ["quote_id", "ticker", "ts", "close", "received_at"]
+        fresh = _fresh(quotes.select(*columns), batch, *tables()).join(known, "ticker", "left")
+        fresh = fresh.select(*columns, status.alias("status"))
+        _write(fresh.where("status = 'ok'"), clean_dir, batch)
+        _write(fresh.where("status != 'ok'"), quarantine_dir, batch)
+
+    _run(spark, source_dir, checkpoint_dir, max_files_per_trigger, step)
+    clean, quarantined = tables()
+    return clean.unionByName(quarantined).select("quote_id", "ticker", "ts", "close", "status")
 
 
 def _month_cutoff(period: F.Column) -> F.Column:
     """00:00 UTC on the 8th day of the month after ``period``: quotes received later are late."""
-    return F.to_utc_timestamp(F.date_add(F.add_months(period, 1), 7).cast("timestamp"), "UTC")
-
-
-def _close_month(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the latest non-null close and the count of a (ticker, month); emit it when the month closes."""
-    ticker, period = key
-    if state.hasTimedOut:
-        best_ts, best_id, best_close, n, _cutoff = state.get
-        state.remove()
-        yield pd.DataFrame([{"ticker": ticker, "period": period, "close": best_close, "n_quotes": int(n)}])
-        return
-    if state.exists:
-        best_ts, best_id, best_close, n, cutoff = state.get
-    else:
-        best_ts, best_id, best_close, n, cutoff = None, None, None, 0, None
-    for pdf in pdfs:
-        n += len(pdf)
-        if cutoff is None and len(pdf):
-            cutoff = pdf["cutoff"].iloc[0]
-        valid = pdf[pdf["close"].notna()]
-        if len(valid):
-            top = valid.sort_values(["ts", "quote_id"]).iloc[-1]
-            if best_ts is None or (top["ts"], top["quote_id"]) > (best_ts, best_id):
-                best_ts, best_id, best_close = top["ts"], int(top["quote_id"]), float(top["close"])
-    state.update((best_ts, best_id, best_close, n, cutoff))
-    state.setTimeoutTimestamp(int(pd.Timestamp(cutoff).timestamp() * 1000))
-    yield pd.DataFrame(columns=["ticker", "period", "close", "n_quotes"])
+    days = F.datediff(F.date_add(F.add_months(period, 1), 7), F.lit("1970-01-01").cast("date"))
+    return F.timestamp_seconds(days.cast("bigint") * 86400)
+
+
+def _months(partials: DataFrame) -> DataFrame:
+    """Close and counts of each ticker and month over all batches."""
+    return partials.groupBy("ticker", "period").agg(
+        F.max("best").alias("best"), F.sum("n_quotes").alias("n_quotes"), F.sum("n_late").alias("n_late")
+    ).select("ticker", "period", F.col("best.close").alias("close"), "n_quotes", "n_late")
 
 
 def stream_monthly_close(
     spark: SparkSession,
     source_dir: str,
+    work_dir: str,
     closes_dir: str,
     late_dir: str,
     checkpoint_dir: str,
@@ -133,49 +120,33 @@ def stream_monthly_close(
     """Month-end closes per ticker from the quote stream.
 
     A quote belongs to the month of its ``ts`` and is on time when received
-    before 00:00 UTC on the 8th of the following month. On-time quotes feed a
-    per-(ticker, month) state (latest ``ts`` with a non-null close, ties by
-    larger ``quote_id``, and a count) whose event-time timeout is that cutoff:
-    once the arrival watermark passes it, the month is emitted exactly once
-    and its state dropped. Late quotes go to a side table. Returns the closes
-    with the late counts of the side table.
+    before 00:00 UTC on the 8th of the following month. ``work_dir`` keeps the
+    ids of quotes seen and, for each batch, the best quote and the counts of
+    every month it touches. A month goes to ``closes_dir`` once quotes from
+    after its cutoff have arrived; late quotes go to ``late_dir``. Returns all
+    months with any quote, open ones with what has arrived so far.
     """
-    ship_package(spark)
-    tagged = quote_stream(spark, source_dir, max_files_per_trigger).withColumn(
-        "period", F.trunc(F.col("ts").cast("date"), "month")
-    ).withColumn("cutoff", _month_cutoff(F.col("period")))
-    on_time = tagged.where(F.col("received_at") < F.col("cutoff"))
-    late = tagged.where(F.col("received_at") >= F.col("cutoff")).select(
-        "quote_id", "ticker", "ts", "close", "received_at", "period"
-    )
-    closes = on_time.select("ticker", "period", "ts", "quote_id", "close", "cutoff", "received_at").groupBy(
-        "ticker", "period"
-    ).applyInPandasWithState(
-        _close_month, CLOSE_SCHEMA, CLOSE_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    for name, df, target in (("closes", closes, closes_dir), ("late", late, late_dir)):
-        q = (
-            df.writeStream.format("parquet")
-            .option("path", target)
-            .option("checkpointLocation", f"{checkpoint_dir}/{name}")
-            .outputMode("append")
-            .trigger(availableNow=True)
-            .start()
+    seen_dir, partial_dir = f"{work_dir}/seen", f"{work_dir}/partials"
+    late_schema = STORED_SCHEMA.replace("status string", "period date")
+
+    def step(quotes: DataFrame, batch: int) -> None:
+        columns = ["quote_id", "ticker", "ts", "close", "received_at"]
+        fresh = _fresh(quotes.select(*columns), batch, _table(spark, seen_dir, "quote_id bigint, received_at timestamp, batch bigint"))
+        tagged = fresh.withColumn("period", F.trunc(F.col("ts").cast("date"), "month"))
+        on_time = F.col("received_at") < _month_cutoff(F.col("period"))
+        best = F.when(on_time & F.col("close").isNotNull(), F.struct("ts", "quote_id", "close"))
+        partials = tagged.groupBy("ticker", "period").agg(
+            F.max(best).alias("best"), F.count_if(on_time).alias("n_quotes"), F.count_if(~on_time).alias("n_late")
         )
-        _run(q)
-    return monthly_close_table(spark, closes_dir, late_dir)
-
-
-def monthly_close_table(spark: SparkSession, closes_dir: str, late_dir: str) -> DataFrame:
-    """Emitted closes joined with the late counts per (ticker, month)."""
-    closes = spark.read.schema(CLOSE_SCHEMA).parquet(closes_dir)
-    late = (
-        spark.read.schema(LATE_SCHEMA).parquet(late_dir)
-        .groupBy("ticker", "period")
-        .agg(F.count_distinct("quote_id").cast("bigint").alias("n_late"))
-    )
-    return closes.join(late, ["ticker", "period"], "full").select(
-        "ticker", "period", "close",
-        F.coalesce("n_quotes", F.lit(0)).cast("bigint").alias("n_quotes"),
-        F.coalesce("n_late", F.lit(0)).cast("bigint").alias("n_late"),
-    )
+        _table(spark, partial_dir, PARTIAL_SCHEMA)
+        _write(partials, partial_dir, batch)
+        _table(spark, late_dir, late_schema)
+        _write(tagged.where(~on_time).select(*columns, "period"), late_dir, batch)
+        newest = quotes.agg(F.max("received_at")).first()[0]
+        emitted = _table(spark, closes_dir, CLOSE_SCHEMA).where(F.col("batch") != batch).select("ticker", "period")
+        closed = _months(_table(spark, partial_dir, PARTIAL_SCHEMA)).where(_month_cutoff(F.col("period")) <= F.lit(newest))
+        _write(closed.drop("n_late").join(emitted, ["ticker", "period"], "left_anti"), closes_dir, batch)
+        _write(fresh.select("quote_id", "received_at"), seen_dir, batch)
+
+    _run(spark, source_dir, checkpoint_dir, max_files_per_trigger, step)
+    return _months(_table(spark, partial_dir, PARTIAL_SCHEMA))
