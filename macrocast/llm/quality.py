@@ -23,7 +23,7 @@ MAX_REPEATED = 0.5
 # Shares of character classes in ordinary prose: lower case, accented letters and digits; upper case; white space;
 # punctuation; symbols.
 PROSE = [0.80, 0.025, 0.150, 0.024, 0.001]
-MAX_CHARACTER_DISTANCE = 0.135
+MAX_CHARACTER_DISTANCE = 0.165
 
 # Shares of the most common words in ordinary prose.
 COMMON = {
