@@ -1,6 +1,6 @@
 """Alignment of long monthly series into a wide panel (one column per series).
 
-The N-way time join of the original application is expressed as one grouped
+The join of many series on time is expressed as one grouped
 aggregation on ``(entity_code, period)``: a conditional aggregate per series
 plus a presence count. That is a single shuffle whatever the number of series,
 and it needs no join ordering.

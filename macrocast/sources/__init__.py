@@ -1,6 +1,6 @@
 """Readers of the raw stores and writers of derived tables.
 
-Network downloads of the original application are re-aimed as Spark jobs over
+Nothing is downloaded here: the sources are Spark jobs over
 landed data: quote feeds, statistical JSON payloads, landed CSV lines and a
 revised observation store.
 """
