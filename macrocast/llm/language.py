@@ -23,6 +23,8 @@ from macrocast.llm.texts import prepare
 # Training texts of each language at most, and how many of them are landmarks.
 TRAINING_TEXTS = 400
 LANDMARKS = 60
+# Landmarks whose n-grams are laid out at once while fitting, which bounds the memory.
+BLOCK = 32
 # The most frequent letters have codes of their own; 0 is for all others, 1 for what isn't a letter.
 LETTERS = 62
 RIDGE = 1e-3
@@ -78,8 +80,9 @@ def fit(texts: list[str], labels: list[str]) -> LanguageModel:
     letters = Counter(c for text in texts for c in text.lower() if c.isalpha())
     alphabet = {ord(c): i + 2 for i, (c, _) in enumerate(sorted(letters.items(), key=lambda x: (-x[1], x[0]))[:LETTERS])}
     languages = sorted(set(labels))
+    n_grams = sum((LETTERS + 2) ** n for n in (1, 2, 3))
     if not languages:
-        return LanguageModel([UNKNOWN], {}, np.zeros((sum((LETTERS + 2) ** n for n in (1, 2, 3)), 1), "f4"))
+        return LanguageModel([UNKNOWN], {}, np.zeros((n_grams, 1), "f4"))
     rows, owner = [], []
     for text, label in zip(texts, labels):
         words = text.split()
@@ -92,16 +95,24 @@ def fit(texts: list[str], labels: list[str]) -> LanguageModel:
         seen[owner[i]] += 1
         if seen[owner[i]] <= LANDMARKS:
             chosen.append(i)
-    presence = np.zeros((len(chosen), sum((LETTERS + 2) ** n for n in (1, 2, 3))), "f4")
-    for k, i in enumerate(chosen):
-        presence[k, rows[i]] = 1 / np.sqrt(len(rows[i]))
-    kernel = np.stack([presence[:, row].sum(axis=1) / np.sqrt(len(row)) for row in rows]).astype("f8")
+    size = np.sqrt([len(row) for row in rows])
+    kernel = np.empty((len(rows), len(chosen)))
+    for first in range(0, len(chosen), BLOCK):
+        block = chosen[first : first + BLOCK]
+        presence = np.zeros((n_grams, len(block)), "f4")
+        for k, i in enumerate(block):
+            presence[rows[i], k] = 1 / size[i]
+        for i, row in enumerate(rows):
+            kernel[i, first : first + len(block)] = presence[row].sum(axis=0) / size[i]
     share = np.bincount(owner, minlength=len(languages))
     weight = 1 / share[owner]  # languages count alike, however many texts they have
     target = np.where(np.arange(len(languages)) == np.array(owner)[:, None], 1.0, -1.0)
     left = kernel.T @ (kernel * weight[:, None]) + RIDGE * (kernel[chosen] + 1e-6 * np.eye(len(chosen)))
     solved = np.linalg.solve(left, kernel.T @ (target * weight[:, None]))
-    return LanguageModel(languages, alphabet, (presence.T @ solved).astype("f4"))
+    weights = np.zeros((n_grams, len(languages)), "f4")
+    for i, coefficients in zip(chosen, solved):
+        weights[rows[i]] += (coefficients / size[i]).astype("f4")
+    return LanguageModel(languages, alphabet, weights)
 
 
 def train(docs: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id") -> LanguageModel:
