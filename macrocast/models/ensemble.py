@@ -10,8 +10,6 @@ row is scored by the meta-model applied to the refitted bases.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +30,7 @@ def _tree_groups(rows: DataFrame, k: int):
     score_rows = rows.select("*", folds).where(
         (F.col("fold") == -1) | ((F.col("split") == "train") & (F.col("fold") == F.col("block")))
     )
-    grp = F.concat_ws("|", F.col("entity_code"), F.col("fold").cast("string"))
-    return train_rows.withColumn("grp", grp), score_rows.withColumn("grp", grp)
+    return train_rows, score_rows
 
 
 def stacked_ensemble(
@@ -45,8 +42,8 @@ def stacked_ensemble(
     boosting=None,
 ) -> DataFrame:
     """Rows ``(entity_code, period, split, actual, predicted, <base>_oof, <base>_full...)``."""
-    forest = forest or (lambda: trees.random_forest(num_trees=100, max_depth=None, min_leaf=1))
-    boosting = boosting or (lambda: trees.gradient_boosting(stages=100, max_depth=3, rate=0.1))
+    forest = forest or trees.random_forest(num_trees=100, max_depth=None, min_leaf=1)
+    boosting = boosting or trees.gradient_boosting(stages=100, max_depth=3, rate=0.1)
     block = F.when(F.col("split") == "train", blocked_fold_column("row_no", "n_train", k)).otherwise(F.lit(-1))
     rows = materialize(design.rows.withColumn("block", block), "stack-rows")
     d = Design(rows, design.features, design.target)
@@ -64,16 +61,11 @@ def stacked_ensemble(
 
     train_rows, score_rows = _tree_groups(rows, k)
 
-    def family(make):
-        return trees.fit_predict_groups(
-            train_rows, score_rows, "grp", design.features, design.target, lambda _g: make(),
-            keep=[*KEYS, "period", "fold"],
+    for name, model in (("random_forest", forest), ("gradient_boosting", boosting)):
+        out = trees.fit_predict_groups(
+            train_rows, score_rows, [*KEYS, "fold"], design.features, design.target, model, keep=[*KEYS, "period", "fold"]
         )
-
-    # Both tree families are fitted at the same time; each is itself a pool of concurrent fits.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        outputs = list(pool.map(family, (forest, boosting)))
-    for name, out in zip(("random_forest", "gradient_boosting"), outputs):
+        out = materialize(out, "stack-trees")
         oof = out.where(F.col("fold") >= 0).select(*KEYS, "period", F.col("predicted").alias(f"{name}_oof"))
         full = out.where(F.col("fold") == -1).select(*KEYS, "period", F.col("predicted").alias(f"{name}_full"))
         preds = preds.join(oof, [*KEYS, "period"], "left").join(full, [*KEYS, "period"], "left")

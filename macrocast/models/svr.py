@@ -1,38 +1,27 @@
-"""Linear epsilon-insensitive support vector regression, fitted by distributed Newton passes.
+"""Linear epsilon-insensitive support vector regression, one model per group of rows.
 
 The model minimises ``1/2 |w|^2 + C * sum max(0, |y - w'x - b| - eps)`` with a
 free intercept. The loss is smoothed (quadratic within ``mu`` of the tube
 edge, so the smoothed objective is within ``C n mu / 2`` of the true one) and
-``mu`` shrinks every iteration towards a floor far below the data scale;
-iterations stop once ``mu`` is at the floor and the objective of every model
-has stopped changing.
+solved by Newton steps while ``mu`` shrinks towards a floor far below the data
+scale. An exact finish then solves the optimality conditions for the rows on
+the tube edge.
 
-Each iteration is one pass over the training rows: for the current
-parameters and Newton direction of every model it evaluates the smoothed
-objective, gradient and Hessian at a fixed ladder of step lengths, summed per
-model with partial sums inside each task. A small per-model step then picks
-the best step length (``t = 0`` included, so the objective never rises) and
-computes the next Newton direction. Many models (markets, hyper-parameter
-candidates, folds) are fitted in the same passes. Parameters are written to
-the shared checkpoint folder every iteration, which keeps plans short and
-lets a lost executor be recovered from the last iteration.
+Each group is fitted in one task: it holds one market's months (or one fold of
+them), so it stays small, and one job fits all markets, candidates and folds.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from macrocast.config import scratch_path, ship_package
+from macrocast.models.trees import by_group
 
 STEPS = np.array([0.0] + [2.0 ** -k for k in range(0, 40)])
-# Step lengths at which the Hessian is also summed; a step between them uses the nearest one.
-HESSIAN_STEPS = np.array([0.0, 0.25, 0.5, 1.0])
 
 
 def _loss_parts(r, eps, mu):
@@ -48,24 +37,55 @@ def _loss_parts(r, eps, mu):
     return loss, d1, d2, exact
 
 
-def _params_schema(keys_schema: list[T.StructField]) -> T.StructType:
-    return T.StructType(
-        [
-            *keys_schema,
-            T.StructField("C", T.DoubleType()),
-            T.StructField("eps", T.DoubleType()),
-            T.StructField("mu", T.DoubleType()),
-            T.StructField("mu_min", T.DoubleType()),
-            T.StructField("y_scale", T.DoubleType()),
-            T.StructField("n", T.DoubleType()),
-            T.StructField("w", T.ArrayType(T.DoubleType())),
-            T.StructField("b", T.DoubleType()),
-            T.StructField("dw", T.ArrayType(T.DoubleType())),
-            T.StructField("db", T.DoubleType()),
-            T.StructField("objective", T.DoubleType()),
-            T.StructField("delta", T.DoubleType()),
-        ]
-    )
+def _objective(z, y, v, c, eps) -> float:
+    """Exact objective of the weights and intercept ``v``."""
+    return 0.5 * v[:-1] @ v[:-1] + c * np.maximum(np.abs(y - z @ v) - eps, 0).sum()
+
+
+def _newton(z, y, c, eps, iterations, shrink, floor, tol):
+    """Weights and intercept near the minimum, and the last smoothing level."""
+    n, q = z.shape
+    scale = y.std() + 1.0
+    mu, v = scale, np.append(np.zeros(q - 1), y.mean())
+    last, settled = np.inf, 0
+    own = np.append(np.ones(q - 1), 0.0)  # the intercept isn't penalised
+    for _ in range(iterations):
+        r = y - z @ v
+        _, d1, d2, _ = _loss_parts(r, eps, mu)
+        hess = c * (z * d2[:, None]).T @ z + np.diag(own)
+        if hess[-1, -1] <= 1e-12 * c * n / mu:
+            hess[-1, -1] += c * n / scale
+        d = -np.linalg.lstsq(hess, own * v - c * z.T @ d1, rcond=None)[0]
+        tried = v[:-1, None] + d[:-1, None] * STEPS
+        loss, *_ = _loss_parts(r[:, None] - (z @ d)[:, None] * STEPS, eps, mu)
+        values = 0.5 * (tried**2).sum(axis=0) + c * loss.sum(axis=0)
+        best = int(np.argmin(values))
+        v = v + STEPS[best] * d
+        now = _objective(z, y, v, c, eps)
+        at_floor = mu <= floor * scale
+        settled = settled + 1 if at_floor and abs(last - now) <= tol * max(abs(now), 1e-300) else 0
+        if settled >= 2:
+            break
+        last = now
+        # A smaller smoothing level once this one is solved.
+        if STEPS[best] >= 0.5 or values[0] - values[best] < 1e-12 * max(abs(values[0]), 1e-300):
+            mu = max(mu * shrink, floor * scale)
+    return v, mu
+
+
+def _finish(z, y, v, c, eps, near):
+    """Solve the optimality conditions with the rows within ``near`` of the tube edge exactly on it."""
+    r = y - z @ v
+    beyond = np.abs(r) - eps
+    outside, edge = beyond > near, np.abs(beyond) <= near
+    q, m = z.shape[1], int(edge.sum())
+    a = np.zeros((q + m, q + m))
+    a[: q - 1, : q - 1] = np.eye(q - 1)
+    a[:q, q:] = -z[edge].T
+    a[q:, :q] = z[edge]
+    pull = c * (np.sign(r[outside])[:, None] * z[outside]).sum(axis=0)
+    found = np.linalg.lstsq(a, np.append(pull, y[edge] - np.sign(r[edge]) * eps), rcond=None)[0][:q]
+    return min(v, found, key=lambda w: _objective(z, y, w, c, eps))
 
 
 def fit_linear_svr(
@@ -74,7 +94,7 @@ def fit_linear_svr(
     features: list[str],
     target: str,
     settings: DataFrame,
-    iterations: int = 80,
+    iterations: int = 400,
     shrink: float = 0.1,
     floor: float = 1e-8,
     tol: float = 1e-11,
@@ -85,279 +105,25 @@ def fit_linear_svr(
     ``settings`` holds ``keys``, ``C`` and ``eps`` per model. Returns
     ``keys, C, eps, n, w, b, objective`` (exact objective at the solution).
     """
-    spark = rows.sparkSession
-    ship_package(spark)
-    store = _IterationStore(spark, scratch_path(spark, "svr-params"))
-    p = len(features)
-    q = p + 1
-    nt = len(STEPS)
-    # Every pass re-reads the training rows: keep them, hash-partitioned by model so each model's rows
-    # (bounded by its months) sit together and a pass runs one task per core.
-    data = (
-        rows.select(*keys, *[F.col(c).cast("double").alias(c) for c in features], F.col(target).cast("double").alias("_y"))
-        .repartition(spark.sparkContext.defaultParallelism, *keys)
-        .persist()
-    )
-    stats = data.groupBy(*keys).agg(
-        F.count(F.lit(1)).cast("double").alias("n"),
-        F.avg("_y").alias("_ybar"),
-        F.coalesce(F.stddev_pop("_y"), F.lit(0.0)).alias("_ysd"),
-    )
-    zeros = F.array_repeat(F.lit(0.0), p)
-    params = settings.join(stats, keys).select(
-        *keys,
-        F.col("C").cast("double").alias("C"),
-        F.col("eps").cast("double").alias("eps"),
-        (F.col("_ysd") + F.lit(1.0)).alias("mu"),
-        (F.lit(floor) * (F.col("_ysd") + F.lit(1.0))).alias("mu_min"),
-        (F.col("_ysd") + F.lit(1.0)).alias("y_scale"),
-        "n",
-        zeros.alias("w"),
-        F.col("_ybar").alias("b"),
-        zeros.alias("dw"),
-        F.lit(0.0).alias("db"),
-        F.lit(None).cast("double").alias("objective"),
-        F.lit(None).cast("double").alias("delta"),
-    )
-    params = store.save(params)
-    key_fields = [data.schema[k] for k in keys]
-    pschema = _params_schema(key_fields)
-    sums_schema = T.StructType([*key_fields, T.StructField("v", T.ArrayType(T.DoubleType()))])
-    nh = len(HESSIAN_STEPS)
-    width = nt * (2 + q) + nh * q * q
-
-    def partial(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            out = []
-            for key, g in pdf.groupby(keys, sort=False, dropna=False):
-                x = g[features].to_numpy(float)
-                y = g["_y"].to_numpy(float)
-                first = g.iloc[0]
-                w, dw = np.asarray(first["w"], float), np.asarray(first["dw"], float)
-                b, db = float(first["b"]), float(first["db"])
-                c, eps, mu = float(first["C"]), float(first["eps"]), float(first["mu"])
-                z = np.hstack([x, np.ones((len(y), 1))])
-                r0 = y - x @ w - b
-                dr = x @ dw + db
-                vec = np.empty(width)
-                for i, t in enumerate(STEPS):
-                    loss, d1, _d2, exact = _loss_parts(r0 - t * dr, eps, mu)
-                    base = i * (2 + q)
-                    vec[base] = c * loss.sum()
-                    vec[base + 1] = c * exact.sum()
-                    vec[base + 2 : base + 2 + q] = -c * (z.T @ d1)
-                for j, t in enumerate(HESSIAN_STEPS):
-                    _loss, _d1, d2, _exact = _loss_parts(r0 - t * dr, eps, mu)
-                    base = nt * (2 + q) + j * q * q
-                    vec[base : base + q * q] = (c * (z * d2[:, None]).T @ z).ravel()
-                key = key if isinstance(key, tuple) else (key,)
-                out.append((*key, vec.tolist()))
-            yield pd.DataFrame(out, columns=[*keys, "v"])
-
-    def step(batches):
-        for pdf in batches:
-            out = []
-            for rec in pdf.to_dict("records"):
-                v = np.asarray(rec["v"], float)
-                w, dw = np.asarray(rec["w"], float), np.asarray(rec["dw"], float)
-                b, db = float(rec["b"]), float(rec["db"])
-                head = v[: nt * (2 + q)].reshape(nt, 2 + q)
-                vals = np.array([0.5 * (w + t * dw) @ (w + t * dw) + head[i, 0] for i, t in enumerate(STEPS)])
-                best = int(np.argmin(vals))
-                t = STEPS[best]
-                w, b = w + t * dw, b + t * db
-                exact = 0.5 * w @ w + head[best, 1]
-                grad = head[best, 2:].copy()
-                grad[:p] += w
-                near = int(np.argmin(np.abs(HESSIAN_STEPS - t)))
-                base = nt * (2 + q) + near * q * q
-                hess = v[base : base + q * q].reshape(q, q).copy()
-                hess[np.arange(p), np.arange(p)] += 1.0
-                if hess[p, p] <= 1e-12 * rec["C"] * rec["n"] / rec["mu"]:
-                    hess[p, p] += rec["C"] * rec["n"] / rec["y_scale"]
-                try:
-                    d = -np.linalg.solve(hess, grad)
-                except np.linalg.LinAlgError:
-                    d = -np.linalg.lstsq(hess, grad, rcond=None)[0]
-                prev = rec["objective"]
-                delta = abs(prev - exact) / max(abs(exact), 1e-300) if prev is not None and prev == prev else None
-                # Path following: a smaller smoothing level once this one is solved (a near-full Newton
-                # step was accepted, or the smoothed objective stopped falling).
-                gain = (vals[0] - vals[best]) / max(abs(vals[0]), 1e-300)
-                mu = rec["mu"] * shrink if (t >= 0.5 or gain < 1e-12) else rec["mu"]
-                rec.update(
-                    w=w.tolist(), b=float(b), dw=d[:p].tolist(), db=float(d[p]),
-                    mu=float(max(mu, rec["mu_min"])), objective=float(exact), delta=delta,
-                )
-                rec.pop("v")
-                out.append(rec)
-            yield pd.DataFrame(out, columns=[f.name for f in pschema.fields])
-
-    settled = 0
-    for _ in range(iterations):
-        joined = data.join(params, keys)
-        sums = (
-            joined.mapInPandas(partial, sums_schema)
-            .groupBy(*keys)
-            .agg(vector_to_array(Summarizer.sum(array_to_vector("v"))).alias("v"))
-        )
-        params = store.save(sums.join(params, keys).mapInPandas(step, pschema))
-        # Convergence test: one row of two numbers, whatever the number of models.
-        status = params.agg(
-            F.max(F.coalesce("delta", F.lit(1.0))).alias("delta"),
-            F.max(F.col("mu") / F.col("mu_min")).alias("mu_ratio"),
-        ).first()
-        at_floor = status["mu_ratio"] is None or status["mu_ratio"] <= 1.0 + 1e-9
-        settled = settled + 1 if at_floor and (status["delta"] or 0.0) <= tol else 0
-        if settled >= 2:
-            break
-    # Two exact finishes: the second starts from the first's solution, whose edge set is sharper.
-    for _ in range(2):
-        params = _polish(spark, data, params, keys, features, store)
-    data.unpersist()
-    return params.select(*keys, "C", "eps", F.col("n").cast("bigint").alias("n"), "w", "b", "objective")
-
-
-def _polish(spark, data: DataFrame, params: DataFrame, keys: list[str], features: list[str], store) -> DataFrame:
-    """Exact finish: solve the optimality conditions for the rows on the tube edge.
-
-    At the optimum, rows outside the tube carry ``alpha = C sign(r)``, rows
-    inside carry 0, and rows on the edge (``|r| = eps``) carry a free
-    ``alpha`` with ``w = sum alpha x`` and ``sum alpha = 0``. The smoothed
-    solution identifies the three sets; one pass sums the outside rows' terms
-    and returns the few edge rows, a small linear system per model gives the
-    exact ``(w, b)``, and a second pass keeps it only where it lowers the
-    exact objective.
-    """
-    p = len(features)
-    q = p + 1
-    key_fields = [data.schema[k] for k in keys]
-    part_schema = T.StructType(
-        [*key_fields, T.StructField("kind", T.StringType()), T.StructField("v", T.ArrayType(T.DoubleType()))]
-    )
-
-    def classify(batches):
-        for pdf in batches:
-            out = []
-            for key, g in pdf.groupby(keys, sort=False, dropna=False):
-                key = key if isinstance(key, tuple) else (key,)
-                first = g.iloc[0]
-                x = g[features].to_numpy(float)
-                y = g["_y"].to_numpy(float)
-                w, b = np.asarray(first["w"], float), float(first["b"])
-                c, eps, tau = float(first["C"]), float(first["eps"]), 100.0 * float(first["mu_min"])
-                r = y - x @ w - b
-                a = np.abs(r) - eps
-                s = np.sign(r)
-                outside = a > tau
-                z = np.hstack([x, np.ones((len(y), 1))])
-                out.append((*key, "sum", (c * (s[outside, None] * z[outside]).sum(axis=0)).tolist()))
-                for i in np.flatnonzero(np.abs(a) <= tau):
-                    out.append((*key, "edge", [*x[i].tolist(), float(y[i]), float(s[i] if s[i] != 0 else 1.0)]))
-            yield pd.DataFrame(out, columns=[*keys, "kind", "v"])
-
-    parts = data.join(params, keys).mapInPandas(classify, part_schema)
-    sums = (
-        parts.where(F.col("kind") == "sum")
-        .groupBy(*keys)
-        .agg(vector_to_array(Summarizer.sum(array_to_vector("v"))).alias("v"))
-        .withColumn("kind", F.lit("sum"))
-    )
-    pieces = sums.unionByName(parts.where(F.col("kind") == "edge").select(*keys, "v", "kind"))
-    cand_schema = T.StructType(
-        [*key_fields, T.StructField("w2", T.ArrayType(T.DoubleType())), T.StructField("b2", T.DoubleType())]
-    )
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        row = pdf.iloc[0]
-        total = pdf[pdf["kind"] == "sum"]["v"]
-        g_out = np.asarray(total.iloc[0], float) if len(total) else np.zeros(q)
-        edge = np.array([np.asarray(v, float) for v in pdf[pdf["kind"] == "edge"]["v"]]).reshape(-1, q + 1)
-        m = len(edge)
-        xm, ym, sm = edge[:, :p], edge[:, p], edge[:, p + 1]
-        eps = float(pdf["eps"].iloc[0])
-        a = np.zeros((q + m, q + m))
-        rhs = np.zeros(q + m)
-        a[:p, :p] = np.eye(p)
-        a[:p, q:] = -xm.T
-        a[p, q:] = -1.0
-        rhs[:p] = g_out[:p]
-        rhs[p] = g_out[p]
-        a[q:, :p] = xm
-        a[q:, p] = 1.0
-        rhs[q:] = ym - sm * eps
-        try:
-            sol = np.linalg.lstsq(a, rhs, rcond=None)[0]
-        except np.linalg.LinAlgError:
-            return pd.DataFrame([], columns=[f.name for f in cand_schema.fields])
-        return pd.DataFrame([[*[row[k] for k in keys], sol[:p].tolist(), float(sol[p])]],
-                            columns=[f.name for f in cand_schema.fields])
-
-    with_eps = pieces.join(params.select(*keys, "eps"), keys)
-    candidates = with_eps.groupBy(*keys).applyInPandas(solve, cand_schema)
-
-    def exact(batches):
-        for pdf in batches:
-            out = []
-            for key, g in pdf.groupby(keys, sort=False, dropna=False):
-                key = key if isinstance(key, tuple) else (key,)
-                first = g.iloc[0]
-                x = g[features].to_numpy(float)
-                y = g["_y"].to_numpy(float)
-                w2 = np.asarray(first["w2"], float)
-                loss = np.maximum(np.abs(y - x @ w2 - float(first["b2"])) - float(first["eps"]), 0.0).sum()
-                out.append((*key, [float(first["C"]) * loss]))
-            yield pd.DataFrame(out, columns=[*keys, "v"])
-
-    sum_schema = T.StructType([*key_fields, T.StructField("v", T.ArrayType(T.DoubleType()))])
-    scored = (
-        data.join(params.select(*keys, "C", "eps"), keys)
-        .join(candidates, keys)
-        .mapInPandas(exact, sum_schema)
-        .groupBy(*keys)
-        .agg(F.sum(F.col("v")[0]).alias("_loss"))
-        .join(candidates, keys)
-    )
-    half_norm = F.aggregate("w2", F.lit(0.0), lambda acc, x: acc + x * x) * F.lit(0.5)
-    scored = scored.withColumn("_obj2", half_norm + F.col("_loss"))
-    better = F.col("_obj2").isNotNull() & (F.col("_obj2") < F.col("objective"))
-    merged = params.join(scored.select(*keys, "w2", "b2", "_obj2"), keys, "left").select(
-        *[
-            F.when(better, F.col("w2")).otherwise(F.col("w")).alias("w") if c == "w"
-            else F.when(better, F.col("b2")).otherwise(F.col("b")).alias("b") if c == "b"
-            else F.when(better, F.col("_obj2")).otherwise(F.col("objective")).alias("objective") if c == "objective"
-            else F.col(c)
-            for c in params.columns
-        ]
-    )
-    return store.save(merged)
-
-
-class _IterationStore:
-    """Parameters of successive iterations as Parquet folders below one private scratch folder.
-
-    Writing each iteration cuts the lineage (one job, no recomputation) and
-    lets a restarted job resume from stored parameters; folders of earlier
-    iterations, made by this store, are removed as soon as the next one exists.
-    """
-
-    def __init__(self, spark, root: str):
-        self.spark, self.root, self.k = spark, root, 0
-
-    def save(self, df: DataFrame) -> DataFrame:
-        path = f"{self.root}/iter-{self.k:04d}"
-        df.write.mode("overwrite").parquet(path)
-        if self.k > 0:
-            self._remove(f"{self.root}/iter-{self.k - 1:04d}")
-        self.k += 1
-        return self.spark.read.schema(df.schema).parquet(path)
-
-    def _remove(self, path: str) -> None:
-        jvm = self.spark.sparkContext._jvm
-        hp = jvm.org.apache.hadoop.fs.Path(path)
-        hp.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hp, True)
+    data = rows.select(*keys, *[F.col(c).cast("double").alias(c) for c in features], F.col(target).cast("double").alias("_y"))
+    limits = [F.col("C").cast("double").alias("_c"), F.col("eps").cast("double").alias("_eps")]
+    data = data.join(settings.select(*keys, *limits), keys)
+    number, weights = T.DoubleType(), T.ArrayType(T.DoubleType())
+    results = {"C": number, "eps": number, "n": T.LongType(), "w": weights, "b": number, "objective": number}
+    schema = T.StructType([*(data.schema[k] for k in keys), *(T.StructField(*field) for field in results.items())])
+
+    def fitted(group: pd.DataFrame) -> pd.DataFrame:
+        first = group.iloc[0]
+        c, eps, y = float(first["_c"]), float(first["_eps"]), group["_y"].to_numpy(float)
+        z = np.column_stack([group[features].to_numpy(float), np.ones(len(y))])
+        v, mu = _newton(z, y, c, eps, iterations, shrink, floor, tol)
+        # The second finish starts from the first one's solution, whose edge set is sharper.
+        for _ in range(2):
+            v = _finish(z, y, v, c, eps, 100 * mu)
+        found = [c, eps, len(y), v[:-1].tolist(), float(v[-1]), float(_objective(z, y, v, c, eps))]
+        return pd.DataFrame([[*(first[k] for k in keys), *found]], columns=schema.names)
+
+    return by_group(data, keys).applyInPandas(fitted, schema)
 
 
 def svr_predict(rows: DataFrame, models: DataFrame, keys: list[str], features: list[str]) -> DataFrame:

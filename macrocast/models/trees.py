@@ -1,100 +1,198 @@
-"""Tree ensembles per model group with MLlib.
-
-MLlib fits one model per DataFrame, so per-market (and per-fold, per
-candidate) models are separate fits over a cached, assembled training table,
-submitted concurrently from a thread pool so the scheduler runs them side by
-side. Each group's predictions are written to its own folder under one
-scratch table and read back as a single DataFrame, which keeps the plan the
-same size whatever the number of groups. The group list is the only thing
-collected to the driver: one short string per model.
-
-MLlib differs from single-machine tree libraries: it bins features
-(``maxBins``), caps depth at 30 (an unbounded depth maps to 30), has no
-minimum-split-size parameter, and starts boosting from the first tree rather
-than the mean. Settings that differ only in those respects collapse to one
-candidate.
+"""Regression forests and gradient boosting, one model per group of rows.
+
+Spark deals the groups (a market's months, or one fold of them) over the cluster and each task fits the models of its
+groups, so one job fits them all, however many markets there are. A group holds monthly rows of one market only and
+stays small.
+
+All trees of a forest grow together, one level at a time. Every split is exact: all features and all cuts between
+different values are tried. A forest with fewer trees, a smaller depth or a larger minimum split size is a part of the
+full one, so a search grows each forest once and reads the others from it.
 """
 
 from __future__ import annotations
 
-import os
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from macrocast.config import ship_package
+
+# Trees that grow together; bounds the memory of a level.
+TOGETHER = 50
 
-from macrocast.config import scratch_path
+# Fits the first two arguments (features, target) and predicts the rows of the third.
+Model = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
-MAX_DEPTH = 30
-MAX_BINS = 64
 
+@dataclass
+class Trees:
+    """Nodes of several trees; the first ones are the roots. A leaf has feature -1."""
 
-def random_forest(num_trees: int = 50, max_depth: int | None = 10, min_leaf: int = 4, seed: int = 42):
-    return RandomForestRegressor(
-        numTrees=num_trees,
-        maxDepth=MAX_DEPTH if max_depth is None else min(max_depth, MAX_DEPTH),
-        minInstancesPerNode=min_leaf,
-        featureSubsetStrategy="all",
-        subsamplingRate=1.0,
-        bootstrap=True,
-        maxBins=MAX_BINS,
-        seed=seed,
-    )
+    roots: int
+    feature: np.ndarray
+    cut: np.ndarray
+    left: np.ndarray  # the right child follows the left one
+    value: np.ndarray
+    rows: np.ndarray
 
+    def predict(self, x: np.ndarray, max_depth: int | None = None, min_split: int = 2) -> np.ndarray:
+        """Prediction of each tree (row) for each row of ``x`` (column), as if grown with these limits."""
+        node = np.repeat(np.arange(self.roots)[:, None], len(x), axis=1)
+        inner = (self.feature >= 0) & (self.rows >= min_split)
+        depth = 0
+        while inner[node].any() and (max_depth is None or depth < max_depth):
+            right = x[np.arange(len(x)), self.feature[node]] > self.cut[node]
+            node = np.where(inner[node], self.left[node] + right, node)
+            depth += 1
+        return self.value[node]
 
-def gradient_boosting(stages: int = 100, max_depth: int = 3, rate: float = 0.1, seed: int = 42):
-    return GBTRegressor(
-        maxIter=stages,
-        maxDepth=max_depth,
-        stepSize=rate,
-        lossType="squared",
-        featureSubsetStrategy="all",
-        subsamplingRate=1.0,
-        maxBins=MAX_BINS,
-        seed=seed,
-    )
+
+def grow(x: np.ndarray, y: np.ndarray, weights: np.ndarray, min_leaf: int = 1, max_depth: int | None = None) -> Trees:
+    """Grow one tree for each row of ``weights``, which says how often the tree draws each row of ``x``.
+
+    Sizes of nodes and leaves count different rows, not repeated draws.
+    """
+    values = [np.unique(column, return_inverse=True) for column in x.T]
+    rank = np.array([place for _, place in values]).reshape(x.shape[1], len(x))
+    node, row = np.nonzero(weights)
+    weight, base = weights[node, row].astype(float), y.mean()
+    target = y - base
+    parts, total, depth = [], 0, 0
+    while True:
+        n = int(node.max()) + 1
+        count = np.bincount(node, minlength=n)
+        sums = np.bincount(node, weight * target[row], n)
+        sizes = np.bincount(node, weight, n)
+        feature, cut, left = np.full(n, -1), np.zeros(n), np.zeros(n, int)
+        parts.append((feature, cut, left, base + sums / sizes, count))
+        total += n
+        low, high = np.full(n, np.inf), np.full(n, -np.inf)
+        np.minimum.at(low, node, target[row])
+        np.maximum.at(high, node, target[row])
+        open_ = (count >= max(2, 2 * min_leaf)) & (high > low)
+        kept = open_[node]
+        if depth == max_depth or not kept.any() or not len(rank):
+            break
+        node, row, weight = node[kept], row[kept], weight[kept]
+        ids, at = np.unique(node, return_inverse=True)
+        best, place, lower, upper = _best_cuts(rank, at, row, weight, target, min_leaf)
+        split = np.flatnonzero(best > 0)
+        if not len(split):
+            break
+        for i in split:
+            different, a, b = values[place[i]][0], lower[i], upper[i]
+            middle = different[a] / 2 + different[b] / 2
+            cut[ids[i]] = middle if different[a] <= middle < different[b] else different[a]
+        feature[ids[split]] = place[split]
+        child = np.full(len(ids), -1)
+        child[split] = 2 * np.arange(len(split))
+        left[ids[split]] = total + child[split]
+        kept = child[at] >= 0
+        at, row, weight = at[kept], row[kept], weight[kept]
+        node = child[at] + (rank[place[at], row] > lower[at])
+        depth += 1
+    return Trees(len(weights), *(np.concatenate(part) for part in zip(*parts)))
+
+
+def _best_cuts(rank, node, row, weight, target, min_leaf):
+    """For each node the gain of its best cut (0 without one), its feature and the ranks on both sides of it."""
+    order = np.argsort(node * (rank.max() + 1) + rank[:, row], axis=1)
+    own = np.sort(node)
+    starts = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+    ends = np.append(starts[1:], len(own)) - 1
+    ranks = np.take_along_axis(rank[:, row], order, axis=1)
+
+    def running(values):
+        """Sum up to each place within its node, and the sum of the whole node."""
+        up_to = np.cumsum(values[order], axis=1)
+        before = np.where(starts > 0, up_to[:, starts - 1], 0)
+        return up_to - before[:, own], (up_to[:, ends] - before)[:, own]
+
+    size, all_size = running(weight)
+    total, all_total = running(weight * target[row])
+    seen = np.arange(len(own)) - starts[own] + 1
+    allowed = (seen >= min_leaf) & (ends[own] - starts[own] + 1 - seen >= min_leaf)
+    allowed = allowed[:-1] & (own[1:] == own[:-1]) & (ranks[:, 1:] != ranks[:, :-1])
+    gain = np.zeros(size.shape)
+    rest = np.where(allowed, all_size[:, :-1] - size[:, :-1], 1)
+    apart = total[:, :-1] / size[:, :-1] - (all_total - total)[:, :-1] / rest
+    gain[:, :-1] = np.where(allowed, size[:, :-1] * rest / all_size[:, :-1] * apart**2, 0)
+    by_feature = np.maximum.reduceat(gain, starts, axis=1)
+    feature = by_feature.argmax(axis=0)
+    best = by_feature.max(axis=0)
+    hits = np.flatnonzero(gain[feature[own], np.arange(len(own))] == best[own])
+    first = hits[np.unique(own[hits], return_index=True)[1]]
+    return best, feature, ranks[feature, first], ranks[feature, np.minimum(first + 1, len(own) - 1)]
+
+
+def forest(x: np.ndarray, y: np.ndarray, num_trees: int, min_leaf: int, max_depth: int | None = None, seed: int = 42):
+    """Trees grown on as many rows as there are, drawn with repetition; a list of blocks of ``Trees``."""
+    draws = np.random.default_rng(seed).multinomial(len(y), np.full(len(y), 1 / len(y)), size=num_trees)
+    return [grow(x, y, draws[i : i + TOGETHER], min_leaf, max_depth) for i in range(0, num_trees, TOGETHER)]
+
+
+def forest_predictions(grown: list[Trees], x: np.ndarray, max_depth: int | None = None, min_split: int = 2) -> np.ndarray:
+    """Prediction of each tree of a forest for each row of ``x``."""
+    return np.concatenate([trees.predict(x, max_depth, min_split) for trees in grown])
+
+
+def random_forest(
+    num_trees: int = 50, max_depth: int | None = 10, min_leaf: int = 4, min_split: int = 2, seed: int = 42
+) -> Model:
+    """Mean of trees grown on random draws of the rows."""
+
+    def model(x, y, new):
+        return forest_predictions(forest(x, y, num_trees, min_leaf, max_depth, seed), new, max_depth, min_split).mean(axis=0)
+
+    return model
+
+
+def gradient_boosting(stages: int = 100, max_depth: int = 3, rate: float = 0.1) -> Model:
+    """Starts from the mean; each stage adds a small tree fitted to what is left (squared loss)."""
+
+    def model(x, y, new):
+        fitted, found = np.full(len(y), y.mean()), np.full(len(new), y.mean())
+        for _ in range(stages):
+            tree = grow(x, y - fitted, np.ones((1, len(y)), int), max_depth=max_depth)
+            fitted += rate * tree.predict(x)[0]
+            found += rate * tree.predict(new)[0]
+        return found
+
+    return model
+
+
+def by_group(rows: DataFrame, group: list[str]):
+    """Group rows for model fits. These are small tables but much work, so their partitions must not be merged."""
+    spark = rows.sparkSession
+    ship_package(spark)
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    return rows.repartition(parts, *group).groupBy(*group)
 
 
 def fit_predict_groups(
-    train: DataFrame,
-    score: DataFrame,
-    group: str,
-    features: list[str],
-    target: str,
-    estimator_for,
-    keep: list[str],
-    max_parallel: int | None = None,
+    train: DataFrame, score: DataFrame, group: list[str], features: list[str], target: str, model: Model, keep: list[str]
 ) -> DataFrame:
-    """Fit ``estimator_for(group_value)`` on each group's training rows and score that group's rows.
+    """Fit ``model`` on each group's training rows and predict that group's ``score`` rows.
 
-    ``train`` and ``score`` carry the string column ``group``; returns the
-    ``score`` rows' ``keep`` columns with ``group`` and ``predicted``.
+    Both tables hold ``group``, ``period`` and the features. Returns the ``keep`` columns of ``score`` with ``predicted``.
+    Rows of a group without training rows are left out.
     """
-    spark = train.sparkSession
-    # Small per-group fits are bound by job latency, not cores: keep more jobs in flight than cores.
-    max_parallel = max_parallel or max(8, 2 * spark.sparkContext.defaultParallelism)
-    assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="error")
-    tr = assembler.transform(train.select(group, *features, F.col(target).cast("double").alias("label"))).select(
-        group, "features", "label"
-    ).persist()
-    sc = assembler.transform(score.select(group, *keep, *[c for c in features if c not in keep])).select(
-        group, *keep, "features"
-    ).persist()
-    groups = [r[0] for r in tr.select(group).distinct().collect()]
-    out = scratch_path(spark, "tree-predictions")
-
-    def one(i_g):
-        i, g = i_g
-        model = estimator_for(g).fit(tr.where(F.col(group) == g))
-        pred = model.transform(sc.where(F.col(group) == g)).select(group, *keep, F.col("prediction").alias("predicted"))
-        pred.write.mode("overwrite").parquet(os.path.join(out, f"part={i}"))
-
-    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
-        list(pool.map(one, enumerate(groups)))
-    tr.unpersist()
-    sc.unpersist()
-    if not groups:
-        return score.select(group, *keep).withColumn("predicted", F.lit(None).cast("double")).where(F.lit(False))
-    return spark.read.parquet(out).select(group, *keep, "predicted")
+    names = list(dict.fromkeys([*group, "period", *keep, *features]))
+    known = train.select(*dict.fromkeys([*group, "period", *features]), F.col(target).alias("_target"))
+    rows = known.unionByName(score.select(*names, F.lit(True).alias("_scored")), allowMissingColumns=True)
+    schema = T.StructType([*(score.schema[c] for c in keep), T.StructField("predicted", T.DoubleType())])
+
+    def fitted(rows: pd.DataFrame) -> pd.DataFrame:
+        scored = rows["_scored"].notna()
+        known, new = rows[~scored].sort_values("period"), rows[scored]
+        if known.empty or new.empty:
+            return pd.DataFrame(columns=[*keep, "predicted"])
+        found = model(*(part.to_numpy(float) for part in (known[features], known["_target"], new[features])))
+        return new[keep].assign(predicted=found)
+
+    return by_group(rows, group).applyInPandas(fitted, schema)

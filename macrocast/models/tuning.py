@@ -5,16 +5,19 @@ fold trains on all earlier training rows and tests the next block); the best
 candidate per market (ties: the earlier one in grid order) is refitted on all
 training rows. All candidates and folds of all markets are fitted in the same
 passes: for the SVR in the same distributed Newton iterations, for forests in
-one pool of concurrent MLlib fits.
+one job with a task's share of the markets and folds each.
 """
 
 from __future__ import annotations
 
 import itertools
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from macrocast.config import materialize
 from macrocast.models import svr, trees
 from macrocast.models.design import KEYS, Design
 from macrocast.operators.splits import expanding_folds, number_rows
@@ -25,20 +28,21 @@ FOREST_GRID = {"trees": [50, 100, 200], "depth": [None, 10, 20, 30], "split": [2
 SVR_GRID = {"C": [0.1, 1, 10, 100], "eps": [0.01, 0.1, 0.2]}
 
 
-def forest_candidates(grid=FOREST_GRID) -> list[dict]:
-    """Distinct MLlib forest settings of the grid, in grid order.
+def forest_errors(train, test, features: list[str], target: str, grid=FOREST_GRID) -> list[float]:
+    """Mean squared error on ``test`` of every forest of the grid fitted on ``train``, in grid order.
 
-    Depth ``None`` and 30 are the same MLlib setting, and MLlib has no minimum
-    split size, so the 108 grid points reduce to 27 distinct fits.
+    One forest is grown for each leaf size; those with fewer trees, less depth or larger splits are parts of it.
     """
-    seen, out = set(), []
-    for t, d, s, leaf in itertools.product(grid["trees"], grid["depth"], grid["split"], grid["leaf"]):
-        depth = trees.MAX_DEPTH if d is None else min(d, trees.MAX_DEPTH)
-        key = (t, depth, leaf)
-        if key not in seen:
-            seen.add(key)
-            out.append({"cand": len(out), "trees": t, "depth": depth, "leaf": leaf, "split": s})
-    return out
+    x, y, new = (rows[columns].to_numpy(float) for rows, columns in ((train, features), (train, target), (test, features)))
+    grown = {leaf: trees.forest(x, y, max(grid["trees"]), leaf) for leaf in grid["leaf"]}
+    found = {
+        (depth, split, leaf): trees.forest_predictions(grown[leaf], new, depth, split)
+        for depth, split, leaf in itertools.product(grid["depth"], grid["split"], grid["leaf"])
+    }
+    return [
+        float(np.mean((found[depth, split, leaf][:n].mean(axis=0) - test[target].to_numpy(float)) ** 2))
+        for n, depth, split, leaf in itertools.product(*(grid[name] for name in ("trees", "depth", "split", "leaf")))
+    ]
 
 
 def _fold_rows(design: Design, k: int) -> DataFrame:
@@ -59,34 +63,42 @@ def _pick_best(scores: DataFrame) -> DataFrame:
 
 
 def grid_search_forest(spark: SparkSession, design: Design, k: int = 5, grid=FOREST_GRID) -> DataFrame:
-    """Best forest per market by expanding-fold MSE, refitted; returns test predictions with the chosen setting."""
-    cands = forest_candidates(grid)
-    cand_df = spark.createDataFrame([(c["cand"], c["trees"], c["depth"], c["leaf"]) for c in cands],
-                                    "cand int, trees int, depth int, leaf int")
-    by_id = {c["cand"]: c for c in cands}
-    rows = _fold_rows(design, k).withColumn("cand", _each_candidate(len(cands)))
-    grp = F.concat_ws("|", "entity_code", F.col("cand").cast("string"), F.col("fold").cast("string"))
-    rows = rows.withColumn("grp", grp)
-
-    def make(g):
-        c = by_id[int(g.split("|")[1])]
-        return trees.random_forest(num_trees=c["trees"], max_depth=c["depth"], min_leaf=c["leaf"])
+    """Best forest per market by expanding-fold MSE, refitted; returns test predictions with the chosen setting.
 
-    out = trees.fit_predict_groups(
-        rows.where(F.col("role") == "train"), rows.where(F.col("role") == "test"), "grp",
-        design.features, design.target, make, keep=[*KEYS, "period", "cand", "fold", design.target],
-    )
-    fold_mse = out.groupBy(*KEYS, "cand", "fold").agg(F.avg((F.col(design.target) - F.col("predicted")) ** 2).alias("mse"))
-    best = _pick_best(fold_mse.groupBy(*KEYS, "cand").agg(F.avg("mse").alias("cv_mse"))).join(cand_df, "cand")
-    refit_rows = design.rows.join(best.select(*KEYS, "cand"), KEYS).withColumn(
-        "grp", F.concat_ws("|", "entity_code", F.col("cand").cast("string"))
-    )
-    final = trees.fit_predict_groups(
-        refit_rows.where(F.col("split") == "train"), refit_rows.where(F.col("split") == "test"), "grp",
-        design.features, design.target, make, keep=[*KEYS, "period", design.target],
+    An unlimited depth is null.
+    """
+    features, target = design.features, design.target
+    settings = list(itertools.product(*(grid[name] for name in ("trees", "depth", "split", "leaf"))))
+    settings_df = spark.createDataFrame(
+        [(i, *setting) for i, setting in enumerate(settings)], "cand int, trees int, depth int, split_size int, leaf int"
     )
+
+    def searched(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("period")
+        train, test = rows[rows.role == "train"], rows[rows.role == "test"]
+        errors = forest_errors(train, test, features, target, grid) if len(train) and len(test) else []
+        return pd.DataFrame({**{key: rows[key].iloc[0] for key in KEYS}, "cand": range(len(errors)), "mse": errors})
+
+    rows = _fold_rows(design, k).select(*KEYS, "fold", "period", "role", *features, target)
+    keys = ", ".join(f"{key} string" for key in KEYS)
+    fold_mse = trees.by_group(rows, [*KEYS, "fold"]).applyInPandas(searched, f"{keys}, cand int, mse double")
+    scores = fold_mse.groupBy(*KEYS, "cand").agg(F.avg("mse").alias("cv_mse"))
+    best = materialize(_pick_best(scores).join(F.broadcast(settings_df), "cand").drop("cand"), "forest-settings")
+
+    def refitted(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("period")
+        train, test = rows[rows.split == "train"], rows[rows.split == "test"]
+        chosen = rows.iloc[0]
+        depth = None if pd.isna(chosen.depth) else int(chosen.depth)
+        model = trees.random_forest(int(chosen.trees), depth, int(chosen.leaf), int(chosen.split_size))
+        found = model(*(part.to_numpy(float) for part in (train[features], train[target], test[features])))
+        return test[[*KEYS, "period"]].assign(actual=test[target], predicted=found)
+
+    chosen = design.rows.select(*KEYS, "period", "split", *features, target).join(best, KEYS)
+    period = design.rows.schema["period"].dataType.simpleString()
+    final = trees.by_group(chosen, KEYS).applyInPandas(refitted, f"{keys}, period {period}, actual double, predicted double")
     return final.join(best, KEYS).select(
-        *KEYS, "period", F.col(design.target).alias("actual"), "predicted", "trees", "depth", "leaf", "cv_mse"
+        *KEYS, "period", "actual", "predicted", "trees", "depth", F.col("split_size").alias("min_split"), "leaf", "cv_mse"
     )
 
 

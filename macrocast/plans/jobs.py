@@ -487,24 +487,22 @@ def linear_svr(spark: SparkSession, data_dir: str, C: float = 0.1, eps: float =
 # --- trees, stacking and searches ------------------------------------------------
 
 
-
-def _tree_test_predictions(d, make) -> DataFrame:
-    rows = d.rows.withColumn("grp", F.col("entity_code"))
+def _tree_test_predictions(d, model) -> DataFrame:
     out = _trees.fit_predict_groups(
-        rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test"), "grp",
-        d.features, d.target, lambda _g: make(), keep=["entity_code", "period", d.target],
+        d.rows.where(F.col("split") == "train"), d.rows.where(F.col("split") == "test"), ["entity_code"],
+        d.features, d.target, model, keep=["entity_code", "period", d.target],
     )
     return out.select("entity_code", "period", F.col(d.target).alias("actual"), "predicted")
 
 
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random forest per market (50 trees, depth 10, 4 rows per leaf, seed 42): test predictions."""
-    return _tree_test_predictions(index_design(spark, data_dir), lambda: _trees.random_forest(50, 10, 4))
+    return _tree_test_predictions(index_design(spark, data_dir), _trees.random_forest(50, 10, 4))
 
 
 def gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gradient boosting per market (100 stages, depth 3, rate 0.1, squared loss, seed 42): test predictions."""
-    return _tree_test_predictions(index_design(spark, data_dir), lambda: _trees.gradient_boosting(100, 3, 0.1))
+    """Gradient boosting per market (100 stages, depth 3, rate 0.1, squared loss): test predictions."""
+    return _tree_test_predictions(index_design(spark, data_dir), _trees.gradient_boosting(100, 3, 0.1))
 
 
 def stacked_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
