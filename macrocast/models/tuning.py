@@ -3,9 +3,8 @@
 Candidates are scored by the mean squared error over expanding folds (each
 fold trains on all earlier training rows and tests the next block); the best
 candidate per market (ties: the earlier one in grid order) is refitted on all
-training rows. All candidates and folds of all markets are fitted in the same
-passes: for the SVR in the same distributed Newton iterations, for forests in
-one job with a task's share of the markets and folds each.
+training rows. One job fits the candidates and folds of all markets, dealt
+over the cluster by market and fold.
 """
 
 from __future__ import annotations
