@@ -1,9 +1,10 @@
 """Near-duplicate documents by a chosen-path similarity join.
 
 A document is its set of word shingles. In each of many independent trees it goes down a path chosen by minwise
-shingles, which similar documents choose alike. Small nodes are compared exhaustively by bit sketches; larger ones
-branch again by further shingles. Candidates are confirmed on full sets, first the best one of each document, then
-those that still link different groups. Connected documents form a component.
+shingles, which similar documents choose alike. Small nodes are compared exhaustively by bit sketches. A large node is
+mostly one group of similar documents, so its members first meet only one of them; then all pairs that this left in
+different components are compared, in tiles. Candidates are confirmed on full sets, first the best one of each
+document, then those that still link different components. Connected documents form a component.
 
 Documents with equal sets are one from the start, so groups of copies cost no comparisons.
 """
@@ -21,25 +22,23 @@ from macrocast.config import materialize
 from macrocast.llm.texts import prepare, sized
 from macrocast.llm.words import distinct, mix, words
 
-# Minwise shingles of each document. TREES * TOKENS of them choose the first branch, all make up the sketch.
+# Minwise shingles of each document. TREES * TOKENS of them choose the nodes, all make up the sketch.
 # A pair of similarity 0.8 shares a node in a tree with probability 0.8^4 = 0.41, so 24 trees miss 3 in a million.
 MINWISE = 128
 TREES, TOKENS = 24, 4
-# Larger nodes branch again: every document into so many children, by so many further shingles each.
-CHILDREN, CHILD_TOKENS = 4, 3
+# Nodes of more documents are large.
 NODE_SIZE = 48
-DEPTH = 3
+# A tile compares so many documents with as many others.
+TILE = 1024
 # Pairs whose sketches suggest a similarity this far below the threshold aren't confirmed (over 4 deviations).
 SLACK = 0.25
-# Above the threshold by this much, a pair is as good as linked.
-CERTAIN = 0.08
 
 _random = np.random.default_rng(11)
 _FACTORS = _random.integers(1, 1 << 32, MINWISE, np.uint64).astype("u4") | np.uint32(1)
-_CHILD_PLACES = _random.integers(0, MINWISE, (DEPTH, CHILDREN, CHILD_TOKENS))
 
 SETS = "key long, n_shingles long, print1 long, print2 long, minwise binary"
 NODES = "node long, doc long, sketch1 long, sketch2 long"
+PAIRS, PAIR = "a long, b long, alike double", ["a", "b", "alike"]
 
 
 def _minwise(text: np.ndarray, value: np.ndarray, n: int) -> np.ndarray:
@@ -89,8 +88,8 @@ def _path(minwise: np.ndarray, start: np.ndarray) -> np.ndarray:
     return start
 
 
-def _branches(sets: DataFrame, depth: int) -> DataFrame:
-    """Nodes of each document below the roots (depth 0) or below its node of the last step."""
+def _nodes(sets: DataFrame) -> DataFrame:
+    """Node of each document in every tree, with the document's sketch."""
 
     def branched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,86 +98,98 @@ def _branches(sets: DataFrame, depth: int) -> DataFrame:
             doc = batch.column(0).to_numpy()
             minwise = np.frombuffer(b"".join(batch.column(1).to_pylist()), "u4").reshape(-1, MINWISE)
             bits = np.packbits((mix(minwise.astype(np.uint64)) & np.uint64(1)).astype(bool), axis=1).view("i8")
-            if depth == 0:
-                nodes = [
-                    _path(minwise[:, tree * TOKENS :][:, :TOKENS], np.full(len(doc), tree + 1, np.uint64))
-                    for tree in range(TREES)
-                ]
-            else:
-                above = batch.column(2).to_numpy().view(np.uint64)
-                nodes = [_path(minwise[:, places], above + np.uint64(i)) for i, places in enumerate(_CHILD_PLACES[depth - 1])]
-            columns = [np.concatenate(nodes).view("i8"), *(np.tile(c, len(nodes)) for c in (doc, *bits.T))]
+            nodes = [
+                _path(minwise[:, tree * TOKENS :][:, :TOKENS], np.full(len(doc), tree + 1, np.uint64))
+                for tree in range(TREES)
+            ]
+            columns = [np.concatenate(nodes).view("i8"), *(np.tile(c, TREES) for c in (doc, *bits.T))]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["node", "doc", "sketch1", "sketch2"])
 
-    return sets.mapInArrow(branched, NODES)
+    return sets.select("doc", "minwise").mapInArrow(branched, NODES)
 
 
-def _pairs_of(nodes: DataFrame, least: float) -> DataFrame:
-    """Pairs of each small node's documents whose sketches suggest a similarity of ``least`` or more.
+def _alike(sketches: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Estimated similarity of the documents at the places ``a`` and ``b``."""
+    return 1 - 2 * sum(np.bitwise_count((s[a] ^ s[b]).view("u8")).astype(int) for s in sketches) / MINWISE
 
-    Two documents that are both ``sure`` to be linked otherwise need no pair.
-    """
-    members = nodes.groupBy("node").agg(F.collect_list(F.struct("doc", "sketch1", "sketch2", "sure")).alias("members"))
+
+def _pairs_of(nodes: DataFrame, least: float) -> DataFrame:
+    """Pairs of each small node's documents whose sketches suggest a similarity of ``least`` or more."""
+    members = nodes.groupBy("node").agg(F.collect_list(F.struct("doc", "sketch1", "sketch2")).alias("members"))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column(0)
             ends = np.append(lists.offsets.to_numpy()[:-1], lists.offsets.to_numpy()[-1])
-            doc, *sketch, sure = (column.to_numpy(zero_copy_only=False) for column in lists.values.flatten())
+            doc, *sketches = (column.to_numpy() for column in lists.values.flatten())
             found = []
             for size in np.unique(np.diff(ends)):
                 start = ends[:-1][np.diff(ends) == size]
                 for i, j in zip(*np.triu_indices(size, 1)):
                     a, b = start + i, start + j
-                    differ = sum(np.bitwise_count((s[a] ^ s[b]).view("u8")).astype(int) for s in sketch)
-                    alike = 1 - 2 * differ / MINWISE
-                    kept = (alike >= least) & ~(sure[a] & sure[b])
+                    alike = _alike(sketches, a, b)
+                    kept = alike >= least
                     found.append((np.maximum(doc[a], doc[b])[kept], np.minimum(doc[a], doc[b])[kept], alike[kept]))
             if found:
                 columns = [pa.array(np.concatenate(column)) for column in zip(*found)]
-                yield pa.RecordBatch.from_arrays(columns, ["a", "b", "alike"])
+                yield pa.RecordBatch.from_arrays(columns, PAIR)
 
-    return members.select("members").mapInArrow(compared, "a long, b long, alike double")
+    return members.select("members").mapInArrow(compared, PAIRS)
 
 
-def _with_first(nodes: DataFrame, large: DataFrame) -> DataFrame:
-    """Members of large nodes with their estimated similarity to the node's first document."""
-    members = nodes.join(large, "node")
-    first = members.groupBy("node").agg(F.min(F.struct("doc", "sketch1", "sketch2")).alias("first"))
-    differ = F.expr("bit_count(sketch1 ^ first.sketch1) + bit_count(sketch2 ^ first.sketch2)")
-    alike = (1 - 2 * differ / MINWISE).alias("alike")
-    return members.join(sized(first, "near-first"), "node").select(*members.columns, F.col("first.doc").alias("b"), alike)
+def _with_one(members: DataFrame, least: float) -> DataFrame:
+    """Pairs of each large node's documents with one of them, which is another in every tree."""
+    one = members.groupBy("node").agg(F.min_by(F.struct("doc", "sketch1", "sketch2"), F.xxhash64("node", "doc")).alias("one"))
+    differ = F.expr("bit_count(sketch1 ^ one.sketch1) + bit_count(sketch2 ^ one.sketch2)")
+    pairs = members.join(sized(one, "near-one"), "node").filter("doc != one.doc")
+    pairs = pairs.select(F.greatest("doc", "one.doc").alias("a"), F.least("doc", "one.doc").alias("b"), (1 - 2 * differ / MINWISE).alias("alike"))
+    return pairs.filter(F.col("alike") >= least)
+
+
+def _distinct(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("a", "b").agg(F.max("alike").alias("alike"))
 
 
-def candidates(sets: DataFrame, least: float, sure: float) -> DataFrame:
-    """Distinct candidate pairs (a > b) with their estimated similarity.
+def _across(members: DataFrame, known: DataFrame, least: float) -> DataFrame:
+    """Pairs of each large node's documents that are in different components, if their sketches suggest ``least``.
 
-    A large node may be one group of similar documents, which no branching would part. Those similar to its first
-    document are paired with it. If that similarity is below ``sure``, they also meet other members in small random
-    blocks, anew in every tree. Only the rest of the node branches again.
+    The documents of a node's main component need no comparison with each other. The others are dealt into blocks that
+    meet each other and the blocks of the main component, each pair of blocks in a tile of its own.
     """
-    nodes, found = materialize(_branches(sets.select("doc", "minwise"), 0), "near-nodes"), []
-    for depth in range(DEPTH + 1):
-        sizes = nodes.groupBy("node").count().filter("count > 1")
-        small = nodes.join(sizes.filter(F.col("count") <= NODE_SIZE).select("node"), "node")
-        found.append(materialize(_pairs_of(small.withColumn("sure", F.lit(False)), least), "near-pairs"))
-        large = sized(sizes.filter(F.col("count") > NODE_SIZE), "near-large")
-        if large.isEmpty():
-            break
-        members = materialize(_with_first(nodes, large), "near-members")
-        group = members if depth == DEPTH else members.filter(F.col("alike") >= least)
-        found.append(group.filter((F.col("alike") >= least) & (F.col("doc") > F.col("b"))).selectExpr("doc AS a", "b", "alike"))
-        block = F.pmod(F.xxhash64("node", "doc"), F.ceil(F.col("count") * 2 / NODE_SIZE))
-        blocks = group.withColumn("node", F.xxhash64("node", block)).withColumn("sure", F.col("alike") >= sure)
-        found.append(materialize(_pairs_of(blocks, least), "near-pairs"))
-        rest = members.filter(F.col("alike") < least).select("doc", "node")
-        if depth < DEPTH:
-            rest = rest.join(sets.select("doc", "minwise"), "doc").select("doc", "minwise", "node")
-            nodes = materialize(_branches(rest, depth + 1), "near-nodes")
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.unionAll(more)
-    return pairs.groupBy("a", "b").agg(F.max("alike").alias("alike"))
+    members = members.join(known.toDF("doc", "component"), "doc", "left")
+    members = members.withColumn("component", F.coalesce("component", "doc"))
+    parts = members.groupBy("node", "component").count().groupBy("node")
+    parts = parts.agg(
+        F.max_by("component", F.struct("count", "component")).alias("main"),
+        F.max("count").alias("n_main"),
+        (F.sum("count") - F.max("count")).alias("n_others"),
+    )
+    members = members.join(sized(parts.filter("n_others > 0"), "near-mixed"), "node")
+    own, others = F.xxhash64("doc"), F.ceil(F.col("n_others") / TILE)
+    main = F.ceil(F.col("n_main") / TILE)
+    is_main = F.col("component") == F.col("main")
+    block = F.when(is_main, others + F.pmod(own, main)).otherwise(F.pmod(own, others))
+    last = F.when(is_main, others).otherwise(others + main) - 1
+    dealt = members.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    tiles = dealt.groupBy("node", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).agg(
+        F.collect_list(F.struct("block", "component", "doc", "sketch1", "sketch2")).alias("members")
+    )
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, high, members in zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns[:2]), batch.column(2)):
+                block, component, doc, *sketches = (column.to_numpy() for column in members.values.flatten())
+                left, right = np.flatnonzero(block == low)[:, None], np.flatnonzero(block == high)
+                alike = _alike(sketches, left, right)
+                kept = (alike >= least) & (component[left] != component[right])
+                if low == high:
+                    kept &= left < right
+                i, j = np.nonzero(kept)
+                a, b = doc[left[i, 0]], doc[right[j]]
+                columns = [np.maximum(a, b), np.minimum(a, b), alike[kept]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], PAIR)
+
+    return tiles.select("low", "high", "members").mapInArrow(compared, PAIRS)
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
@@ -236,16 +247,31 @@ def near_duplicates(
         F.min("key").alias("doc"), F.any_value("minwise").alias("minwise")
     )
     alike = materialize(alike, "near-distinct")
-    pairs = materialize(candidates(alike, percent / 100 - SLACK, percent / 100 + CERTAIN), "near-candidates")
-    best = pairs.groupBy("a").agg(F.max_by("b", F.struct("alike", -F.col("b"))).alias("b"))
-    links = materialize(confirmed(best, docs, key, text, size, percent), "near-best")
-    known = components(links)
-    left, right = known.toDF("a", "at"), known.toDF("b", "bt")
-    open_pairs = pairs.join(best, ["a", "b"], "left_anti").join(left, "a", "left").join(right, "b", "left")
-    open_pairs = open_pairs.filter("coalesce(at, a) != coalesce(bt, b)").select("a", "b")
-    more = materialize(confirmed(materialize(open_pairs, "near-open"), docs, key, text, size, percent), "near-more")
-    if not more.isEmpty():
-        known = components(links.unionAll(more))
+    least = percent / 100 - SLACK
+    nodes = materialize(_nodes(alike), "near-nodes")
+    sizes = nodes.groupBy("node").count().filter("count > 1")
+    sizes = materialize(sizes, "near-sizes")
+    small = nodes.join(sizes.filter(F.col("count") <= NODE_SIZE).select("node"), "node")
+    large = sized(sizes.filter(F.col("count") > NODE_SIZE).select("node"), "near-large")
+    members = materialize(nodes.join(large, "node"), "near-members")
+
+    def linked(pairs: DataFrame, links: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        """``links`` and those among the candidates that join further documents, and the components of all."""
+        best = pairs.groupBy("a").agg(F.max_by("b", F.struct("alike", -F.col("b"))).alias("b"))
+        found = materialize(confirmed(best, docs, key, text, size, percent), "near-best")
+        links = links.unionAll(found) if links else found
+        known = components(links)
+        left, right = known.toDF("a", "at"), known.toDF("b", "bt")
+        open_pairs = pairs.join(best, ["a", "b"], "left_anti").join(left, "a", "left").join(right, "b", "left")
+        open_pairs = materialize(open_pairs.filter("coalesce(at, a) != coalesce(bt, b)").select("a", "b"), "near-open")
+        more = materialize(confirmed(open_pairs, docs, key, text, size, percent), "near-more")
+        return (links, known) if more.isEmpty() else (links.unionAll(more), components(links.unionAll(more)))
+
+    pairs = _pairs_of(small, least).unionAll(_with_one(members, least))
+    links, known = linked(materialize(_distinct(pairs), "near-candidates"), None)
+    across = materialize(_distinct(_across(members, known, least)), "near-across")
+    if not across.isEmpty():
+        links, known = linked(across, links)
     place = alike.select(*same, "doc").join(known, "doc", "left")
     place = place.select(*same, F.coalesce("component", "doc").alias("component_id"))
     placed = sets.select("key", *same).join(place, same, "left")
