@@ -1,9 +1,10 @@
 """Boilerplate lines that recur across documents, also where fields in them vary.
 
-Lines go down a tree of fixed depth: by their number of words, then by their leading words. The lines of a leaf that
-largely agree with its most frequent line share that line's template, whatever their variable fields hold; numbers
-always count as variable. A template that recurs in several different texts is boilerplate: it stays in the first
-document that has it and is dropped from the others. Everything is DataFrame operations.
+Lines go down a tree of fixed depth: by their number of words, then by their leading words. A leaf can hold several
+families of lines, so the most frequent line of the leaf and of each further word in its place are templates. Lines that
+largely agree with one share it, whatever their variable fields hold; numbers always count as variable. This is repeated
+on the remaining lines until no new template recurs. A template that recurs in several different texts is boilerplate: it
+stays in the first document that has it and is dropped from the others. Everything is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from macrocast.llm.texts import sized
 
 # Leading words that choose the leaf, besides the number of words.
 LEADING = 3
-# Share of words in which a line must agree with the leaf's most frequent line to share its template.
+# Share of words in which a line must agree with a template to share it.
 AGREEMENT = 0.7
 # A template is boilerplate from so many different texts on. Shorter lines are never dropped.
 MIN_TEXTS = 3
@@ -29,6 +30,29 @@ def _masked(line: Column) -> Column:
     return F.regexp_replace(line, "[0-9]+", "0")
 
 
+def _placed(lines: DataFrame) -> DataFrame:
+    """The lines that share a recurring template, each with the one that most texts have: (leaf, line, template)."""
+    kinds = lines.groupBy("leaf", "line").count()
+    words = kinds.select("*", F.posexplode(F.split("line", " ")).alias("place", "word"))
+    # The leading words are the same in the whole leaf, so the first stands for all of them.
+    words = words.filter((F.col("place") == 0) | (F.col("place") >= LEADING))
+    words = words.select("leaf", "line", "count", F.xxhash64("leaf", "place", "word").alias("branch"))
+    # Among equally frequent lines every branch picks at random, so one odd line can't hide a family in all of them.
+    common = F.max_by("line", F.struct("count", F.xxhash64("branch", "line"))).alias("common")
+    common = words.groupBy("branch").agg(common, F.sum("count").alias("n")).filter(F.col("n") >= MIN_TEXTS).drop("n")
+    near = words.join(common, "branch").select("leaf", "line", "common").distinct()
+    own, other = F.split("line", " "), F.split("common", " ")
+    agree = F.size(F.filter(F.zip_with(own, other, lambda a, b: a == b), lambda same: same))
+    near = near.filter(agree >= AGREEMENT * F.size(own)).select("leaf", "line", F.xxhash64("leaf", "common").alias("template"))
+    exact = kinds.filter(F.col("count") >= MIN_TEXTS).select("leaf", "line", F.xxhash64("leaf", "line").alias("template"))
+    near = sized(near.unionAll(exact).distinct(), "line-near")
+
+    texts = lines.join(near, ["leaf", "line"]).select("template", "text").distinct().groupBy("template").count()
+    recurring = sized(texts.filter(F.col("count") >= MIN_TEXTS), "line-counts")
+    best = F.max_by("template", F.struct("count", "template")).alias("template")
+    return near.join(recurring, "template").groupBy("leaf", "line").agg(best)
+
+
 def boilerplate(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Numbers (from 0) of the lines to drop from each document: (key, numbers)."""
     texts = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text"), F.posexplode(F.split(text, "\n")))
@@ -41,20 +65,22 @@ def boilerplate(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     shared = lines.groupBy("leaf", "text").agg(F.lit(1).alias("one")).groupBy("leaf").count()
     shared = sized(shared.filter(F.col("count") >= MIN_TEXTS).select("leaf"), "line-leaves")
     lines = materialize(lines.join(shared, "leaf"), "line-shared")
-    frequent = lines.groupBy("leaf", "line").count().groupBy("leaf")
-    frequent = sized(frequent.agg(F.max_by("line", F.struct("count", "line")).alias("common")), "line-templates")
-    lines = lines.join(frequent, "leaf")
-    own, common = F.split("line", " "), F.split("common", " ")
-    agree = F.size(F.filter(F.zip_with(own, common, lambda a, b: a == b), lambda same: same))
-    template = F.when(agree >= AGREEMENT * F.col("n_words"), F.col("common")).otherwise(F.col("line"))
-    lines = lines.select("key", "text", "number", F.xxhash64("leaf", template).alias("template"))
-
-    texts_of = lines.groupBy("template", "text").agg(F.min("key").alias("key")).groupBy("template")
-    recurring = texts_of.agg(F.count("*").alias("n"), F.min("key").alias("first")).filter(F.col("n") >= MIN_TEXTS)
-    again = lines.join(sized(recurring.select("template", "first"), "line-recurring"), "template")
-    return again.filter(~F.col("key").eqNullSafe(F.col("first"))).groupBy("key").agg(
-        F.collect_set("number").alias("numbers")
-    )
+    found, rest = [], lines
+    while True:
+        placed = materialize(_placed(rest), "line-places")
+        if placed.isEmpty():
+            break
+        found.append(placed)
+        rest = materialize(rest.join(sized(placed.select("leaf", "line"), "line-done"), ["leaf", "line"], "left_anti"), "line-rest")
+    if not found:
+        return lines.select("key", F.array("number").alias("numbers")).limit(0)
+    templates = found[0]
+    for more in found[1:]:
+        templates = templates.unionAll(more)
+    lines = materialize(lines.join(sized(templates, "line-templates"), ["leaf", "line"]), "line-recurring")
+    first = sized(lines.groupBy("template").agg(F.min("key").alias("first")), "line-first")
+    again = lines.join(first, "template").filter(~F.col("key").eqNullSafe(F.col("first")))
+    return again.groupBy("key").agg(F.collect_set("number").alias("numbers"))
 
 
 def drop_boilerplate(docs: DataFrame, key: str = "doc_id", text: str = "text", into: str = "dropped") -> DataFrame:
