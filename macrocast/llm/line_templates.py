@@ -22,8 +22,9 @@ AGREEMENT = 0.7
 # A template is boilerplate from so many different texts on. Shorter lines are never dropped.
 MIN_TEXTS = 3
 MIN_WORDS = 3
-# A document with a larger share of boilerplate is a copy of another; whole copies are left to near-duplicate removal.
-MAX_SHARE = 0.5
+# Two documents that share so much of their joint text, boilerplate of others aside, are copies. A copy keeps what it
+# shares, so that near-duplicate removal can still tell it from a text of its own.
+COPY_SHARE = 0.8
 
 
 def _masked(line: Column) -> Column:
@@ -56,7 +57,7 @@ def _placed(lines: DataFrame) -> DataFrame:
 def boilerplate(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Numbers (from 0) of the lines to drop from each document: (key, numbers)."""
     texts = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text"), F.posexplode(F.split(text, "\n")))
-    lines = texts.select("key", "text", F.col("pos").alias("number"), _masked(F.col("col")).alias("line"))
+    lines = texts.select("key", "text", F.col("pos").alias("number"), _masked(F.col("col")).alias("line"), (F.length("col") + 1).alias("size"))
     n_words = F.size(F.split("line", " "))
     leaf = F.xxhash64(n_words, F.substring_index("line", " ", LEADING))
     lines = lines.select("*", leaf.alias("leaf"), n_words.alias("n_words")).filter(F.col("n_words") >= MIN_WORDS)
@@ -80,7 +81,19 @@ def boilerplate(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     lines = materialize(lines.join(sized(templates, "line-templates"), ["leaf", "line"]), "line-recurring")
     first = sized(lines.groupBy("template").agg(F.min("key").alias("first")), "line-first")
     again = lines.join(first, "template").filter(~F.col("key").eqNullSafe(F.col("first")))
-    return again.groupBy("key").agg(F.collect_set("number").alias("numbers"))
+    again = materialize(again.select("key", "first", "number", "size").distinct(), "line-again")
+    copies = sized(_copies(again, docs.select(F.col(key).alias("key"), F.col(text).alias("text"))), "line-copies")
+    return again.join(copies, ["key", "first"], "left_anti").groupBy("key").agg(F.collect_set("number").alias("numbers"))
+
+
+def _copies(again: DataFrame, docs: DataFrame) -> DataFrame:
+    """Documents that are copies of the first document of their recurring lines: (key, first)."""
+    gone = again.groupBy("key").agg(F.sum("size").alias("gone"))
+    sizes = docs.groupBy("key").agg(F.max(F.length("text") + 1).alias("size")).join(gone, "key", "left")
+    left = materialize(sizes.select("key", (F.col("size") - F.coalesce("gone", F.lit(0))).alias("left")), "line-left")
+    shared = again.groupBy("key", "first").agg(F.sum("size").alias("shared"))
+    both = shared.join(left, "key").join(left.toDF("first", "left_of_first"), "first")
+    return both.filter(F.col("shared") >= COPY_SHARE * (F.col("left") + F.col("left_of_first"))).select("key", "first")
 
 
 def drop_boilerplate(docs: DataFrame, key: str = "doc_id", text: str = "text", into: str = "dropped") -> DataFrame:
@@ -92,7 +105,6 @@ def drop_boilerplate(docs: DataFrame, key: str = "doc_id", text: str = "text", i
     joined = docs.join(found, F.col(key).eqNullSafe(F.col("_key")), "left")
     lines = F.split(text, "\n")
     kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("_numbers", i)), "\n")
-    enough = F.length(kept) >= (1 - MAX_SHARE) * F.length(text)
-    dropping = F.col("_numbers").isNotNull() & enough
+    dropping = F.col("_numbers").isNotNull()
     columns = [F.when(dropping, kept).otherwise(F.col(c)).alias(c) if c == text else F.col(c) for c in docs.columns]
     return joined.select(*columns, F.when(dropping, F.size("_numbers")).otherwise(0).cast("bigint").alias(into))
