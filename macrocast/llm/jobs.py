@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrocast.config import scratch_path
-from macrocast.llm import bpe, decontamination, language, line_templates, near_duplicates, pii, quality, token_store, warc
+from macrocast.llm import (
+    bpe, decontamination, divergence, language, line_templates, near_duplicates, pii, quality, token_store, warc,
+)
 from macrocast.sources.tables import read_table
 
 # Documents of more tokens than this don't fit one training sequence.
@@ -121,3 +123,8 @@ def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that recur across documents, and how many were dropped."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return line_templates.drop_boilerplate(docs, into="n_dropped").select("doc_id", "n_dropped", "text")
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and the words that set each source apart."""
+    return divergence.source_divergence(read_table(spark, data_dir, "documents"))
