@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from macrocast.config import scratch_path
 from macrocast.llm import (
-    bpe, decontamination, divergence, language, line_templates, near_duplicates, pii, quality, token_store, warc,
+    bpe, decontamination, divergence, language, line_templates, near_duplicates, pii, quality, sharding, token_store,
+    warc,
 )
 from macrocast.sources.tables import read_table
 
 # Documents of more tokens than this don't fit one training sequence.
 SEQUENCE_TOKENS = 512
+# Shards that the training jobs read.
+SHARDS = 24
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,3 +131,11 @@ def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the sources of each language differ in their words, and the words that set each source apart."""
     return divergence.source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def shard_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of every document, so that all shards hold nearly the same number of bytes."""
+    places = sharding.place(read_table(spark, data_dir, "documents"), SHARDS)
+    return places.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
