@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from macrocast.config import scratch_path
 from macrocast.llm import (
-    bpe, decontamination, divergence, language, line_templates, near_duplicates, pii, quality, sharding, token_store,
+    bpe, conversations, decontamination, divergence, language, line_templates, near_duplicates, pii, quality, sharding, token_store,
     warc,
 )
 from macrocast.sources.tables import read_table
@@ -139,3 +139,13 @@ def shard_places(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prefix trie of conversations that start with turns of the first one of their block of 20."""
+    return conversations.prefix_trie(
+        read_table(spark, data_dir, "conversations"),
+        base=lambda conv: conv - conv % 20,
+        head=lambda conv: F.crc32(conv.cast("string").cast("binary")) % 4,
+        longest=3,
+    )
