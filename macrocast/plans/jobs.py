@@ -24,6 +24,7 @@ from macrocast.sources.observations import current_observations as _current
 from macrocast.sources.observations import series_coverage as _coverage
 from macrocast.sources.observations import to_period as _to_period
 from macrocast.sources.observations import upsert_current
+from macrocast.sources.point_in_time import point_in_time_panel as _point_in_time
 from macrocast.sources.tables import read_table
 from macrocast.models import ensemble as _ensemble
 from macrocast.models import linear as _linear
@@ -33,6 +34,7 @@ from macrocast.models import svr as _svr
 from macrocast.models import trees as _trees
 from macrocast.models import tuning as _tuning
 from macrocast.models.design import make_design
+from macrocast.models.walk_forward import walk_forward as _walk_forward
 from macrocast.plans import forecast as _forecast
 
 SERIES_KEYS = ["entity_code", "series_code"]
@@ -75,6 +77,12 @@ def resample_last(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.monthly_series(read_table(spark, data_dir, "observations"))
 
 
+def point_in_time_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Latest value of every core series as known at each month end, for backtests; written per market."""
+    panel = _point_in_time(read_table(spark, data_dir, "observations"))
+    return sinks.write_parquet(panel, output_dir(spark, "point_in_time_panel", out_dir, data_dir), ["entity_code"])
+
+
 def _monthly(spark, data_dir):
     return resample_last(spark, data_dir)
 
@@ -523,6 +531,13 @@ def grid_search_svr(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- end-to-end forecasts ----------------------------------------------------------
 
 
+def walk_forward_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Next month's equity index and exchange rate, refitted every month on earlier months only; written per market."""
+    table = macro_features_inner(spark, data_dir, write=False)
+    features_ = [c for c in table.columns if c not in ("entity_code", "period")]
+    forecasts = _walk_forward(table, ["entity_code"], features_, [INDEX_TARGET, FX_TARGET])
+    return sinks.write_parquet(forecasts, output_dir(spark, "walk_forward_forecast", out_dir, data_dir), ["entity_code"])
+
 
 def forecast_lasso_and_stack(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Scheduled equity-index forecast per market: metrics of the lasso and the stack (tables written)."""

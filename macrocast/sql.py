@@ -11,12 +11,14 @@ from macrocast.plans import sql_features as f
 from macrocast.plans import sql_report as r
 from macrocast.sources import landed, observations, quotes
 from macrocast.sources.forecasts import READ_FORECAST_FILES_SQL
+from macrocast.sources.point_in_time import POINT_IN_TIME_PANEL_SQL
 
 ORACLES: dict[str, str] = {
     "current_observations": observations.CURRENT_OBSERVATIONS_SQL,
     "to_period": observations.TO_PERIOD_SQL,
     "series_coverage": observations.SERIES_COVERAGE_SQL,
     "resample_last": RESAMPLE_LAST_SQL,
+    "point_in_time_panel": POINT_IN_TIME_PANEL_SQL,
     "forward_fill": w.FORWARD_FILL_SQL,
     "backward_fill": w.BACKWARD_FILL_SQL,
     "lag_features": w.LAG_FEATURES_SQL,

@@ -9,7 +9,7 @@ from macrocast.sql import ORACLES
 from tests.oracle import assert_same, duck
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
 def test_matches_reference_sql(spark, data_root, name, folder):
     data_dir = os.path.join(data_root, folder)
