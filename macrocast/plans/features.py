@@ -7,15 +7,16 @@ per market and month, partitioned by market.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macrocast.config import CORE_SERIES
-from macrocast.functions.dates import calendar_columns, cyclical_month
+from macrocast.functions.dates import calendar_columns, cyclical_month, month_label
 from macrocast.operators.align import align_panel
-from macrocast.operators.fill import zero_fill_columns
+from macrocast.operators.fill import forward_backward_fill_column, zero_fill_columns
+from macrocast.operators.outliers import clip_column
 from macrocast.operators.resample import resample_last
-from macrocast.operators.windows import lag_columns, lagged_diff_column, prior_rolling_columns
+from macrocast.operators.windows import lag_columns, lagged_diff_column, prior_rolling_columns, rolling_columns
 from macrocast.sources.observations import current_observations
 
 KEYS = ["entity_code"]
@@ -105,12 +106,6 @@ def clean_feature_table(landed: DataFrame, series: list[str] = LANDED_SERIES) ->
     filled values, and extended with lags 1/3/6/12 and trailing rolling
     mean / sample std over 3/6/12 rows. Rows with any null are dropped.
     """
-    from pyspark.sql import Window
-
-    from macrocast.functions.dates import month_label
-    from macrocast.operators.fill import forward_backward_fill_column
-    from macrocast.operators.windows import lag_columns, rolling_columns
-
     monthly = (
         landed.withColumn("period", F.trunc("date", "month"))
         .groupBy("entity_code", "series", "period")
@@ -137,3 +132,41 @@ def clean_feature_table(landed: DataFrame, series: list[str] = LANDED_SERIES) ->
         derived += lag_columns(c, GENERIC_LAGS, KEYS)
         derived += rolling_columns(c, GENERIC_WINDOWS, KEYS)
     return clipped.select(*KEYS, "period", month_label("period").alias("Month"), *derived).na.drop("any")
+
+
+WORLD_SERIES = ["OIL", "GOLD"]
+
+
+def refreshed_features(collection: DataFrame, world: list[str] = WORLD_SERIES) -> DataFrame:
+    """Cleaned values, lags and rolling statistics of every series of every market, one row per market, series and month.
+
+    ``collection`` holds monthly values as (entity_code, series_code, period, value). Series without a market count only if
+    they are in ``world``; those join every market. A market's months run without gaps from the first to the last of its own
+    series. Gaps take the last earlier value, leading ones the first later value, and values are clamped to the fences of
+    the market's series. Series without any value in these months are left out, and so are each market's first 12 months.
+    """
+    own = collection.where("entity_code is not null")
+    shared = collection.where(F.col("entity_code").isNull() & F.col("series_code").isin(world))
+    markets = own.groupBy(*KEYS).agg(
+        F.min("period").alias("first"), F.max("period").alias("last"), F.collect_set("series_code").alias("codes")
+    )
+    codes = F.explode(F.array_union("codes", F.array(*map(F.lit, world)))).alias("series_code")
+    grid = markets.select(*KEYS, "first", "last", codes)
+    grid = grid.select(*SERIES_KEYS, "first", F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("period"))
+    grid = grid.join(own.select(*SERIES_KEYS, "period", "value"), [*SERIES_KEYS, "period"], "left")
+    grid = grid.join(shared.select("series_code", "period", F.col("value").alias("shared")), ["series_code", "period"], "left")
+
+    filled = forward_backward_fill_column("value", SERIES_KEYS)
+    values = grid.withColumn("value", F.coalesce("value", "shared")).select(*SERIES_KEYS, "first", "period", filled.alias("value"))
+    quartiles = F.percentile("value", F.array(F.lit(0.25), F.lit(0.75))).over(Window.partitionBy(*SERIES_KEYS))
+    low, high = F.col("_q")[0], F.col("_q")[1]
+    fences = values.where("value is not null").withColumn("_q", quartiles).select(
+        "*", (low - 1.5 * (high - low)).alias("lower"), (high + 1.5 * (high - low)).alias("upper")
+    )
+    clamped = fences.select(*SERIES_KEYS, "first", "period", clip_column("value").alias("value"))
+    derived = [
+        *lag_columns("value", GENERIC_LAGS, SERIES_KEYS, lambda _, k: f"lag_{k}"),
+        *rolling_columns("value", GENERIC_WINDOWS, SERIES_KEYS, lambda _, stat, n: f"rolling_{stat}_{n}"),
+    ]
+    warm = F.col("period") >= F.add_months("first", 12)
+    return clamped.select("*", *derived).where(warm).drop("first")

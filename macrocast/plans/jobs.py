@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from macrocast.config import CORE_SERIES, checkpoint_root, materialize
 from macrocast.functions.dates import calendar_columns, cyclical_month, iso_date, month_label
 from macrocast.operators import fill, outliers, profile, splits, windows
-from macrocast.plans import features, report
+from macrocast.plans import exposure, features, report
 from macrocast.sources import catalog, landed, quotes, sdmx, sinks
-from macrocast.sources.forecasts import read_forecasts
+from macrocast.sources.forecasts import read_forecasts, typed_forecasts
 from macrocast.sources.observations import current_observations as _current
 from macrocast.sources.observations import series_coverage as _coverage
 from macrocast.sources.observations import to_period as _to_period
@@ -255,6 +255,20 @@ def approx_iqr_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.approx_iqr_bounds(deduped, ["ticker"], "close")
 
 
+def quote_close_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a ticker has closes beyond the fences of its history, for review of the feed."""
+    closes = quotes.current_closes(read_table(spark, data_dir, "quotes")).where("close is not null")
+    closes = materialize(closes, "closes")
+    bounds = materialize(outliers.approx_iqr_bounds(closes, ["ticker"], "close"), "fences")
+    return outliers.monthly_outliers(closes, bounds, ["ticker"], "ts", "close")
+
+
+def equity_currency_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each stock moves with its market's exchange rate once the market index is accounted for."""
+    series, _ = quotes.ingest_quote_series(read_table(spark, data_dir, "quotes"), read_table(spark, data_dir, "instruments"))
+    return exposure.currency_exposure(materialize(series, "closes"))
+
+
 def approx_distinct_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct quoted tickers per month."""
     return profile.approx_distinct_per_month(read_table(spark, data_dir, "quotes"), "ts", "ticker")
@@ -290,20 +304,25 @@ def clean_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None
     return sinks.write_parquet(table, output_dir(spark, "clean_feature_table", out_dir, data_dir))
 
 
+def _collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    names = ["series_catalog", "instruments", "quotes", "sdmx_payloads", "landed_files"]
+    return catalog.ingest_catalog(*(read_table(spark, data_dir, name) for name in names))
+
+
 def ingest_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All catalogued sources in one job, written as one collection partitioned by series_code."""
-    coll = catalog.ingest_catalog(
-        read_table(spark, data_dir, "series_catalog"),
-        read_table(spark, data_dir, "instruments"),
-        read_table(spark, data_dir, "quotes"),
-        read_table(spark, data_dir, "sdmx_payloads"),
-        read_table(spark, data_dir, "landed_files"),
-    )
+    coll = _collection(spark, data_dir)
     path = output_dir(spark, "series_collection", out_dir, data_dir)
     coll.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("series_code").parquet(path)
     return spark.read.schema(coll.schema).parquet(path).select(*coll.columns)
 
 
+def refresh_feature_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cleaned, lagged and rolled monthly values of every catalogued series of every market; written per market."""
+    table = features.refreshed_features(materialize(_collection(spark, data_dir), "collection"))
+    return sinks.write_parquet(table, output_dir(spark, "feature_store", out_dir, data_dir), ["entity_code"])
+
+
 # --- stored predictions --------------------------------------------------------
 
 
@@ -392,6 +411,16 @@ def market_report(spark: SparkSession, data_dir: str, start: str | None = None,
     return report.market_overview(preds)
 
 
+def market_statistics(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Latest values, change, distribution and accuracy of each market's forecasts, and how its two targets correlate."""
+    return report.market_statistics(report.date_range(typed_forecasts(read_table(spark, data_dir, "forecasts")), start, end))
+
+
+def audit_forecast_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored runs whose actual values belong to another observed series than their target."""
+    return report.audit_actuals(typed_forecasts(read_table(spark, data_dir, "forecasts")), resample_last(spark, data_dir))
+
+
 # --- linear models --------------------------------------------------------------
 
 

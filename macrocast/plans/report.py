@@ -191,6 +191,84 @@ def persistence_baseline(preds: DataFrame) -> DataFrame:
     return finish_metrics(rows.groupBy("run_id").agg(*metric_aggs()), ["run_id"])
 
 
+def latest_runs(rows: DataFrame) -> DataFrame:
+    """Rows of each market and target's largest run, one for each model and period (the largest ``forecast_id``).
+
+    ``rows`` is the table of :func:`macrocast.sources.forecasts.typed_forecasts`, cut to the months of interest.
+    """
+    last = F.max_by(F.struct("run_id", "actual", "predicted", "split"), F.struct("run_id", "forecast_id")).alias("r")
+    kept = rows.where("period is not null").groupBy("entity_code", "target", "model", "period").agg(last)
+    kept = kept.select("entity_code", "target", "model", "period", "r.*")
+    newest = F.max("run_id").over(Window.partitionBy("entity_code", "target"))
+    return kept.withColumn("_newest", newest).where("run_id = _newest").drop("_newest")
+
+
+def market_statistics(rows: DataFrame, span: int = 30) -> DataFrame:
+    """Latest values, change, distribution and accuracy per market, target and model, and how the two targets correlate.
+
+    Each measure is that of the function of its name above, over the rows of :func:`latest_runs`; all of them come from one
+    grouped pass. ``corr`` takes the months in which the model has an actual for both targets.
+    """
+    keys = ["entity_code", "target", "model"]
+    month = Window.partitionBy("entity_code", "model", "period")
+    sides = [F.max(F.when(F.col("target") == t, F.col("actual"))).over(month).alias(side) for t, side in (("EQ_INDEX", "_x"), ("FX_RATE", "_y"))]
+    from_last = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("period"))).alias("_rk")
+    wide = latest_runs(rows).select("*", *sides, from_last)
+    both = F.col("_x").isNotNull() & F.col("_y").isNotNull()
+    x, y = F.when(both, F.col("_x")), F.when(both, F.col("_y"))
+    error = F.col("actual") - F.col("predicted")
+    test = F.when(F.col("split") == "test", error)
+    grouped = wide.groupBy(*keys).agg(
+        F.max_by(F.struct("period", "actual", "predicted"), "period").alias("_last"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.max(F.when(F.col("_rk") == span, F.col("actual"))).alias("_base"),
+        F.count("actual").alias("count"), F.avg("actual").alias("mean"), F.stddev_samp("actual").alias("std"),
+        F.min("actual").alias("min"), F.max("actual").alias("max"),
+        F.percentile("actual", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
+        F.avg(test * test).alias("mse"), F.avg(F.abs(test)).alias("mae"),
+        F.var_pop(F.when(test.isNotNull(), F.col("actual"))).alias("_var"),
+        F.avg(F.abs(error)).alias("_mae"), F.avg(F.when(error.isNotNull(), F.col("actual"))).alias("_mean"),
+        F.covar_samp(x, y).alias("_cov"), F.stddev_samp(x).alias("_sx"), F.stddev_samp(y).alias("_sy"),
+    )
+    last, base = F.col("_last.actual"), F.col("_base")
+    change = F.when(F.col("_rows") > span, F.when(base != 0, 100.0 * (last - base) / base)).otherwise(F.lit(0.0))
+    return grouped.select(
+        *keys, F.col("_last.period").alias("last_period"), last.alias("last_actual"), F.col("_last.predicted").alias("last_predicted"),
+        F.abs(last - F.col("_last.predicted")).alias("abs_error"), change.alias("change_pct"),
+        "count", "mean", "std", "min", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max",
+        "mse", "mae", F.when(F.col("_var") > 0, 1 - F.col("mse") / F.col("_var")).alias("r2"),
+        F.when(F.col("_mean") != 0, 100 * F.col("_mae") / F.col("_mean")).alias("relative_mae_pct"),
+        F.when((F.col("_sx") > 0) & (F.col("_sy") > 0), F.col("_cov") / (F.col("_sx") * F.col("_sy"))).alias("corr"),
+    )
+
+
+def audit_actuals(rows: DataFrame, monthly: DataFrame) -> DataFrame:
+    """Which observed series each stored run's actual values are closest to, and whether it is the run's target.
+
+    ``rows`` is the table of :func:`macrocast.sources.forecasts.typed_forecasts`, ``monthly`` has one value per market,
+    series and month. A difference is the mean absolute one as a percent of the mean absolute actual.
+    """
+    run = ["run_id", "entity_code", "target"]
+    known = F.max_by("actual", F.when(F.col("actual").isNotNull(), F.col("forecast_id"))).alias("actual")
+    actuals = rows.where("period is not null").groupBy(*run, F.trunc("period", "month").alias("period")).agg(known)
+    values = monthly.where("value is not null").select("entity_code", "period", "series_code", "value")
+    compared = actuals.join(values, ["entity_code", "period"], "left").groupBy(*run, "series_code").agg(
+        F.count(F.col("actual") - F.col("value")).alias("n"),
+        (100 * F.avg(F.abs(F.col("actual") - F.col("value")))).alias("_off"),
+        F.avg(F.when(F.col("value").isNotNull(), F.abs("actual"))).alias("_size"),
+    )
+    compared = compared.withColumn("diff", F.when(F.col("_size") > 0, F.col("_off") / F.col("_size")))
+    own = F.col("diff").isNotNull() & (F.col("series_code") == F.col("target"))
+    return compared.groupBy(*run).agg(
+        F.coalesce(F.max(F.when(own, F.col("n"))), F.lit(0)).alias("n_months"),
+        F.max(F.when(own, F.col("diff"))).alias("target_diff_pct"),
+        F.min(F.when(F.col("diff").isNotNull(), F.struct("diff", "series_code"))).alias("_closest"),
+    ).select(
+        *run, "n_months", "target_diff_pct", F.col("_closest.series_code").alias("closest_series"),
+        F.col("_closest.diff").alias("closest_diff_pct"), (F.col("_closest.series_code") == F.col("target")).alias("matches"),
+    )
+
+
 def market_overview(preds: DataFrame) -> DataFrame:
     """Overview view: per market, target and model the latest actual and prediction with test accuracy."""
     snap = latest_snapshot(preds)

@@ -19,7 +19,9 @@ SERIES_SCHEMA = "array<struct<Obs: array<struct<`@TIME_PERIOD`: string, `@OBS_VA
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Add ``_series`` (parsed Series array, null when the body is invalid or has none) and ``n_obs``."""
-    series_text = F.get_json_object("body", "$.CompactData.DataSet.Series")
+    # Readers of JSON text stop after the first object; as an array of one, a body with more text after it is invalid.
+    alone = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
+    series_text = F.when(alone, F.get_json_object("body", "$.CompactData.DataSet.Series"))
     parsed = F.from_json(series_text, SERIES_SCHEMA)
     n_obs = F.aggregate(
         parsed,

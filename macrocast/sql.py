@@ -57,4 +57,7 @@ ORACLES: dict[str, str] = {
     "model_comparison": r.MODEL_COMPARISON_SQL,
     "persistence_baseline": r.PERSISTENCE_BASELINE_SQL,
     "export_model_comparison_json": r.EXPORT_MODEL_COMPARISON_JSON_SQL,
+    "market_statistics": r.MARKET_STATISTICS_SQL,
+    "audit_forecast_actuals": r.AUDIT_FORECAST_ACTUALS_SQL,
+    "equity_currency_exposure": r.EQUITY_CURRENCY_EXPOSURE_SQL,
 }

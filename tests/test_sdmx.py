@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from macrocast.plans import jobs
+from macrocast.sources.sdmx import payload_verdicts
 
 
 def _period(text):
@@ -58,3 +59,13 @@ def test_sdmx_matches_python_reading(spark, data_root, folder):
     assert got == want_rows
     counts = {int(r.source_key): r.n_rows for r in jobs.series_history_check(spark, path).collect() if r.source == "sdmx"}
     assert counts == want_counts
+
+
+def test_text_after_the_object_is_invalid(spark):
+    obs = ", ".join(f'{{"@TIME_PERIOD": "2020-{m:02d}", "@OBS_VALUE": "1"}}' for m in range(1, 13))
+    body = f'{{"CompactData": {{"DataSet": {{"Series": {{"Obs": [{obs}]}}}}}}}}'
+    bodies = [body, f" {body}\n", f"{body} oops", f"{body}, {body}", body[:-1], "", "[]"]
+    rows = [(i, "M", "CPI_LVL_M", "M", text) for i, text in enumerate(bodies)]
+    payloads = spark.createDataFrame(rows, "payload_id long, entity_code string, indicator_id string, frequency string, body string")
+    verdicts = {r.payload_id: r.verdict for r in payload_verdicts(payloads).collect()}
+    assert verdicts == {0: "ok", 1: "ok", 2: "invalid", 3: "invalid", 4: "invalid", 5: "invalid", 6: "invalid"}
