@@ -6,10 +6,12 @@ ids. Stages are written to the shared checkpoint folder, so a lost executor cost
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrocast.config import materialize
+from macrocast.config import finish
 from macrocast.llm import bpe, decontamination, line_templates, near_duplicates, quality
 from macrocast.llm.texts import sized
 from macrocast.sources.tables import read_table
@@ -60,5 +62,5 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents table."""
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        docs = finish(spark, partial(stage, spark, docs, data_dir), name.replace(" ", "-"))
     return docs

@@ -81,6 +81,10 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(ident)
 
 
+# Folders that ``materialize`` wrote in this process, in order.
+_WRITTEN: list[str] = []
+
+
 def materialize(df, name: str):
     """Write ``df`` once to a new folder under the checkpoint root and return it read back.
 
@@ -90,4 +94,17 @@ def materialize(df, name: str):
     """
     path = scratch_path(df.sparkSession, name)
     df.write.mode("overwrite").parquet(path)
+    _WRITTEN.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def finish(spark: SparkSession, make, name: str):
+    """Write the DataFrame that ``make()`` returns and delete the intermediates that were written for it."""
+    first = len(_WRITTEN)
+    result = materialize(make(), name)
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    for path in _WRITTEN[first:-1]:
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(conf).delete(folder, True)
+    del _WRITTEN[first:-1]
+    return result

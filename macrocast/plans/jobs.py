@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrocast.config import CORE_SERIES, checkpoint_root, materialize
+from macrocast.config import CORE_SERIES, checkpoint_root, finish, materialize
 from macrocast.functions.dates import calendar_columns, cyclical_month, iso_date, month_label
 from macrocast.operators import fill, outliers, profile, splits, windows
 from macrocast.plans import exposure, features, report
@@ -257,10 +257,14 @@ def approx_iqr_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quote_close_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months in which a ticker has closes beyond the fences of its history, for review of the feed."""
-    closes = quotes.current_closes(read_table(spark, data_dir, "quotes")).where("close is not null")
-    closes = materialize(closes, "closes")
-    bounds = materialize(outliers.approx_iqr_bounds(closes, ["ticker"], "close"), "fences")
-    return outliers.monthly_outliers(closes, bounds, ["ticker"], "ts", "close")
+
+    def found() -> DataFrame:
+        closes = quotes.current_closes(read_table(spark, data_dir, "quotes")).where("close is not null")
+        closes = materialize(closes, "closes")
+        bounds = materialize(outliers.approx_iqr_bounds(closes, ["ticker"], "close"), "fences")
+        return outliers.monthly_outliers(closes, bounds, ["ticker"], "ts", "close")
+
+    return finish(spark, found, "quote-outliers")
 
 
 def equity_currency_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -507,20 +511,37 @@ def model_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 
+def _fit_svr(d, C: float, eps: float) -> DataFrame:
+    """One SVR per market on the training rows of a standardised design."""
+    train = d.rows.where(F.col("split") == "train")
+    settings = train.select("entity_code").distinct().select("entity_code", F.lit(C).alias("C"), F.lit(eps).alias("eps"))
+    return _svr.fit_linear_svr(train, ["entity_code"], d.features, d.target, settings)
+
+
 def linear_svr(spark: SparkSession, data_dir: str, C: float = 0.1, eps: float = 0.01) -> DataFrame:
     """Linear SVR per market on standardised features (target unscaled): objective and |w|."""
-    d = _scaling.scaled_design(index_design(spark, data_dir))
-    train = d.rows.where(F.col("split") == "train")
-    settings = train.select("entity_code").distinct().select(
-        "entity_code", F.lit(C).alias("C"), F.lit(eps).alias("eps")
-    )
-    models = _svr.fit_linear_svr(train, ["entity_code"], d.features, d.target, settings)
-    return models.select(
+    return _fit_svr(_scaling.scaled_design(index_design(spark, data_dir)), C, eps).select(
         "entity_code", F.col("n").alias("n_train"), "objective",
         F.sqrt(F.aggregate("w", F.lit(0.0), lambda acc, x: acc + x * x)).alias("w_norm"),
     )
 
 
+def svr_roundtrip(spark: SparkSession, data_dir: str, C: float = 0.1, eps: float = 0.01, out_dir: str | None = None) -> DataFrame:
+    """SVRs saved with their scalers and feature lists, reloaded and used on the test months, next to the fitted model's values."""
+    d = index_design(spark, data_dir)
+    scaled = _scaling.scaled_design(d)
+    models = materialize(_fit_svr(scaled, C, eps), "svr-models")
+    path = output_dir(spark, "svr_models", out_dir, data_dir)
+    _persist.save_svr(d, models, os.path.join(path, "weights"))
+    _persist.save_scaler(d, os.path.join(path, "scaler"))
+    saved, scaler = _persist.load_models(spark, os.path.join(path, "weights")), _persist.load_scaler(spark, os.path.join(path, "scaler"))
+    test = F.col("split") == "test"
+    scored = _persist.score_saved(d.rows.where(test), d.features, saved, scaler)
+    before = _svr.svr_predict(scaled.rows.where(test), models, ["entity_code"], d.features)
+    before = before.select("entity_code", "period", F.col(d.target).alias("actual"), F.col("predicted").alias("before_saving"))
+    return before.join(scored, ["entity_code", "period"]).select("entity_code", "period", "actual", "predicted", "before_saving")
+
+
 # --- trees, stacking and searches ------------------------------------------------
 
 

@@ -9,7 +9,9 @@ resampled to the last non-null value of each month, dated at month end.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import os
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macrocast.config import materialize
@@ -160,17 +162,23 @@ FROM sp LEFT JOIN mo USING (entity_code, series, period)
 """
 
 
-def read_landed_dir(spark, root: str) -> DataFrame:
+def read_landed_dir(spark: SparkSession, root: str) -> DataFrame:
     """Read ``<root>/landing/<entity>/<STEM>.csv`` files into ``(file_path, line_no, line)`` rows.
 
-    Each file is read whole (``wholetext``) so lines keep their position; the
-    path is made relative to ``root`` to match the landed-lines layout. The
-    result feeds :func:`landed_lines` and :func:`ingest_landed_series`.
+    Several tasks can share one large file: each numbers the lines of its own part, and the counts of the parts before it
+    in the file are added. The path is made relative to ``root`` to match the landed-lines layout. The result feeds
+    :func:`landed_lines` and :func:`ingest_landed_series`.
     """
-    import os
-
-    text = spark.read.text(os.path.join(root, "landing", "*", "*.csv"), wholetext=True)
-    rel = F.regexp_extract(F.col("_metadata.file_path"), r"(landing/[^/]+/[^/]+\.csv)$", 1)
-    lines = text.select(rel.alias("file_path"), F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"))
-    # A final newline yields one empty trailing element; it is an empty line, which readers skip anyway.
-    return lines.select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    text = spark.read.text(os.path.join(root, "landing", "*", "*.csv"), lineSep="\n")
+    part = ["file_path", "_start"]
+    lines = text.select(
+        F.regexp_extract("_metadata.file_path", r"(landing/[^/]+/[^/]+\.csv)$", 1).alias("file_path"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_at"),
+        F.col("value").alias("line"),
+    )
+    lines = materialize(lines, "landed-files")
+    parts = lines.groupBy(*part).agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy("file_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = parts.select(*part, (F.coalesce(before, F.lit(0)) - F.col("_first") + 1).alias("_offset"))
+    return lines.join(offsets, part).select("file_path", (F.col("_at") + F.col("_offset")).cast("int").alias("line_no"), "line")

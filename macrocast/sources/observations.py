@@ -12,10 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrocast.sources.versioned import VersionedTable
-
 OBS_KEY = ["entity_code", "series_code", "stamp"]
-CURRENT_COLUMNS = ["entity_code", "series_code", "stamp", "value", "revision", "published_at", "obs_id"]
 CURRENT_SCHEMA = (
     "entity_code string, series_code string, stamp timestamp_ntz, value double, revision int, "
     "published_at timestamp, obs_id bigint"
@@ -44,18 +41,23 @@ def current_observations(observations: DataFrame) -> DataFrame:
 
 
 def upsert_current(spark: SparkSession, batch: DataFrame, table_root: str) -> DataFrame:
-    """Merge a batch of observations into the current-value table at ``table_root``.
+    """Merge a batch of observations into the current-value table at ``table_root`` and return the table.
 
-    The table is a sequence of immutable snapshots; the merge writes the next
-    one (partitioned by ``series_code``) and returns it. Re-running a batch
-    writes an identical snapshot.
+    The batch is reduced to its newest row per key and appended; readers take the newest row of all batches. So a batch
+    costs what it holds, however large the table is, and applying it again changes nothing.
     """
-    table = VersionedTable(spark, table_root)
-    merged = current_observations(batch)
-    existing = table.read(CURRENT_SCHEMA)
-    if existing is not None:
-        merged = current_observations(existing.unionByName(merged.select(*CURRENT_COLUMNS)))
-    return table.write(merged.select(*CURRENT_COLUMNS), partition_by=["series_code"]).select(*CURRENT_COLUMNS)
+    current_observations(batch).write.mode("append").partitionBy("series_code").parquet(table_root)
+    return read_current(spark, table_root)
+
+
+def read_current(spark: SparkSession, table_root: str) -> DataFrame:
+    """The newest row per key over all batches appended to ``table_root``."""
+    return current_observations(spark.read.schema(CURRENT_SCHEMA).parquet(table_root))
+
+
+def compact_current(spark: SparkSession, table_root: str, target: str) -> DataFrame:
+    """Write the table as one batch to a new folder, which later batches can go on with; ``table_root`` stays as it is."""
+    return upsert_current(spark, read_current(spark, table_root), target)
 
 
 def series_coverage(current: DataFrame) -> DataFrame:
@@ -76,20 +78,6 @@ def to_period(observations: DataFrame) -> DataFrame:
     return observations.select("obs_id", p.alias("period"), month_end(p).alias("month_end"), month_label(p).alias("label"))
 
 
-def read_current(spark: SparkSession, table_root: str) -> DataFrame | None:
-    df = VersionedTable(spark, table_root).read(CURRENT_SCHEMA)
-    return None if df is None else df.select(*CURRENT_COLUMNS)
-
-
-__all__ = [
-    "current_observations",
-    "upsert_current",
-    "series_coverage",
-    "to_period",
-    "read_current",
-]
-
-
 # DuckDB reference SQL over the raw tables (registered as views by name).
 CURRENT_OBSERVATIONS_SQL = """
 SELECT entity_code, series_code, stamp, value, revision, published_at, obs_id FROM (

@@ -28,6 +28,8 @@ def stream_current_observations(
     late arrival of an older revision never replaces a newer one. Runs until
     the available files are processed, then returns the table.
     """
+    # The table exists from the start, also if no file has landed yet.
+    upsert_current(spark, spark.createDataFrame([], OBSERVATION_SCHEMA), table_root)
     reader = spark.readStream.schema(OBSERVATION_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -43,9 +45,4 @@ def stream_current_observations(
         .start()
     )
     query.awaitTermination()
-    current = read_current(spark, table_root)
-    if current is None:
-        from macrocast.sources.observations import CURRENT_SCHEMA
-
-        return spark.createDataFrame([], CURRENT_SCHEMA)
-    return current
+    return read_current(spark, table_root)

@@ -22,6 +22,23 @@ def test_folder_reader_round_trip(spark, data_root):
     assert from_table.exceptAll(from_files).count() == 0
 
 
+def test_tasks_share_a_large_file(spark, tmp_path):
+    lines = ["DATE,LONG", *(f"2001-01-01,{i}" for i in range(5000)), "", "2002-01-01,7\r"]
+    folder = tmp_path / "landing" / "E1"
+    folder.mkdir(parents=True)
+    (folder / "LONG.csv").write_bytes("\n".join(lines).encode())
+    (folder / "SHORT.csv").write_bytes(b"DATE,SHORT\n2001-01-01,1\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 10_000)
+    try:
+        rows = landed.read_landed_dir(spark, str(tmp_path))
+        assert spark.read.text(str(folder)).rdd.getNumPartitions() > 5
+        found = {(r.file_path, r.line_no): r.line for r in rows.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = {("landing/E1/LONG.csv", i + 1): line for i, line in enumerate(lines)}
+    assert found == want | {("landing/E1/SHORT.csv", 1): "DATE,SHORT", ("landing/E1/SHORT.csv", 2): "2001-01-01,1"}
+
+
 def test_detect_monthly_gap_rule(spark):
     # Made-up landed lines: one file per first gap of 27, 28, 31 and 32 days, and a single-line file.
     rows = []
