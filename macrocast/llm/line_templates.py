@@ -9,6 +9,8 @@ stays in the first document that has it and is dropped from the others. Everythi
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,66 +21,75 @@ from macrocast.llm.texts import sized
 LEADING = 3
 # Share of words in which a line must agree with a template to share it.
 AGREEMENT = 0.7
-# A template is boilerplate from so many different texts on. Shorter lines are never dropped.
+# Share of words that hold letters and no digits, below which a line is data, such as a table row, and never boilerplate.
+FIXED = 0.5
+# A template is boilerplate from so many different texts on.
 MIN_TEXTS = 3
-MIN_WORDS = 3
 # Two documents that share so much of their joint text, boilerplate of others aside, are copies. A copy keeps what it
 # shares, so that near-duplicate removal can still tell it from a text of its own.
 COPY_SHARE = 0.8
+# Orders in which equally frequent lines are picked, so that one odd line can't hide a family from all of them.
+ORDERS = 4
 
 
 def _masked(line: Column) -> Column:
     return F.regexp_replace(line, "[0-9]+", "0")
 
 
-def _placed(lines: DataFrame) -> DataFrame:
-    """The lines that share a recurring template, each with the one that most texts have: (leaf, line, template)."""
-    kinds = lines.groupBy("leaf", "line").count()
-    words = kinds.select("*", F.posexplode(F.split("line", " ")).alias("place", "word"))
+def _placed(lines: DataFrame, words: DataFrame) -> DataFrame:
+    """The lines that share a recurring template, each with the one that most texts have: (line, template).
+
+    ``words`` holds the hashed words of each line. Everything else carries the lines' hashes only.
+    """
+    kinds = lines.groupBy("line").agg(F.count("*").alias("count"))
+    places = words.join(kinds, "line").select("leaf", "line", "count", F.posexplode("words").alias("place", "word"))
     # The leading words are the same in the whole leaf, so the first stands for all of them.
-    words = words.filter((F.col("place") == 0) | (F.col("place") >= LEADING))
-    words = words.select("leaf", "line", "count", F.xxhash64("leaf", "place", "word").alias("branch"))
-    # Among equally frequent lines every branch picks at random, so one odd line can't hide a family in all of them.
-    common = F.max_by("line", F.struct("count", F.xxhash64("branch", "line"))).alias("common")
-    common = words.groupBy("branch").agg(common, F.sum("count").alias("n")).filter(F.col("n") >= MIN_TEXTS).drop("n")
-    near = words.join(common, "branch").select("leaf", "line", "common").distinct()
-    own, other = F.split("line", " "), F.split("common", " ")
-    agree = F.size(F.filter(F.zip_with(own, other, lambda a, b: a == b), lambda same: same))
-    near = near.filter(agree >= AGREEMENT * F.size(own)).select("leaf", "line", F.xxhash64("leaf", "common").alias("template"))
-    exact = kinds.filter(F.col("count") >= MIN_TEXTS).select("leaf", "line", F.xxhash64("leaf", "line").alias("template"))
-    near = sized(near.unionAll(exact).distinct(), "line-near")
-
-    texts = lines.join(near, ["leaf", "line"]).select("template", "text").distinct().groupBy("template").count()
+    places = places.filter((F.col("place") == 0) | (F.col("place") >= LEADING))
+    pick = F.struct("count", F.xxhash64(F.col("place") % ORDERS, "line"))
+    places = places.select("line", "count", F.xxhash64("leaf", "place", "word").alias("branch"), pick.alias("pick"))
+    common = places.groupBy("branch").agg(F.max_by("line", "pick").alias("common"), F.sum("count").alias("n"))
+    common = common.filter(F.col("n") >= MIN_TEXTS).drop("n")
+    near = places.join(common, "branch").select("line", "common").distinct()
+    own, other = words.select("line", "words"), words.select(F.col("line").alias("common"), F.col("words").alias("others"))
+    agree = F.size(F.filter(F.zip_with("words", "others", lambda a, b: a == b), lambda same: same))
+    near = near.join(own, "line").join(other, "common").filter(agree >= AGREEMENT * F.size("words"))
+    exact = kinds.filter(F.col("count") >= MIN_TEXTS).select("line", F.col("line").alias("template"))
+    near = materialize(near.select("line", F.col("common").alias("template")).unionAll(exact).distinct(), "line-near")
+
+    texts = lines.join(near, "line").select("template", "text").distinct().groupBy("template").count()
     recurring = sized(texts.filter(F.col("count") >= MIN_TEXTS), "line-counts")
     best = F.max_by("template", F.struct("count", "template")).alias("template")
-    return near.join(recurring, "template").groupBy("leaf", "line").agg(best)
+    return near.join(recurring, "template").groupBy("line").agg(best)
 
 
 def boilerplate(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Numbers (from 0) of the lines to drop from each document: (key, numbers)."""
     texts = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text"), F.posexplode(F.split(text, "\n")))
     lines = texts.select("key", "text", F.col("pos").alias("number"), _masked(F.col("col")).alias("line"), (F.length("col") + 1).alias("size"))
-    n_words = F.size(F.split("line", " "))
-    leaf = F.xxhash64(n_words, F.substring_index("line", " ", LEADING))
-    lines = lines.select("*", leaf.alias("leaf"), n_words.alias("n_words")).filter(F.col("n_words") >= MIN_WORDS)
+    leaf = F.xxhash64(F.size(F.split("line", " ")), F.substring_index("line", " ", LEADING))
+    lines = lines.withColumn("leaf", leaf)
 
-    # Most leaves hold one text's line; only leaves that several texts reach are looked at word by word.
+    # Most leaves hold one text's line; only lines of leaves that several texts reach are looked at word by word.
     shared = lines.groupBy("leaf", "text").agg(F.lit(1).alias("one")).groupBy("leaf").count()
     shared = sized(shared.filter(F.col("count") >= MIN_TEXTS).select("leaf"), "line-leaves")
-    lines = materialize(lines.join(shared, "leaf"), "line-shared")
+    words = F.split("line", " ")
+    fixed = F.size(F.filter(words, lambda word: word.rlike(r"^[^0-9]*\p{L}[^0-9]*$")))
+    lines = lines.join(shared, "leaf").filter(fixed >= FIXED * F.size(words))
+    hashed = F.transform(words, lambda word: F.hash(word)).alias("words")
+    lines = materialize(lines.select("key", "text", "number", "size", "leaf", F.xxhash64("line").alias("line"), hashed), "line-shared")
+    words = materialize(lines.groupBy("line").agg(F.first("leaf").alias("leaf"), F.first("words").alias("words")), "line-words")
+    lines = lines.drop("words", "leaf")
+
     found, rest = [], lines
     while True:
-        placed = materialize(_placed(rest), "line-places")
+        placed = materialize(_placed(rest, words), "line-places")
         if placed.isEmpty():
             break
         found.append(placed)
-        rest = materialize(rest.join(sized(placed.select("leaf", "line"), "line-done"), ["leaf", "line"], "left_anti"), "line-rest")
+        rest = materialize(rest.join(sized(placed.select("line"), "line-done"), "line", "left_anti"), "line-rest")
     if not found:
         return lines.select("key", F.array("number").alias("numbers")).limit(0)
-    templates = found[0]
-    for more in found[1:]:
-        templates = templates.unionAll(more)
-    lines = materialize(lines.join(sized(templates, "line-templates"), ["leaf", "line"]), "line-recurring")
+    lines = materialize(lines.join(sized(reduce(DataFrame.unionAll, found), "line-templates"), "line"), "line-recurring")
     first = sized(lines.groupBy("template").agg(F.min("key").alias("first")), "line-first")
     again = lines.join(first, "template").filter(~F.col("key").eqNullSafe(F.col("first")))
     again = materialize(again.select("key", "first", "number", "size").distinct(), "line-again")
@@ -101,10 +112,12 @@ def drop_boilerplate(docs: DataFrame, key: str = "doc_id", text: str = "text", i
 
     Null and empty texts stay as they are. Rows that repeat a key are one document.
     """
-    found = sized(boilerplate(docs, key, text).toDF("_key", "_numbers"), "line-boilerplate")
-    joined = docs.join(found, F.col(key).eqNullSafe(F.col("_key")), "left")
-    lines = F.split(text, "\n")
-    kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("_numbers", i)), "\n")
-    dropping = F.col("_numbers").isNotNull()
-    columns = [F.when(dropping, kept).otherwise(F.col(c)).alias(c) if c == text else F.col(c) for c in docs.columns]
-    return joined.select(*columns, F.when(dropping, F.size("_numbers")).otherwise(0).cast("bigint").alias(into))
+    found = sized(boilerplate(docs, key, text), "line-boilerplate")
+    joined = docs.select(F.struct(*docs.columns).alias("doc")).join(found, F.col("doc")[key].eqNullSafe(F.col("key")), "left")
+    lines = F.split(F.col("doc")[text], "\n")
+    kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("numbers", i)), "\n")
+    dropping = F.col("numbers").isNotNull()
+    whole = {c: F.col("doc")[c] for c in docs.columns}
+    whole[text] = F.when(dropping, kept).otherwise(whole[text])
+    columns = [column.alias(c) for c, column in whole.items()]
+    return joined.select(*columns, F.when(dropping, F.size("numbers")).otherwise(0).cast("bigint").alias(into))
