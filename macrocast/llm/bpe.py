@@ -43,18 +43,23 @@ class _Irregular(Exception):
 
 
 class _Pieces(dict):
-    """Results for pieces of text between single spaces, each taken with the space before it."""
+    """Results for pieces of text between single spaces, each taken with the space before it.
+
+    A full table becomes the older one, from which pieces that are used again come back.
+    """
 
     def __init__(self, compute: Callable):
         super().__init__()
-        self.compute = compute
+        self.compute, self.older = compute, {}
 
     def __missing__(self, piece: str):
-        if not piece or piece[0].isspace() or piece[-1].isspace():
-            raise _Irregular
-        result = self.compute(" " + piece)
+        if (result := self.older.get(piece)) is None:
+            if not piece or piece[0].isspace() or piece[-1].isspace():
+                raise _Irregular
+            result = self.compute(" " + piece)
         if len(piece) <= LONGEST_KEPT:
-            if len(self) >= KEPT_PIECES:
+            if len(self) >= KEPT_PIECES // 2:
+                self.older = dict(self)
                 self.clear()
             self[piece] = result
         return result
@@ -68,10 +73,12 @@ class BytePairs:
         ids = file["model"]["vocab"]
         letters = byte_letters()
         self.first = [ids[letters[byte]] for byte in range(256)]
-        self.merges = {}
+        # Rank of each pair of ids, as one number, and the id that each rank merges to.
+        self.merges, self.merged = {}, []
         for rank, pair in enumerate(file["model"]["merges"]):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
-            self.merges[ids[left], ids[right]] = rank, ids[left + right]
+            self.merges[ids[left] << 32 | ids[right]] = rank
+            self.merged.append(ids[left + right])
         self.special = {token["content"]: token["id"] for token in file["added_tokens"]}
         self._special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         back = {letter: byte for byte, letter in letters.items()}
@@ -83,29 +90,38 @@ class BytePairs:
         self._ids = _Pieces(lambda piece: b"".join(map(word_ids, WORDS.findall(piece))))
 
     def merge(self, word: str) -> tuple[list[int], int]:
-        """The symbols that are left of a word, and how many merges it took."""
+        """The symbols that are left of a word, and how many merges it took. A heap entry is ``rank * n + place``."""
         symbols = [self.first[byte] for byte in word.encode()]
-        n, get = len(symbols), self.merges.get
-        heap = [(*found, i) for i in range(n - 1) if (found := get((symbols[i], symbols[i + 1])))]
+        n, get, merged = len(symbols), self.merges.get, self.merged
+        ranks = [get(a << 32 | b) for a, b in zip(symbols, symbols[1:])]
+        heap = [rank * n + i for i, rank in enumerate(ranks) if rank is not None]
         if not heap:
             return symbols, 0
         heapify(heap)
+        # ``ranks`` holds the rank of each symbol and the one after it now, so entries of changed pairs are known as stale.
+        ranks.append(None)
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
         merges = 0
         while heap:
-            rank, merged, i = heappop(heap)
-            j = after[i]
-            if symbols[i] < 0 or j >= n or get((symbols[i], symbols[j])) != (rank, merged):
+            rank, i = divmod(heappop(heap), n)
+            if ranks[i] != rank:
                 continue
-            symbols[i], symbols[j] = merged, -1
+            j = after[i]
+            symbols[i] = symbol = merged[rank]
+            symbols[j], ranks[j] = -1, None
             merges += 1
             after[i] = k = after[j]
             if k < n:
                 before[k] = i
-                if found := get((merged, symbols[k])):
-                    heappush(heap, (*found, i))
-            if (h := before[i]) >= 0 and (found := get((symbols[h], merged))):
-                heappush(heap, (*found, h))
+                ranks[i] = found = get(symbol << 32 | symbols[k])
+                if found is not None:
+                    heappush(heap, found * n + i)
+            else:
+                ranks[i] = None
+            if (h := before[i]) >= 0:
+                ranks[h] = found = get(symbols[h] << 32 | symbol)
+                if found is not None:
+                    heappush(heap, found * n + h)
         return [symbol for symbol in symbols if symbol >= 0], merges
 
     def _segments(self, text: str) -> Iterator[tuple[str, bool]]:
