@@ -27,7 +27,7 @@ from macrocast.llm.texts import prepare, vocabulary
 # Contractions, then letters, digits or other signs with the space before them, then white space.
 WORDS = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-KEPT_PIECES = 300_000
+KEPT_PIECES = 500_000
 LONGEST_KEPT = 64
 
 

@@ -1,17 +1,19 @@
 """Near-duplicate documents by a chosen-path similarity join.
 
 A document is its set of word shingles. In each of many independent trees it goes down a path chosen by minwise
-shingles, which similar documents choose alike. Small nodes are compared exhaustively by bit sketches. A large node is
-mostly one group of similar documents, so its members first meet only one of them; then all pairs that this left in
-different components are compared, in tiles. Candidates are confirmed on full sets, first the best one of each
-document, then those that still link different components. Connected documents form a component.
+shingles, which similar documents choose alike. Nodes branch by further shingles until they are small. Small nodes are
+compared exhaustively by bit sketches, and the pairs found are confirmed on full sets.
 
-Documents with equal sets are one from the start, so groups of copies cost no comparisons.
+A node that is one family of similar documents doesn't get small by branching, or gives more pairs than documents. Its
+members first meet only one of them. What this leaves in different components is then compared on full sets, family by
+family in tiles, and only links between components leave a tile. So the rows grow with the documents, not with their
+pairs. Connected documents form a component. Documents with equal sets are one from the start.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +24,17 @@ from macrocast.config import materialize
 from macrocast.llm.texts import prepare, sized
 from macrocast.llm.words import distinct, mix, words
 
-# Minwise shingles of each document. TREES * TOKENS of them choose the nodes, all make up the sketch.
-# A pair of similarity 0.8 shares a node in a tree with probability 0.8^4 = 0.41, so 24 trees miss 3 in a million.
+# Minwise shingles of each document. Those of the trees choose the nodes, all make up the sketch.
 MINWISE = 128
-TREES, TOKENS = 24, 4
+# A node is chosen by the first number of shingles; where it is large, its documents branch by the next number.
+# A pair of similarity 0.8 shares a node of a tree with probability 0.64 at the top and 0.41 at the bottom.
+TREES, DEPTHS = 20, (2, 3, 4)
 # Nodes of more documents are large.
 NODE_SIZE = 48
-# A tile compares so many documents with as many others.
-TILE = 1024
+# A tile compares up to so many documents, of so many shingles together, with as many others.
+TILE, TILE_SHINGLES = 1024, 1 << 21
+# Shingles that a tile compares at once.
+COLUMNS = 4096
 # Pairs whose sketches suggest a similarity this far below the threshold aren't confirmed (over 4 deviations).
 SLACK = 0.25
 
@@ -37,8 +42,8 @@ _random = np.random.default_rng(11)
 _FACTORS = _random.integers(1, 1 << 32, MINWISE, np.uint64).astype("u4") | np.uint32(1)
 
 SETS = "key long, n_shingles long, print1 long, print2 long, minwise binary"
-NODES = "node long, doc long, sketch1 long, sketch2 long"
-PAIRS, PAIR = "a long, b long, alike double", ["a", "b", "alike"]
+NODES = "doc long, sketch1 long, sketch2 long, path array<long>"
+PAIRS, PAIR = "a long, b long, alike double, crowded long", ["a", "b", "alike", "crowded"]
 
 
 def _minwise(text: np.ndarray, value: np.ndarray, n: int) -> np.ndarray:
@@ -88,8 +93,8 @@ def _path(minwise: np.ndarray, start: np.ndarray) -> np.ndarray:
     return start
 
 
-def _nodes(sets: DataFrame) -> DataFrame:
-    """Node of each document in every tree, with the document's sketch."""
+def _paths(sets: DataFrame) -> DataFrame:
+    """The nodes that each document can reach in every tree, from the top down, with the document's sketch."""
 
     def branched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,12 +103,16 @@ def _nodes(sets: DataFrame) -> DataFrame:
             doc = batch.column(0).to_numpy()
             minwise = np.frombuffer(b"".join(batch.column(1).to_pylist()), "u4").reshape(-1, MINWISE)
             bits = np.packbits((mix(minwise.astype(np.uint64)) & np.uint64(1)).astype(bool), axis=1).view("i8")
-            nodes = [
-                _path(minwise[:, tree * TOKENS :][:, :TOKENS], np.full(len(doc), tree + 1, np.uint64))
-                for tree in range(TREES)
-            ]
-            columns = [np.concatenate(nodes).view("i8"), *(np.tile(c, TREES) for c in (doc, *bits.T))]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["node", "doc", "sketch1", "sketch2"])
+            paths = []
+            for tree in range(TREES):
+                node, used = np.full(len(doc), tree + 1, np.uint64), tree * DEPTHS[-1]
+                for above, depth in zip((0, *DEPTHS), DEPTHS):
+                    node = _path(minwise[:, used + above : used + depth], node)
+                    paths.append(node)
+            paths = np.stack(paths, axis=1).ravel().view("i8")
+            ends = np.arange(len(doc) * TREES + 1, dtype="i4") * len(DEPTHS)
+            columns = [*(pa.array(np.repeat(c, TREES)) for c in (doc, *bits.T)), pa.ListArray.from_arrays(ends, paths)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc", "sketch1", "sketch2", "path"])
 
     return sets.select("doc", "minwise").mapInArrow(branched, NODES)
 
@@ -114,27 +123,40 @@ def _alike(sketches: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarr
 
 
 def _pairs_of(nodes: DataFrame, least: float) -> DataFrame:
-    """Pairs of each small node's documents whose sketches suggest a similarity of ``least`` or more."""
+    """Pairs of each small node's documents whose sketches suggest a similarity of ``least`` or more.
+
+    A node with more such pairs than documents is crowded: it gives only those with its most similar document, and a row
+    that names the node.
+    """
     members = nodes.groupBy("node").agg(F.collect_list(F.struct("doc", "sketch1", "sketch2")).alias("members"))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column(0)
-            ends = np.append(lists.offsets.to_numpy()[:-1], lists.offsets.to_numpy()[-1])
+            node, lists = batch.column(0).to_numpy(), batch.column(1)
+            ends = lists.offsets.to_numpy()
             doc, *sketches = (column.to_numpy() for column in lists.values.flatten())
             found = []
             for size in np.unique(np.diff(ends)):
-                start = ends[:-1][np.diff(ends) == size]
-                for i, j in zip(*np.triu_indices(size, 1)):
-                    a, b = start + i, start + j
-                    alike = _alike(sketches, a, b)
-                    kept = alike >= least
-                    found.append((np.maximum(doc[a], doc[b])[kept], np.minimum(doc[a], doc[b])[kept], alike[kept]))
+                chosen = np.flatnonzero(np.diff(ends) == size)
+                i, j = np.triu_indices(size, 1)
+                a, b = ends[chosen, None] + i, ends[chosen, None] + j
+                alike = _alike(sketches, a, b)
+                kept = alike >= least
+                crowded = kept.sum(axis=1) > size
+                if crowded.any():
+                    of = (np.arange(size) == i[:, None]) | (np.arange(size) == j[:, None])
+                    centre = (np.where(kept, alike, 0)[crowded] @ of).argmax(axis=1)
+                    kept[crowded] &= of.T[centre]
+                    names = node[chosen[crowded]]
+                    found.append((names, names, np.zeros(len(names)), np.ones(len(names), bool)))
+                x, y = doc[a[kept]], doc[b[kept]]
+                found.append((np.maximum(x, y), np.minimum(x, y), alike[kept], np.zeros(len(x), bool)))
             if found:
-                columns = [pa.array(np.concatenate(column)) for column in zip(*found)]
+                a, b, alike, named = map(np.concatenate, zip(*found))
+                columns = [pa.array(a, mask=named), pa.array(b, mask=named), pa.array(alike), pa.array(a, mask=~named)]
                 yield pa.RecordBatch.from_arrays(columns, PAIR)
 
-    return members.select("members").mapInArrow(compared, PAIRS)
+    return members.where("size(members) > 1").select("node", "members").mapInArrow(compared, PAIRS)
 
 
 def _with_one(members: DataFrame, least: float) -> DataFrame:
@@ -150,52 +172,8 @@ def _distinct(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.max("alike").alias("alike"))
 
 
-def _across(members: DataFrame, known: DataFrame, least: float) -> DataFrame:
-    """Pairs of each large node's documents that are in different components, if their sketches suggest ``least``.
-
-    The documents of a node's main component need no comparison with each other. The others are dealt into blocks that
-    meet each other and the blocks of the main component, each pair of blocks in a tile of its own.
-    """
-    members = members.join(known.toDF("doc", "component"), "doc", "left")
-    members = members.withColumn("component", F.coalesce("component", "doc"))
-    parts = members.groupBy("node", "component").count().groupBy("node")
-    parts = parts.agg(
-        F.max_by("component", F.struct("count", "component")).alias("main"),
-        F.max("count").alias("n_main"),
-        (F.sum("count") - F.max("count")).alias("n_others"),
-    )
-    members = members.join(sized(parts.filter("n_others > 0"), "near-mixed"), "node")
-    own, others = F.xxhash64("doc"), F.ceil(F.col("n_others") / TILE)
-    main = F.ceil(F.col("n_main") / TILE)
-    is_main = F.col("component") == F.col("main")
-    block = F.when(is_main, others + F.pmod(own, main)).otherwise(F.pmod(own, others))
-    last = F.when(is_main, others).otherwise(others + main) - 1
-    dealt = members.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
-    tiles = dealt.groupBy("node", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).agg(
-        F.collect_list(F.struct("block", "component", "doc", "sketch1", "sketch2")).alias("members")
-    )
-
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low, high, members in zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns[:2]), batch.column(2)):
-                block, component, doc, *sketches = (column.to_numpy() for column in members.values.flatten())
-                left, right = np.flatnonzero(block == low)[:, None], np.flatnonzero(block == high)
-                alike = _alike(sketches, left, right)
-                kept = (alike >= least) & (component[left] != component[right])
-                if low == high:
-                    kept &= left < right
-                i, j = np.nonzero(kept)
-                a, b = doc[left[i, 0]], doc[right[j]]
-                columns = [np.maximum(a, b), np.minimum(a, b), alike[kept]]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], PAIR)
-
-    return tiles.select("low", "high", "members").mapInArrow(compared, PAIRS)
-
-
-def confirmed(pairs: DataFrame, docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets have ``percent`` or more of their union in common."""
-    involved = pairs.select(F.col("a").alias("doc")).distinct().union(pairs.select("b").distinct()).distinct()
-    involved = sized(involved, "near-involved")
+def _full_sets(docs: DataFrame, involved: DataFrame, key: str, text: str, size: int) -> DataFrame:
+    """All shingles of the documents ``involved``: (doc, shingles)."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -205,14 +183,111 @@ def confirmed(pairs: DataFrame, docs: DataFrame, key: str, text: str, size: int,
                 sets = pa.ListArray.from_arrays(ends, value.view("i8"))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(group.first, group.n), sets], ["doc", "shingles"])
 
-    rows = docs.select(F.col(key).cast("long").alias("doc"), text).join(involved, "doc")
-    sets = materialize(rows.mapInArrow(listed, "doc long, shingles array<long>").dropDuplicates(["doc"]), "near-sets")
+    rows = docs.select(F.col(key).cast("long").alias("doc"), text).join(sized(involved, "near-involved"), "doc")
+    return materialize(rows.mapInArrow(listed, "doc long, shingles array<long>").dropDuplicates(["doc"]), "near-sets")
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets have ``percent`` or more of their union in common."""
+    involved = pairs.select(F.col("a").alias("doc")).distinct().union(pairs.select("b").distinct()).distinct()
+    sets = _full_sets(docs, involved, key, text, size)
     both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
     common = F.size(F.array_intersect("left", "right"))
     union = F.size("left") + F.size("right") - common
     return both.filter(100 * common >= percent * union).select("a", "b")
 
 
+def _common(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
+    """Number of shingles that each set of ``left`` shares with each of ``right``."""
+    values = [side.flatten().to_numpy() for side in (left, right)]
+    owners = [np.repeat(np.arange(len(side)), np.diff(side.offsets.to_numpy())) for side in (left, right)]
+    shared = np.intersect1d(*values)
+    common = np.zeros((len(left), len(right)), np.float32)
+    for first in range(0, len(shared), COLUMNS):
+        part = shared[first : first + COLUMNS]
+        grids = []
+        for value, owner, side in zip(values, owners, (left, right)):
+            place = np.minimum(np.searchsorted(part, value), len(part) - 1)
+            held = part[place] == value
+            grids.append(np.zeros((len(side), len(part)), np.float32))
+            grids[-1][owner[held], place[held]] = 1
+        common += grids[0] @ grids[1].T
+    return common.astype(int)
+
+
+def _forest(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
+    """Those of the links between ``a`` and ``b`` that connect all that the links connect, without circles."""
+    above: dict[int, int] = {}
+
+    def top(x: int) -> int:
+        while above.get(x, x) != x:
+            above[x] = x = above.get(above[x], above[x])
+        return x
+
+    kept = []
+    for x, y in np.unique(np.stack([a, b], axis=1), axis=0).tolist():
+        one, other = top(x), top(y)
+        if one != other:
+            above[max(one, other)] = min(one, other)
+            kept.append((max(x, y), min(x, y)))
+    return kept
+
+
+def _across(members: DataFrame, known: DataFrame, sizes: DataFrame, full_sets, least: float, percent: int) -> DataFrame:
+    """Links between components among the documents of crowded nodes, confirmed on full sets: (a, b) of components.
+
+    Nodes with the same main component are one family, in whichever trees they are. Documents of the main component need
+    no comparison with each other. The others are dealt into blocks that meet each other and the blocks of the main
+    component, each pair of blocks in a tile of its own.
+    """
+    members = members.join(known.toDF("doc", "component"), "doc", "left")
+    members = members.withColumn("component", F.coalesce("component", "doc"))
+    parts = members.groupBy("node", "component").count().groupBy("node")
+    parts = parts.agg(F.max_by("component", F.struct("count", "component")).alias("family"), F.count("*").alias("n"))
+    mixed = sized(parts.filter("n > 1").select("node", "family"), "near-mixed")
+    members = members.join(mixed, "node").select("family", "doc", "component", "sketch1", "sketch2").distinct()
+    members = materialize(members.join(sizes, "doc"), "near-family")
+    if members.isEmpty():
+        return members.select(F.col("doc").alias("a"), F.col("doc").alias("b"))
+
+    is_main = F.col("component") == F.col("family")
+
+    def blocks(side) -> F.Column:
+        n, shingles = F.count_if(side) / TILE, F.sum(F.when(side, F.col("n_shingles")).otherwise(0)) / TILE_SHINGLES
+        return F.ceil(F.greatest(n, shingles))
+
+    dealt = members.join(sized(members.groupBy("family").agg(blocks(is_main).alias("main"), blocks(~is_main).alias("others")), "near-families"), "family")
+    own = F.xxhash64("doc")
+    block = F.when(is_main, F.col("others") + F.pmod(own, F.greatest("main", F.lit(1)))).otherwise(F.pmod(own, F.greatest("others", F.lit(1))))
+    last = F.when(is_main, F.col("others")).otherwise(F.col("others") + F.col("main")) - 1
+    dealt = dealt.filter("others > 0").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    tiles = dealt.join(full_sets(members.select("doc").distinct()), "doc")
+    tiles = tiles.groupBy("family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).agg(
+        F.collect_list(F.struct("block", "component", "doc", "sketch1", "sketch2", "shingles")).alias("members")
+    )
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, high, tile in zip(*(column.to_numpy() for column in batch.columns[:2]), batch.column(2)):
+                *columns, shingles = tile.values.flatten()
+                block, component, doc, *sketches = (column.to_numpy() for column in columns)
+                left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+                maybe = (_alike(sketches, left[:, None], right) >= least) & (component[left][:, None] != component[right])
+                if low == high:
+                    maybe &= left[:, None] < right
+                rows, columns = np.flatnonzero(maybe.any(axis=1)), np.flatnonzero(maybe.any(axis=0))
+                left, right, maybe = left[rows], right[columns], maybe[np.ix_(rows, columns)]
+                sets = [shingles.take(pa.array(side)) for side in (left, right)]
+                common = _common(*sets)
+                n_left, n_right = (np.diff(side.offsets.to_numpy()) for side in sets)
+                i, j = np.nonzero(maybe & (100 * common >= percent * (n_left[:, None] + n_right - common)))
+                links = _forest(component[left[i]], component[right[j]])
+                if links:
+                    yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*links)], ["a", "b"])
+
+    return tiles.select("low", "high", "members").mapInArrow(compared, "a long, b long").distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """Smallest reachable document for every linked one: (doc, component).
 
@@ -248,30 +323,40 @@ def near_duplicates(
     )
     alike = materialize(alike, "near-distinct")
     least = percent / 100 - SLACK
-    nodes = materialize(_nodes(alike), "near-nodes")
-    sizes = nodes.groupBy("node").count().filter("count > 1")
-    sizes = materialize(sizes, "near-sizes")
-    small = nodes.join(sizes.filter(F.col("count") <= NODE_SIZE).select("node"), "node")
-    large = sized(sizes.filter(F.col("count") > NODE_SIZE).select("node"), "near-large")
-    members = materialize(nodes.join(large, "node"), "near-members")
-
-    def linked(pairs: DataFrame, links: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-        """``links`` and those among the candidates that join further documents, and the components of all."""
-        best = pairs.groupBy("a").agg(F.max_by("b", F.struct("alike", -F.col("b"))).alias("b"))
-        found = materialize(confirmed(best, docs, key, text, size, percent), "near-best")
-        links = links.unionAll(found) if links else found
-        known = components(links)
-        left, right = known.toDF("a", "at"), known.toDF("b", "bt")
-        open_pairs = pairs.join(best, ["a", "b"], "left_anti").join(left, "a", "left").join(right, "b", "left")
-        open_pairs = materialize(open_pairs.filter("coalesce(at, a) != coalesce(bt, b)").select("a", "b"), "near-open")
-        more = materialize(confirmed(open_pairs, docs, key, text, size, percent), "near-more")
-        return (links, known) if more.isEmpty() else (links.unionAll(more), components(links.unionAll(more)))
-
-    pairs = _pairs_of(small, least).unionAll(_with_one(members, least))
-    links, known = linked(materialize(_distinct(pairs), "near-candidates"), None)
-    across = materialize(_distinct(_across(members, known, least)), "near-across")
-    if not across.isEmpty():
-        links, known = linked(across, links)
+    nodes = materialize(_paths(alike), "near-paths")
+    pairs, small, open_nodes = [], [], nodes
+    for depth in range(len(DEPTHS)):
+        at = open_nodes.withColumn("node", F.col("path")[depth])
+        large = sized(at.groupBy("node").count().filter(F.col("count") > NODE_SIZE).select("node"), "near-large")
+        small.append(at.join(large, "node", "left_anti").drop("path"))
+        pairs.append(_pairs_of(small[-1], least))
+        open_nodes = at.join(large, "node").select("doc", "sketch1", "sketch2", "path")
+    members = materialize(open_nodes.withColumn("node", F.col("path")[len(DEPTHS) - 1]).drop("path"), "near-members")
+    pairs = materialize(reduce(DataFrame.unionAll, pairs), "near-pairs")
+    candidates = pairs.filter("a is not null").select("a", "b", "alike").unionAll(_with_one(members, least))
+    candidates = materialize(_distinct(candidates), "near-candidates")
+
+    best = candidates.groupBy("a").agg(F.max_by("b", F.struct("alike", -F.col("b"))).alias("b"))
+    links = materialize(confirmed(best, docs, key, text, size, percent), "near-best")
+    known = components(links)
+
+    def further(found: DataFrame) -> None:
+        nonlocal links, known
+        found = materialize(found, "near-more")
+        if not found.isEmpty():
+            links = links.unionAll(found)
+            known = components(links)
+
+    left, right = known.toDF("a", "at"), known.toDF("b", "bt")
+    rest = candidates.join(best, ["a", "b"], "left_anti").join(left, "a", "left").join(right, "b", "left")
+    rest = materialize(rest.filter("coalesce(at, a) != coalesce(bt, b)").select("a", "b"), "near-open")
+    further(confirmed(rest, docs, key, text, size, percent))
+
+    crowded = sized(pairs.filter("a is null").select(F.col("crowded").alias("node")), "near-crowded")
+    for nodes in small:
+        members = members.unionByName(nodes.join(crowded, "node"))
+    n_shingles = alike.select("doc", "n_shingles")
+    further(_across(members, known, n_shingles, lambda some: _full_sets(docs, some, key, text, size), least, percent))
     place = alike.select(*same, "doc").join(known, "doc", "left")
     place = place.select(*same, F.coalesce("component", "doc").alias("component_id"))
     placed = sets.select("key", *same).join(place, same, "left")
