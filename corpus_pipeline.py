@@ -1,7 +1,8 @@
 """Preparing a corpus for training: weak texts, boilerplate, copies and benchmark leaks go, then it is tokenised.
 
 Every stage takes the documents that the one before kept and returns them in the same columns; the last adds token
-ids. Stages are written to the shared checkpoint folder, so a lost executor costs no finished stage.
+ids. Stages are written to the shared checkpoint folder, so a lost executor costs no finished stage. Missing and empty
+texts are too short to keep; other columns may be null. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -43,7 +44,10 @@ def drop_leaked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add the token ids of each text and whether decoding them gives the text back."""
+    """Add the token ids of each text and whether decoding them gives the text back, as ``ids`` and ``round_trip``.
+
+    Columns that already have these names are replaced.
+    """
     encoded = docs.withColumn("ids", bpe.encode_texts(docs))
     same = bpe.decode_ids(encoded) == F.coalesce("text", F.lit(""))
     return encoded.withColumn("round_trip", same)
