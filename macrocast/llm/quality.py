@@ -2,7 +2,8 @@
 
 A text's mix of character classes and of common words is compared with that of ordinary prose by Jensen-Shannon
 distance (0: the same mix, 1: nothing in common). Words are compared with each known language and the nearest
-counts, so the language needn't be known. Texts too short for stable shares skip that comparison.
+counts, so the language needn't be known. Texts too short for stable shares skip that comparison, and so do texts with
+hardly any of the common words: they are in another language.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ COMMON = {
 }
 MIN_COMMON_WORDS = 200
 MAX_WORD_DISTANCE = 0.27
+# A text is in none of these languages if fewer of its words are common ones. Its word distance is 0.
+MIN_COMMON_SHARE = 0.01
 
 SYMBOLS = list(b"#*$%&|<>")
 RESULT = (
@@ -104,9 +107,10 @@ def measure(texts: pa.Array) -> pa.Array:
         found = codes[order][place] == group.hash
         table = np.bincount(group.text[found] * len(known) + order[place[found]], minlength=n * len(known))
         table = table.reshape(n, len(known)) / np.maximum(n_words, 1)[:, None]
-        nearest = np.ones(n)
+        nearest, most = np.ones(n), np.zeros(n)
         for common in COMMON.values():
             shares = table[:, [known.index(word) for word in common]]
+            most = np.maximum(most, shares.sum(axis=1))
             shares = np.column_stack([shares, np.where(n_words > 0, 1 - shares.sum(axis=1), 0)])
             reference = np.array([*common.values(), 1 - sum(common.values())])
             nearest = np.minimum(nearest, js_distance(shares, reference))
@@ -118,7 +122,7 @@ def measure(texts: pa.Array) -> pa.Array:
             np.array([_repeated_lines(t.as_py() or "") for t in texts.slice(group.first, n)], int),
             _repeated(group),
             js_distance(by_class / np.maximum(characters, 1)[:, None], np.array(PROSE)),
-            nearest,
+            np.where(most < MIN_COMMON_SHARE, 0.0, nearest),
         ))
     columns = [np.concatenate(column) for column in zip(*out)] if out else [np.empty(0)] * 7
     names = [field.split(":")[0] for field in RESULT[7:-1].split(",")]
