@@ -307,6 +307,22 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _between(pairs: DataFrame, known: DataFrame) -> DataFrame:
+    """Pairs with the components of both documents; a document without links is its own."""
+    found = pairs.join(known.toDF("a", "at"), "a", "left").join(known.toDF("b", "bt"), "b", "left")
+    return found.select("a", "b", F.coalesce("at", "a").alias("at"), F.coalesce("bt", "b").alias("bt"))
+
+
+def _joined(known: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after ``links`` between components; each two of them need one link, however many documents agree."""
+    links = materialize(links.distinct(), "near-links")
+    if links.isEmpty():
+        return known
+    larger = components(links)
+    moved = known.join(larger.toDF("component", "top"), "component", "left").select("doc", F.coalesce("top", "component").alias("component"))
+    return materialize(moved.unionByName(larger.join(known, "doc", "left_anti")), "near-components")
+
+
 def near_duplicates(
     docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -330,33 +346,23 @@ def near_duplicates(
         large = sized(at.groupBy("node").count().filter(F.col("count") > NODE_SIZE).select("node"), "near-large")
         small.append(at.join(large, "node", "left_anti").drop("path"))
         pairs.append(_pairs_of(small[-1], least))
-        open_nodes = at.join(large, "node").select("doc", "sketch1", "sketch2", "path")
+        open_nodes = at.join(large, "node", "left_semi").select("doc", "sketch1", "sketch2", "path")
     members = materialize(open_nodes.withColumn("node", F.col("path")[len(DEPTHS) - 1]).drop("path"), "near-members")
     pairs = materialize(reduce(DataFrame.unionAll, pairs), "near-pairs")
     candidates = pairs.filter("a is not null").select("a", "b", "alike").unionAll(_with_one(members, least))
     candidates = materialize(_distinct(candidates), "near-candidates")
 
     best = candidates.groupBy("a").agg(F.max_by("b", F.struct("alike", -F.col("b"))).alias("b"))
-    links = materialize(confirmed(best, docs, key, text, size, percent), "near-best")
-    known = components(links)
-
-    def further(found: DataFrame) -> None:
-        nonlocal links, known
-        found = materialize(found, "near-more")
-        if not found.isEmpty():
-            links = links.unionAll(found)
-            known = components(links)
-
-    left, right = known.toDF("a", "at"), known.toDF("b", "bt")
-    rest = candidates.join(best, ["a", "b"], "left_anti").join(left, "a", "left").join(right, "b", "left")
-    rest = materialize(rest.filter("coalesce(at, a) != coalesce(bt, b)").select("a", "b"), "near-open")
-    further(confirmed(rest, docs, key, text, size, percent))
+    known = components(materialize(confirmed(best, docs, key, text, size, percent), "near-best"))
+    rest = _between(candidates.join(best, ["a", "b"], "left_anti"), known).filter("at != bt").select("a", "b")
+    found = confirmed(materialize(rest, "near-open"), docs, key, text, size, percent)
+    known = _joined(known, _between(found, known).select(F.col("at").alias("a"), F.col("bt").alias("b")))
 
     crowded = sized(pairs.filter("a is null").select(F.col("crowded").alias("node")), "near-crowded")
     for nodes in small:
-        members = members.unionByName(nodes.join(crowded, "node"))
+        members = members.unionByName(nodes.join(crowded, "node", "left_semi"))
     n_shingles = alike.select("doc", "n_shingles")
-    further(_across(members, known, n_shingles, lambda some: _full_sets(docs, some, key, text, size), least, percent))
+    known = _joined(known, _across(members, known, n_shingles, lambda some: _full_sets(docs, some, key, text, size), least, percent))
     place = alike.select(*same, "doc").join(known, "doc", "left")
     place = place.select(*same, F.coalesce("component", "doc").alias("component_id"))
     placed = sets.select("key", *same).join(place, same, "left")
