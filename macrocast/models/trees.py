@@ -25,6 +25,9 @@ from macrocast.config import ship_package
 # Trees that grow together; bounds the memory of a level.
 TOGETHER = 50
 
+# Values of a level's rows that are compared at once.
+CACHED = 1 << 13
+
 # Fits the first two arguments (features, target) and predicts the rows of the third.
 Model = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
@@ -52,13 +55,24 @@ class Trees:
         return self.value[node]
 
 
-def grow(x: np.ndarray, y: np.ndarray, weights: np.ndarray, min_leaf: int = 1, max_depth: int | None = None) -> Trees:
+def ranked(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rank of each row among each feature's different values, and these values; a row for each feature."""
+    values = [np.unique(column, return_inverse=True) for column in x.T]
+    rank = np.array([place for _, place in values], int).reshape(x.shape[1], len(x))
+    different = np.zeros(rank.shape)
+    for own, (found, _) in zip(different, values):
+        own[: len(found)] = found
+    return rank, different
+
+
+def grow(
+    x: np.ndarray, y: np.ndarray, weights: np.ndarray, min_leaf: int = 1, max_depth: int | None = None, ranks=None
+) -> Trees:
     """Grow one tree for each row of ``weights``, which says how often the tree draws each row of ``x``.
 
-    Sizes of nodes and leaves count different rows, not repeated draws.
+    Sizes of nodes and leaves count different rows, not repeated draws. ``ranks`` are those of ``x``, if known.
     """
-    values = [np.unique(column, return_inverse=True) for column in x.T]
-    rank = np.array([place for _, place in values]).reshape(x.shape[1], len(x))
+    rank, different = ranks or ranked(x)
     node, row = np.nonzero(weights)
     weight, base = weights[node, row].astype(float), y.mean()
     target = y - base
@@ -78,16 +92,15 @@ def grow(x: np.ndarray, y: np.ndarray, weights: np.ndarray, min_leaf: int = 1, m
         kept = open_[node]
         if depth == max_depth or not kept.any() or not len(rank):
             break
-        node, row, weight = node[kept], row[kept], weight[kept]
-        ids, at = np.unique(node, return_inverse=True)
+        row, weight = row[kept], weight[kept]
+        ids, at = np.flatnonzero(open_), (np.cumsum(open_) - 1)[node[kept]]
         best, place, lower, upper = _best_cuts(rank, at, row, weight, target, min_leaf)
         split = np.flatnonzero(best > 0)
         if not len(split):
             break
-        for i in split:
-            different, a, b = values[place[i]][0], lower[i], upper[i]
-            middle = different[a] / 2 + different[b] / 2
-            cut[ids[i]] = middle if different[a] <= middle < different[b] else different[a]
+        below, above = different[place[split], lower[split]], different[place[split], upper[split]]
+        middle = below / 2 + above / 2
+        cut[ids[split]] = np.where((below <= middle) & (middle < above), middle, below)
         feature[ids[split]] = place[split]
         child = np.full(len(ids), -1)
         child[split] = 2 * np.arange(len(split))
@@ -100,40 +113,61 @@ def grow(x: np.ndarray, y: np.ndarray, weights: np.ndarray, min_leaf: int = 1, m
 
 
 def _best_cuts(rank, node, row, weight, target, min_leaf):
-    """For each node the gain of its best cut (0 without one), its feature and the ranks on both sides of it."""
-    order = np.argsort(node * (rank.max() + 1) + rank[:, row], axis=1)
-    own = np.sort(node)
-    starts = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
-    ends = np.append(starts[1:], len(own)) - 1
-    ranks = np.take_along_axis(rank[:, row], order, axis=1)
-
-    def running(values):
-        """Sum up to each place within its node, and the sum of the whole node."""
-        up_to = np.cumsum(values[order], axis=1)
-        before = np.where(starts > 0, up_to[:, starts - 1], 0)
-        return up_to - before[:, own], (up_to[:, ends] - before)[:, own]
+    """For each node the gain of its best cut (0 without one), its feature and the ranks on both sides of it.
 
-    size, all_size = running(weight)
-    total, all_total = running(weight * target[row])
+    Every node has at least twice ``min_leaf`` rows. Features are taken a few at a time, which keeps them in the
+    processor's cache.
+    """
+    count = np.bincount(node)
+    own, ends = np.repeat(np.arange(len(count)), count), np.cumsum(count) - 1
+    starts = ends + 1 - count
     seen = np.arange(len(own)) - starts[own] + 1
-    allowed = (seen >= min_leaf) & (ends[own] - starts[own] + 1 - seen >= min_leaf)
-    allowed = allowed[:-1] & (own[1:] == own[:-1]) & (ranks[:, 1:] != ranks[:, :-1])
-    gain = np.zeros(size.shape)
-    rest = np.where(allowed, all_size[:, :-1] - size[:, :-1], 1)
-    apart = total[:, :-1] / size[:, :-1] - (all_total - total)[:, :-1] / rest
-    gain[:, :-1] = np.where(allowed, size[:, :-1] * rest / all_size[:, :-1] * apart**2, 0)
-    by_feature = np.maximum.reduceat(gain, starts, axis=1)
-    feature = by_feature.argmax(axis=0)
-    best = by_feature.max(axis=0)
-    hits = np.flatnonzero(gain[feature[own], np.arange(len(own))] == best[own])
-    first = hits[np.unique(own[hits], return_index=True)[1]]
-    return best, feature, ranks[feature, first], ranks[feature, np.minimum(first + 1, len(own) - 1)]
+    # Cuts behind these places leave enough rows on both sides.
+    cuts = np.flatnonzero((seen >= min_leaf) & (count[own] - seen >= max(min_leaf, 1)))
+    of = own[cuts]
+    all_size = np.bincount(node, weight)
+    size_before = (np.cumsum(all_size) - all_size)[of]
+    all_size = all_size[of]
+    pulled, first_key = weight * target[row], node * (rank.max() + 1)
+    order, gain = np.empty((len(rank), len(own)), int), np.empty((len(rank), len(cuts)))
+    tied = rank.max(axis=1) < rank.shape[1] - 1
+    step = max(1, CACHED // len(own))
+    for some in (slice(i, i + step) for i in range(0, len(rank), step)):
+        keys = rank[some].take(row, axis=1)
+        keys += first_key
+        order[some] = places = np.argsort(keys, axis=1)
+        size = np.cumsum(weight.take(places), axis=1).take(cuts, axis=1)
+        size -= size_before
+        up_to = np.cumsum(pulled.take(places), axis=1)
+        before = np.where(starts > 0, up_to[:, starts - 1], 0)
+        all_total = (up_to[:, ends] - before).take(of, axis=1)
+        total = up_to.take(cuts, axis=1)
+        total -= before.take(of, axis=1)
+        rest = all_size - size
+        all_total -= total
+        all_total /= rest
+        total /= size
+        total -= all_total
+        total *= total
+        size *= rest
+        size /= all_size
+        np.multiply(size, total, out=gain[some])
+        if tied[some].any():
+            keys = np.take_along_axis(keys, places, axis=1)
+            gain[some] *= (keys[:, 1:] != keys[:, :-1]).take(cuts, axis=1)
+    firsts = np.searchsorted(of, np.arange(len(count)))
+    by_feature = np.maximum.reduceat(gain, firsts, axis=1)
+    feature, best = by_feature.argmax(axis=0), by_feature.max(axis=0)
+    hits = np.flatnonzero(gain[feature[of], np.arange(len(cuts))] == best[of])
+    first = cuts[hits[np.searchsorted(of[hits], np.arange(len(count)))]]
+    return best, feature, *(rank[feature, row[order[feature, place]]] for place in (first, first + 1))
 
 
 def forest(x: np.ndarray, y: np.ndarray, num_trees: int, min_leaf: int, max_depth: int | None = None, seed: int = 42):
     """Trees grown on as many rows as there are, drawn with repetition; a list of blocks of ``Trees``."""
     draws = np.random.default_rng(seed).multinomial(len(y), np.full(len(y), 1 / len(y)), size=num_trees)
-    return [grow(x, y, draws[i : i + TOGETHER], min_leaf, max_depth) for i in range(0, num_trees, TOGETHER)]
+    ranks = ranked(x)
+    return [grow(x, y, draws[i : i + TOGETHER], min_leaf, max_depth, ranks) for i in range(0, num_trees, TOGETHER)]
 
 
 def forest_predictions(grown: list[Trees], x: np.ndarray, max_depth: int | None = None, min_split: int = 2) -> np.ndarray:
@@ -156,9 +190,9 @@ def gradient_boosting(stages: int = 100, max_depth: int = 3, rate: float = 0.1)
     """Starts from the mean; each stage adds a small tree fitted to what is left (squared loss)."""
 
     def model(x, y, new):
-        fitted, found = np.full(len(y), y.mean()), np.full(len(new), y.mean())
+        fitted, found, ranks = np.full(len(y), y.mean()), np.full(len(new), y.mean()), ranked(x)
         for _ in range(stages):
-            tree = grow(x, y - fitted, np.ones((1, len(y)), int), max_depth=max_depth)
+            tree = grow(x, y - fitted, np.ones((1, len(y)), int), max_depth=max_depth, ranks=ranks)
             fitted += rate * tree.predict(x)[0]
             found += rate * tree.predict(new)[0]
         return found

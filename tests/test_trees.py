@@ -1,5 +1,7 @@
 """Exact tree growing, forests as parts of larger ones, boosting and grouped fits."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -71,3 +73,14 @@ def test_each_group_is_fitted_on_its_own_rows(spark):
     ).collect()
     assert {row.g for row in out} == {"a", "b"}
     assert all(abs(row.predicted - (row.period >= 10) * (1 if row.g == "a" else -1)) < 0.01 for row in out)
+
+
+def test_a_level_of_trees_needs_little_memory():
+    rng = np.random.default_rng(5)
+    x, y = rng.normal(size=(400, 45)), rng.normal(size=400)
+    draws = rng.multinomial(400, np.full(400, 1 / 400), size=50)
+    tracemalloc.start()
+    trees.grow(x, y, draws, min_leaf=4)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4 * x.shape[1] * np.count_nonzero(draws) * 8
