@@ -88,6 +88,25 @@ def _finish(z, y, v, c, eps, near):
     return min(v, found, key=lambda w: _objective(z, y, w, c, eps))
 
 
+def solve(
+    x: np.ndarray,
+    y: np.ndarray,
+    c: float,
+    eps: float,
+    iterations: int = 400,
+    shrink: float = 0.1,
+    floor: float = 1e-8,
+    tol: float = 1e-11,
+) -> tuple[np.ndarray, float]:
+    """Weights, with the intercept last, and the exact objective of one model."""
+    z = np.column_stack([x, np.ones(len(y))])
+    v, mu = _newton(z, y, c, eps, iterations, shrink, floor, tol)
+    # The second finish starts from the first one's solution, whose edge set is sharper.
+    for _ in range(2):
+        v = _finish(z, y, v, c, eps, 100 * mu)
+    return v, float(_objective(z, y, v, c, eps))
+
+
 def fit_linear_svr(
     rows: DataFrame,
     keys: list[str],
@@ -115,12 +134,8 @@ def fit_linear_svr(
     def fitted(group: pd.DataFrame) -> pd.DataFrame:
         first = group.iloc[0]
         c, eps, y = float(first["_c"]), float(first["_eps"]), group["_y"].to_numpy(float)
-        z = np.column_stack([group[features].to_numpy(float), np.ones(len(y))])
-        v, mu = _newton(z, y, c, eps, iterations, shrink, floor, tol)
-        # The second finish starts from the first one's solution, whose edge set is sharper.
-        for _ in range(2):
-            v = _finish(z, y, v, c, eps, 100 * mu)
-        found = [c, eps, len(y), v[:-1].tolist(), float(v[-1]), float(_objective(z, y, v, c, eps))]
+        v, objective = solve(group[features].to_numpy(float), y, c, eps, iterations, shrink, floor, tol)
+        found = [c, eps, len(y), v[:-1].tolist(), float(v[-1]), objective]
         return pd.DataFrame([[*(first[k] for k in keys), *found]], columns=schema.names)
 
     return by_group(data, keys).applyInPandas(fitted, schema)

@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from macrocast.config import materialize
 from macrocast.models import svr, trees
@@ -51,9 +52,11 @@ def _fold_rows(design: Design, k: int) -> DataFrame:
     return roles.join(design.rows, [*KEYS, "period"])
 
 
-def _each_candidate(n: int):
-    """One copy of a row per candidate id (a fixed, small grid)."""
-    return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+def svr_errors(train, test, features: list[str], target: str, grid=SVR_GRID) -> list[float]:
+    """Mean squared error on ``test`` of every linear SVR of the grid fitted on ``train``, in grid order."""
+    x, y, new = (rows[columns].to_numpy(float) for rows, columns in ((train, features), (train, target), (test, features)))
+    models = [svr.solve(x, y, float(c), float(eps))[0] for c, eps in itertools.product(grid["C"], grid["eps"])]
+    return [float(((test[target] - new @ v[:-1] - v[-1]) ** 2).mean()) for v in models]
 
 
 def _pick_best(scores: DataFrame) -> DataFrame:
@@ -61,6 +64,25 @@ def _pick_best(scores: DataFrame) -> DataFrame:
     return scores.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") == 1).drop("_rk")
 
 
+def _best_settings(design: Design, k: int, settings: DataFrame, errors, name: str) -> DataFrame:
+    """Each market's best row of ``settings`` (numbered by ``cand``) and its error, stored.
+
+    ``errors(train, test)`` gives the error of every setting on one fold; a task takes one market's fold at a time.
+    """
+
+    def searched(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("period")
+        train, test = rows[rows.role == "train"], rows[rows.role == "test"]
+        found = errors(train, test) if len(train) and len(test) else []
+        return pd.DataFrame({**{key: rows[key].iloc[0] for key in KEYS}, "cand": range(len(found)), "mse": found})
+
+    rows = _fold_rows(design, k).select(*KEYS, "fold", "period", "role", *design.features, design.target)
+    keys = ", ".join(f"{key} string" for key in KEYS)
+    fold_mse = trees.by_group(rows, [*KEYS, "fold"]).applyInPandas(searched, f"{keys}, cand int, mse double")
+    scores = fold_mse.groupBy(*KEYS, "cand").agg(F.avg("mse").alias("cv_mse"))
+    return materialize(_pick_best(scores).join(F.broadcast(settings), "cand").drop("cand"), name)
+
+
 def grid_search_forest(spark: SparkSession, design: Design, k: int = 5, grid=FOREST_GRID) -> DataFrame:
     """Best forest per market by expanding-fold MSE, refitted; returns test predictions with the chosen setting.
 
@@ -72,17 +94,9 @@ def grid_search_forest(spark: SparkSession, design: Design, k: int = 5, grid=FOR
         [(i, *setting) for i, setting in enumerate(settings)], "cand int, trees int, depth int, split_size int, leaf int"
     )
 
-    def searched(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("period")
-        train, test = rows[rows.role == "train"], rows[rows.role == "test"]
-        errors = forest_errors(train, test, features, target, grid) if len(train) and len(test) else []
-        return pd.DataFrame({**{key: rows[key].iloc[0] for key in KEYS}, "cand": range(len(errors)), "mse": errors})
-
-    rows = _fold_rows(design, k).select(*KEYS, "fold", "period", "role", *features, target)
-    keys = ", ".join(f"{key} string" for key in KEYS)
-    fold_mse = trees.by_group(rows, [*KEYS, "fold"]).applyInPandas(searched, f"{keys}, cand int, mse double")
-    scores = fold_mse.groupBy(*KEYS, "cand").agg(F.avg("mse").alias("cv_mse"))
-    best = materialize(_pick_best(scores).join(F.broadcast(settings_df), "cand").drop("cand"), "forest-settings")
+    best = _best_settings(
+        design, k, settings_df, lambda train, test: forest_errors(train, test, features, target, grid), "forest-settings"
+    )
 
     def refitted(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("period")
@@ -94,8 +108,8 @@ def grid_search_forest(spark: SparkSession, design: Design, k: int = 5, grid=FOR
         return test[[*KEYS, "period"]].assign(actual=test[target], predicted=found)
 
     chosen = design.rows.select(*KEYS, "period", "split", *features, target).join(best, KEYS)
-    period = design.rows.schema["period"].dataType.simpleString()
-    final = trees.by_group(chosen, KEYS).applyInPandas(refitted, f"{keys}, period {period}, actual double, predicted double")
+    columns = T.StructType([*(chosen.schema[c] for c in [*KEYS, "period"]), *(T.StructField(c, T.DoubleType()) for c in ("actual", "predicted"))])
+    final = trees.by_group(chosen, KEYS).applyInPandas(refitted, columns)
     return final.join(best, KEYS).select(
         *KEYS, "period", "actual", "predicted", "trees", "depth", F.col("split_size").alias("min_split"), "leaf", "cv_mse"
     )
@@ -103,18 +117,16 @@ def grid_search_forest(spark: SparkSession, design: Design, k: int = 5, grid=FOR
 
 def grid_search_svr(spark: SparkSession, design: Design, k: int = 5, grid=SVR_GRID) -> DataFrame:
     """Best linear SVR per market by expanding-fold MSE on scaled features, refitted; test predictions."""
-    cands = [(i, float(c), float(e)) for i, (c, e) in enumerate(itertools.product(grid["C"], grid["eps"]))]
-    cand_df = spark.createDataFrame(cands, "cand int, C double, eps double")
-    rows = _fold_rows(design, k).withColumn("cand", _each_candidate(len(cands)))
-    keys = [*KEYS, "cand", "fold"]
-    settings = rows.select(*keys).distinct().join(cand_df, "cand")
-    models = svr.fit_linear_svr(rows.where(F.col("role") == "train"), keys, design.features, design.target, settings)
-    scored = svr.svr_predict(rows.where(F.col("role") == "test"), models, keys, design.features)
-    fold_mse = scored.groupBy(*keys).agg(F.avg((F.col(design.target) - F.col("predicted")) ** 2).alias("mse"))
-    best = _pick_best(fold_mse.groupBy(*KEYS, "cand").agg(F.avg("mse").alias("cv_mse"))).join(cand_df, "cand")
+    features, target = design.features, design.target
+    settings = [(i, float(c), float(e)) for i, (c, e) in enumerate(itertools.product(grid["C"], grid["eps"]))]
+    settings_df = spark.createDataFrame(settings, "cand int, C double, eps double")
+    best = _best_settings(
+        design, k, settings_df, lambda train, test: svr_errors(train, test, features, target, grid), "svr-settings"
+    )
     train = design.rows.where(F.col("split") == "train")
-    final = svr.fit_linear_svr(train, KEYS, design.features, design.target, best.select(*KEYS, "C", "eps"))
-    test = svr.svr_predict(design.rows.where(F.col("split") == "test"), final, KEYS, design.features)
+    # Stored, so that no join waits for the fits.
+    final = materialize(svr.fit_linear_svr(train, KEYS, features, target, best.select(*KEYS, "C", "eps")), "svr-models")
+    test = svr.svr_predict(design.rows.where(F.col("split") == "test"), final, KEYS, features)
     return test.join(best, KEYS).select(
-        *KEYS, "period", F.col(design.target).alias("actual"), "predicted", "C", "eps", "cv_mse"
+        *KEYS, "period", F.col(target).alias("actual"), "predicted", "C", "eps", "cv_mse"
     )

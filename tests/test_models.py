@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from macrocast.models import linear, solvers, svr
+from macrocast.models import linear, solvers, svr, tuning
 from macrocast.models.design import Design
 from macrocast.operators.splits import blocked_fold_column
 
@@ -92,3 +92,19 @@ def test_lasso_cv_matches_direct_fold_computation(spark):
                 coef = solvers.lasso(a_.T @ a_, a_.T @ b_, tr.sum(), alpha)
                 scores[i] += np.mean((y[te] - my - (x[te] - mx) @ coef) ** 2) / 5
         assert np.isclose(got[m], alphas[int(np.argmin(scores))], rtol=1e-12)
+
+
+def test_svr_search_fits_once_and_picks_the_lowest_error(spark, capsys):
+    design, frame = _design(spark, markets=("A",))
+    grid = {"C": [0.1, 10], "eps": [0.01, 0.2]}
+    found = tuning.grid_search_svr(spark, design, k=2, grid=grid)
+    found.explain()
+    assert "InPandas" not in capsys.readouterr().out
+    train = frame[frame.split == "train"].sort_values("period")
+    size = len(train) // 3
+    folds = [(train[: len(train) - k * size], train[len(train) - k * size :][:size]) for k in (2, 1)]
+    errors = np.mean([tuning.svr_errors(*fold, design.features, "y", grid) for fold in folds], axis=0)
+    row = found.first()
+    assert np.isclose(row.cv_mse, errors.min())
+    assert (row.C, row.eps) == [(c, e) for c in grid["C"] for e in grid["eps"]][errors.argmin()]
+    assert found.count() == (frame.split == "test").sum()
