@@ -94,6 +94,12 @@ def test_lasso_cv_matches_direct_fold_computation(spark):
         assert np.isclose(got[m], alphas[int(np.argmin(scores))], rtol=1e-12)
 
 
+def test_ranked_features_leave_no_fit_to_later_joins(spark, capsys):
+    design, _ = _design(spark)
+    linear.rank_features(design, linear.fit_lasso_select(design)).explain()
+    assert "InPandas" not in capsys.readouterr().out
+
+
 def test_svr_search_fits_once_and_picks_the_lowest_error(spark, capsys):
     design, frame = _design(spark, markets=("A",))
     grid = {"C": [0.1, 10], "eps": [0.01, 0.2]}
