@@ -1,7 +1,7 @@
 """Token ids of a corpus in document order, compressed by a grammar for each block.
 
 Re-Pair compression: the most frequent pairs of neighbouring symbols become new symbols, again and again, until no
-pair is frequent. A block keeps its rules, the number of ids that each rule expands to, and the remaining symbols.
+pair occurs twice. A block keeps its rules, the number of ids that each rule expands to, and the remaining symbols.
 Pairs never cross documents, so one document can be decoded without the others. Blocks are rows of Parquet files.
 """
 
@@ -22,10 +22,8 @@ from macrocast.config import scratch_path
 from macrocast.llm.texts import prepare, sized, vocabulary
 
 END = 1
-BLOCK_TOKENS = 1 << 20
-# A pair becomes a rule if it makes up at least this share of a block, and no fewer than two occurrences.
-MIN_SHARE = 1 / 4000
-KEPT_WORDS = 500_000
+BLOCK_TOKENS = 1 << 18
+KEPT_WORDS = 200_000
 BLOCKS = (
     "shard int, block int, doc_ids array<bigint>, n_tokens array<int>, ends array<int>, "
     "rules binary, lengths binary, symbols binary"
@@ -69,45 +67,55 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     """Rules (pairs of symbols) and remaining symbols of a block, and where each document ends in them.
 
     Symbol ``first + i`` stands for rule i, where ``first`` is one more than the largest id; the first rule row
-    holds ``first``. Pairs of one round never share a symbol at their joint, so their occurrences can't overlap.
+    holds ``first``. In one round a symbol is replaced only as the left or only as the right one of pairs, whichever
+    its most frequent pair asks for, so occurrences overlap only in runs of one symbol.
     """
     symbols = ids.astype("i8")
     last = np.zeros(len(symbols), bool)
     last[ends[ends > 0] - 1] = True
     first = int(symbols.max(initial=0)) + 1
-    rules, least = [(first, 0)], max(2, int(len(symbols) * MIN_SHARE))
-    while len(symbols) > 1:
-        pairs = symbols[:-1] << 32 | symbols[1:]
-        inner = np.sort(pairs[~last[:-1]])
-        edge = np.flatnonzero(np.append(True, inner[1:] != inner[:-1])) if len(inner) else np.empty(0, int)
-        count = np.diff(np.append(edge, len(inner)))
-        often = np.flatnonzero(count >= least)
-        lefts, rights, chosen = set(), set(), []
-        for pair in inner[edge[often]][np.argsort(-count[often], kind="stable")].tolist():
-            a, b = pair >> 32, pair & 0xFFFFFFFF
-            if a != b and a not in rights and b not in lefts:
-                lefts.add(a)
-                rights.add(b)
-                chosen.append(pair)
-        if not chosen:
+    rules, free = [np.array([[first, 0]])], first
+    # Places whose pair may occur twice. One that occurs once stays so until a symbol of it is replaced.
+    open_ = np.ones(len(symbols), bool)
+    while len(inner := np.flatnonzero(open_[:-1] & ~last[:-1])):
+        pairs = symbols[inner] << 32 | symbols[inner + 1]
+        order = np.argsort(pairs)
+        pairs = pairs[order]
+        edge = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
+        count = np.diff(np.append(edge, len(pairs)))
+        often = np.flatnonzero(count > 1)
+        if not len(often):
             break
-        names = np.arange(len(chosen)) + first + len(rules) - 1
-        rules += [(pair >> 32, pair & 0xFFFFFFFF) for pair in chosen]
-        order = np.argsort(chosen)
-        ranked = np.array(chosen)[order]
-        # Only pairs that start with a chosen left symbol can match; a table finds them faster than a search.
-        starts = np.zeros(first + len(rules), bool)
-        starts[list(lefts)] = True
-        at = np.flatnonzero(starts[symbols[:-1]] & ~last[:-1])
-        place = np.minimum(np.searchsorted(ranked, pairs[at]), len(ranked) - 1)
-        same = ranked[place] == pairs[at]
-        at, place = at[same], place[same]
-        symbols[at] = names[order[place]]
+        a, b = pairs[edge[often]] >> 32, pairs[edge[often]] & 0xFFFFFFFF
+        rank = np.empty(len(often), int)
+        rank[np.argsort(count[often], kind="stable")] = np.arange(1, len(often) + 1)
+        left, right = np.zeros((2, free), int)
+        np.maximum.at(left, a, rank)
+        np.maximum.at(right, b, rank)
+        chosen = np.where(a == b, (left[a] == rank) & (right[a] == rank), (left[a] > right[a]) & (right[b] > left[b]))
+        rules.append(np.stack([a[chosen], b[chosen]], axis=1))
+        names = np.zeros(len(edge), int)
+        names[often[chosen]] = free + np.arange(len(rules[-1]))
+        free += len(rules[-1])
+        inner = inner[order]
+        open_[inner] = np.repeat(count > 1, count)
+        found = np.repeat(names, count)
+        at, found = inner[found > 0], found[found > 0]
+        order = np.argsort(at)
+        at, found = at[order], found[order]
+        # Every other place of a run.
+        place = np.arange(len(at))
+        start = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, place, 0))
+        even = (place - start) % 2 == 0
+        at = at[even]
+        symbols[at] = found[even]
         last[at] = last[at + 1]
         kept = np.ones(len(symbols), bool)
         kept[at + 1] = False
-        symbols, last = symbols[kept], last[kept]
-    return np.array(rules, "<u4"), symbols.astype("<u4"), np.flatnonzero(last) + 1
+        symbols, last, open_ = symbols[kept], last[kept], open_[kept]
+        at -= np.arange(len(at))
+        open_[at] = open_[np.maximum(at - 1, 0)] = True
+    return np.concatenate(rules).astype("<u4"), symbols.astype("<u4"), np.flatnonzero(last) + 1
 
 
 def rule_lengths(rules: np.ndarray) -> np.ndarray:

@@ -84,6 +84,20 @@ def test_one_document_expands_alone():
     assert token_store.rule_lengths(rules)[1:].min() == 2
 
 
+def test_no_pair_of_a_document_is_left_twice():
+    rng = np.random.default_rng(4)
+    ids = np.concatenate([rng.integers(2, 400, 40_000), np.full(9, 7), [1], np.full(6, 7), [1]]).astype("<u4")
+    ends = np.array([20_000, 40_010, 40_017])
+    rules, symbols, kept = token_store.compress(ids, ends)
+    assert (token_store.expand(symbols, rules) == ids).all()
+    starts = [0, *kept[:-1]]
+    pairs = [pair for a, b in zip(starts, kept) for pair in zip(symbols[a:b].tolist(), symbols[a + 1 : b].tolist())]
+    assert len(pairs) == len(set(pairs))
+    assert [token_store.expand(symbols[a:b], rules).tolist() for a, b in zip(starts, kept)] == [
+        ids[a:b].tolist() for a, b in zip([0, *ends[:-1]], ends)
+    ]
+
+
 def test_leaks_equal_brute_force(spark):
     rng = random.Random(2)
     items = [prose(rng, n) for n in (30, 12, 10, 4, 1)]
