@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrocast.config import finish
+from macrocast.config import finish, materialize
 from macrocast.llm import bpe, decontamination, line_templates, near_duplicates, quality
 from macrocast.llm.texts import sized
 from macrocast.sources.tables import read_table
@@ -46,9 +46,10 @@ def drop_leaked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add the token ids of each text and whether decoding them gives the text back, as ``ids`` and ``round_trip``.
 
-    Columns that already have these names are replaced.
+    Columns that already have these names are replaced. The ids are stored before they are decoded, so that a task runs
+    one Python worker at a time: each keeps a vocabulary and a table of pieces in memory.
     """
-    encoded = docs.withColumn("ids", bpe.encode_texts(docs))
+    encoded = materialize(docs.withColumn("ids", bpe.encode_texts(docs)), "token-ids")
     same = bpe.decode_ids(encoded) == F.coalesce("text", F.lit(""))
     return encoded.withColumn("round_trip", same)
 

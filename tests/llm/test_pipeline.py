@@ -68,6 +68,12 @@ def test_leaked_documents_go(spark, folder):
     assert set(docs) - set(kept) == {50}
 
 
+def test_tokens_take_one_python_worker_for_each_task(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    plan = STAGES["tokens"](spark, docs, folder)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_all_stages(spark, folder):
     found = corpus_pipeline.run(spark, folder)
     rows = {row[0]: row for row in found.select("doc_id", "text", "round_trip").collect()}
